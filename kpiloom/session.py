@@ -46,12 +46,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Lineage cuts, staged tables and stream checkpoints go under this folder so
-    that they survive the loss of any executor.  A job never invents a
-    machine-local folder; when the setting is missing it fails loudly.
+    that they survive the loss of any executor.  When the session names no
+    checkpoint folder, the session's warehouse folder is used; a job never
+    invents a machine-local folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path:
+        path = spark.conf.get("spark.sql.warehouse.dir", None)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
