@@ -10,9 +10,10 @@ Evaluation plan
     the first setting per candidate and per company in each quarter (person
     and company rows), and counted deals.  Blocks come from exploding each
     row into ``['total', channel]`` before a partially aggregated group-by,
-    so a channel holding a third of all rows is combined map-side.  All
-    ratios are computed afterwards from those small aggregates, joined on
-    the bounded ``quarter x block`` grid.
+    so a channel holding a third of all rows is combined map-side.  The
+    small aggregates are stacked with a zero row per ``quarter x block`` cell
+    and combined by one group-by (no joins); all 42 KPIs are then column
+    expressions over that one row per cell.
 
 Same business day
     With ``as_of`` set, every dated row is kept only when its business-day
@@ -150,42 +151,31 @@ class Productivity:
         rows = [(q, b) for q in self.quarters for b in BLOCKS]
         return self.spark.createDataFrame(rows, "fiscal_quarter string, block string")
 
-    def dense(self, agg: DataFrame, counts: Sequence[str]) -> DataFrame:
-        """Agg on the full grid; missing counts become 0."""
-        out = self.grid.join(agg, KEYS, "left")
-        for c in counts:
-            out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("long"))
-        return out
-
-    def per_agent(self, df: DataFrame, count_col: str) -> DataFrame:
-        hc = self.headcount.select("fiscal_quarter", F.col("headcount").alias("_hc"))
-        return df.join(hc, "fiscal_quarter", "left").withColumn(
-            "per_agent", ratio(count_col, "_hc")).drop("_hc")
-
     # ------------------------------------------------------------------ base aggregates
+    # Each base is a partial aggregate per (fiscal_quarter, block) with its own
+    # measure columns; ``measures`` combines any subset of them in one group-by.
 
-    @cached_property
-    def headcount(self) -> DataFrame:
-        """Distinct agents in the counted roles employed during each quarter."""
+    def headcount_rows(self) -> DataFrame:
+        """Distinct agents in the counted roles employed during each quarter (per quarter)."""
         staff = staff_current(self.tables.staff_master).filter(is_in("role", AGENT_ROLES))
         bounds = [cal.quarter_bounds(q) for q in self.quarters]
         periods = F.array(*[
             F.struct(F.lit(q).alias("fiscal_quarter"), F.lit(a).alias("q_first"), F.lit(b).alias("q_last"))
             for q, (a, b) in zip(self.quarters, bounds)
         ])
-        counted = (
+        return (
             staff.select("staff_id", "joined_on", "left_on", F.inline(periods))
             .filter((F.col("joined_on") <= F.col("q_last"))
                     & (F.col("left_on").isNull() | (F.col("left_on") >= F.col("q_first"))))
-            .groupBy("fiscal_quarter").agg(F.count_distinct("staff_id").alias("headcount"))
+            .groupBy("fiscal_quarter").agg(F.count_distinct("staff_id").alias("hc"))
         )
-        quarters = self.spark.createDataFrame([(q,) for q in self.quarters], "fiscal_quarter string")
-        return quarters.join(counted, "fiscal_quarter", "left").select(
-            "fiscal_quarter", F.lit(TOTAL_BLOCK).alias("block"),
-            F.coalesce("headcount", F.lit(0)).cast("long").alias("headcount"))
 
-    @cached_property
-    def interview_counts(self) -> DataFrame:
+    def base_headcount(self) -> DataFrame:
+        """Headcount repeated on every block: it divides channel blocks too."""
+        return self.headcount_rows().select(
+            "fiscal_quarter", F.explode(F.array(*[F.lit(b) for b in BLOCKS])).alias("block"), "hc")
+
+    def base_interviews(self) -> DataFrame:
         """Interviews arranged (by set_at) and held (by held_at), in one pass."""
         iv = unique_interviews(self.tables.interviews.select(
             "interview_id", "channel", "set_at", "held_at", "kind"))
@@ -193,13 +183,12 @@ class Productivity:
                                         F.lit(False).alias("held")), "at")
         held = self.dated(iv.filter(interview_held()).select(
             "channel", "kind", F.col("held_at").alias("at"), F.lit(True).alias("held")), "at")
-        agg = by_block(arranged.unionByName(held), [
-            _count(~F.col("held")).alias("interviews_set"),
-            _count(F.col("held")).alias("held"),
-            _count(F.col("held") & eq("kind", 1)).alias("new"),
-            _count(F.col("held") & eq("kind", 2)).alias("repeat"),
+        return by_block(arranged.unionByName(held), [
+            _count(~F.col("held")).alias("iv_set"),
+            _count(F.col("held")).alias("iv_held"),
+            _count(F.col("held") & eq("kind", 1)).alias("iv_new"),
+            _count(F.col("held") & eq("kind", 2)).alias("iv_repeat"),
         ])
-        return self.dense(agg, ["interviews_set", "held", "new", "repeat"])
 
     @cached_property
     def setting_rows(self) -> DataFrame:
@@ -208,18 +197,16 @@ class Productivity:
                 "interview_on", "set_at", "valid", "employment"]
         return self.dated(in_scope_settings(self.tables.settings.select(*cols)), "set_at")
 
-    @cached_property
-    def setting_cases(self) -> DataFrame:
+    def base_cases(self) -> DataFrame:
         same_q = cal.fiscal_quarter("interview_on") == F.col("fiscal_quarter")
-        agg = by_block(self.setting_rows, [
-            _count().alias("cases"),
-            _count(setting_new()).alias("new"),
-            _count(eq("kind", 2)).alias("repeat"),
-            _count(eq("hands", 1)).alias("single"),
-            _count(eq("hands", 2)).alias("dual"),
-            _count(F.coalesce(same_q, F.lit(False))).alias("from_quarter_interviews"),
+        return by_block(self.setting_rows, [
+            _count().alias("sc_cases"),
+            _count(setting_new()).alias("sc_new"),
+            _count(eq("kind", 2)).alias("sc_repeat"),
+            _count(eq("hands", 1)).alias("sc_single"),
+            _count(eq("hands", 2)).alias("sc_dual"),
+            _count(F.coalesce(same_q, F.lit(False))).alias("sc_fromq"),
         ])
-        return self.dense(agg, ["cases", "new", "repeat", "single", "dual", "from_quarter_interviews"])
 
     @cached_property
     def person_rows(self) -> DataFrame:
@@ -233,134 +220,169 @@ class Productivity:
         return first_by_order(self.setting_rows, ["company_id", "fiscal_quarter"],
                               ["set_at", "setting_id"], ["channel"])
 
-    @cached_property
-    def setting_persons(self) -> DataFrame:
+    def base_persons(self) -> DataFrame:
         same_q = cal.fiscal_quarter("interview_on") == F.col("fiscal_quarter")
-        agg = by_block(self.person_rows, [
-            _count().alias("persons"),
-            _count(ne("kind", 2)).alias("new"),
-            _count(eq("kind", 2)).alias("repeat"),
-            _count(eq("hands", 1)).alias("single"),
-            _count(F.coalesce(same_q, F.lit(False))).alias("from_quarter_interviews"),
+        return by_block(self.person_rows, [
+            _count().alias("sp_persons"),
+            _count(ne("kind", 2)).alias("sp_new"),
+            _count(eq("kind", 2)).alias("sp_repeat"),
+            _count(eq("hands", 1)).alias("sp_single"),
+            _count(F.coalesce(same_q, F.lit(False))).alias("sp_fromq"),
         ])
-        return self.dense(agg, ["persons", "new", "repeat", "single", "from_quarter_interviews"])
 
-    @cached_property
-    def setting_companies(self) -> DataFrame:
-        agg = by_block(self.company_rows, [_count().alias("companies")])
-        return self.dense(agg, ["companies"])
+    def base_companies(self) -> DataFrame:
+        return by_block(self.company_rows, [_count().alias("co_companies")])
 
     @cached_property
     def deal_rows(self) -> DataFrame:
         cols = ["deal_id", "channel", "kind", "hands", "employment", "closed_on", "base_salary"]
         return self.dated(counted_deals(self.tables.deals.select(*cols)), "closed_on")
 
-    @cached_property
-    def deals(self) -> DataFrame:
-        agg = by_block(self.deal_rows, [
-            _count().alias("deals"),
-            _count(ne("kind", 2)).alias("new"),
-            _count(eq("kind", 2)).alias("repeat"),
-            _count(eq("hands", 1)).alias("single"),
-            _count(eq("hands", 2)).alias("dual"),
-            F.sum("base_salary").alias("salary_total"),
-            F.count("base_salary").alias("salary_n"),
+    def base_deals(self) -> DataFrame:
+        return by_block(self.deal_rows, [
+            _count().alias("dl_deals"),
+            _count(ne("kind", 2)).alias("dl_new"),
+            _count(eq("kind", 2)).alias("dl_repeat"),
+            _count(eq("hands", 1)).alias("dl_single"),
+            _count(eq("hands", 2)).alias("dl_dual"),
+            F.sum("base_salary").alias("dl_salary_total"),
+            F.count("base_salary").alias("dl_salary_n"),
         ])
-        return self.dense(agg, ["deals", "new", "repeat", "single", "dual", "salary_n"])
-
-    # ------------------------------------------------------------------ KPI queries
-
-    def kpi_headcount(self) -> DataFrame:
-        return self.headcount
-
-    def kpi_interviews_set(self) -> DataFrame:
-        return self.per_agent(self.interview_counts, "interviews_set").select(
-            *KEYS, "interviews_set", "per_agent")
-
-    def kpi_interviews_held(self) -> DataFrame:
-        return self.per_agent(self.interview_counts, "held").select(
-            *KEYS, "held", "per_agent", "new", "repeat")
-
-    def kpi_setting_cases(self) -> DataFrame:
-        return self.per_agent(self.setting_cases, "cases").select(
-            *KEYS, "cases", "per_agent", "new", "repeat", "single", "dual", "from_quarter_interviews")
-
-    def kpi_setting_persons(self) -> DataFrame:
-        return self.per_agent(self.setting_persons, "persons").select(
-            *KEYS, "persons", "per_agent", "new", "repeat", "single", "from_quarter_interviews")
-
-    def kpi_same_quarter_share(self) -> DataFrame:
-        p = self.setting_persons.select(*KEYS, F.col("from_quarter_interviews").alias("_p"))
-        i = self.interview_counts.select(*KEYS, F.col("new").alias("_i"))
-        return p.join(i, KEYS).select(*KEYS, ratio("_p", "_i").alias("share"))
-
-    def kpi_setting_companies(self) -> DataFrame:
-        return self.per_agent(self.setting_companies, "companies").select(*KEYS, "companies", "per_agent")
-
-    def kpi_setting_rates(self) -> DataFrame:
-        c = self.setting_cases.select(*KEYS, F.col("cases").alias("_c"), F.col("new").alias("_cn"))
-        p = self.setting_persons.select(*KEYS, F.col("persons").alias("_p"), F.col("new").alias("_pn"))
-        d = self.interview_counts.select(*KEYS, F.col("interviews_set").alias("_d"))
-        return c.join(p, KEYS).join(d, KEYS).select(
-            *KEYS, ratio("_c", "_d").alias("case_rate"), ratio("_cn", "_d").alias("new_case_rate"),
-            ratio("_p", "_d").alias("person_rate"), ratio("_pn", "_d").alias("new_person_rate"))
-
-    def kpi_cases_per_person(self) -> DataFrame:
-        c = self.setting_cases.select(*KEYS, *[F.col(x).alias(f"c_{x}") for x in ("cases", "new", "repeat")])
-        p = self.setting_persons.select(*KEYS, *[F.col(x).alias(f"p_{x}") for x in ("persons", "new", "repeat")])
-        return c.join(p, KEYS).select(
-            *KEYS, ratio("c_cases", "p_persons").alias("all"), ratio("c_new", "p_new").alias("new"),
-            ratio("c_repeat", "p_repeat").alias("repeat"))
-
-    def kpi_deals(self) -> DataFrame:
-        return self.per_agent(self.deals, "deals").select(
-            *KEYS, "deals", "per_agent", "new", "repeat", "single", "dual")
-
-    def kpi_close_rates(self) -> DataFrame:
-        cols = ("new", "repeat", "single", "dual")
-        d = self.deals.select(*KEYS, F.col("deals").alias("d_all"), *[F.col(x).alias(f"d_{x}") for x in cols])
-        c = self.setting_cases.select(*KEYS, F.col("cases").alias("c_all"),
-                                      *[F.col(x).alias(f"c_{x}") for x in cols])
-        return d.join(c, KEYS).select(
-            *KEYS, *[ratio(f"d_{x}", f"c_{x}").alias(x) for x in ("all", *cols)])
-
-    def kpi_avg_base_salary(self) -> DataFrame:
-        return self.deals.select(*KEYS, exact_mean_2dp(F.col("salary_total"), F.col("salary_n"))
-                                 .alias("avg_base_salary"))
-
-    # ------------------------------------------------------------------ the report
-
-    def wide(self) -> DataFrame:
-        """One row per quarter and block with all 42 KPI values as doubles."""
-        frames = {q: getattr(self, q)() for q in dict.fromkeys(q for q, _ in REPORT_KPIS)}
-        out = self.grid
-        for q, frame in frames.items():
-            keys = ["fiscal_quarter"] if q == "kpi_headcount" else KEYS
-            cols = [c for qq, c in REPORT_KPIS if qq == q]
-            renamed = frame.select(*keys, *[F.col(c).cast("double").alias(f"{q}.{c}") for c in cols])
-            out = out.join(renamed, keys, "left")
-        return out
+
+    BASES = ("headcount", "interviews", "cases", "persons", "companies", "deals")
+
+    def measures(self, bases) -> DataFrame:
+        """The named bases on the full quarter x block grid, in one row per cell.
+
+        The bases and a zero row per grid cell are stacked with ``unionByName``
+        and combined by a single group-by - no joins.  Missing counts are 0.
+        """
+        frames = [getattr(self, f"base_{b}")() for b in bases]
+        stacked = self.grid.select(*KEYS, F.lit(True).alias("_grid"))
+        for f in frames:
+            stacked = stacked.unionByName(f, allowMissingColumns=True)
+        cols = [c for f in frames for c in f.columns if c not in KEYS]
+        aggs = [F.coalesce(F.sum(c), F.lit(0)).alias(c) if c != "dl_salary_total" else F.sum(c).alias(c)
+                for c in cols]
+        return (stacked.groupBy(*KEYS).agg(F.max("_grid").alias("_grid"), *aggs)
+                .filter(F.col("_grid")).drop("_grid"))
+
+    # ------------------------------------------------------------------ KPI definitions
+
+    @staticmethod
+    def kpi_columns() -> dict[tuple[str, str], Column]:
+        """Every KPI as an expression over the measure columns."""
+        c = F.col
+
+        def per_agent(col: str) -> Column:
+            return ratio(col, "hc")
+
+        return {
+            ("kpi_headcount", "headcount"): c("hc"),
+            ("kpi_interviews_set", "interviews_set"): c("iv_set"),
+            ("kpi_interviews_set", "per_agent"): per_agent("iv_set"),
+            ("kpi_interviews_held", "held"): c("iv_held"),
+            ("kpi_interviews_held", "per_agent"): per_agent("iv_held"),
+            ("kpi_interviews_held", "new"): c("iv_new"),
+            ("kpi_interviews_held", "repeat"): c("iv_repeat"),
+            ("kpi_setting_cases", "cases"): c("sc_cases"),
+            ("kpi_setting_cases", "per_agent"): per_agent("sc_cases"),
+            ("kpi_setting_cases", "new"): c("sc_new"),
+            ("kpi_setting_cases", "repeat"): c("sc_repeat"),
+            ("kpi_setting_cases", "single"): c("sc_single"),
+            ("kpi_setting_cases", "dual"): c("sc_dual"),
+            ("kpi_setting_cases", "from_quarter_interviews"): c("sc_fromq"),
+            ("kpi_setting_persons", "persons"): c("sp_persons"),
+            ("kpi_setting_persons", "per_agent"): per_agent("sp_persons"),
+            ("kpi_setting_persons", "new"): c("sp_new"),
+            ("kpi_setting_persons", "repeat"): c("sp_repeat"),
+            ("kpi_setting_persons", "single"): c("sp_single"),
+            ("kpi_setting_persons", "from_quarter_interviews"): c("sp_fromq"),
+            ("kpi_same_quarter_share", "share"): ratio("sp_fromq", "iv_new"),
+            ("kpi_setting_companies", "companies"): c("co_companies"),
+            ("kpi_setting_companies", "per_agent"): per_agent("co_companies"),
+            ("kpi_setting_rates", "case_rate"): ratio("sc_cases", "iv_set"),
+            ("kpi_setting_rates", "new_case_rate"): ratio("sc_new", "iv_set"),
+            ("kpi_setting_rates", "person_rate"): ratio("sp_persons", "iv_set"),
+            ("kpi_setting_rates", "new_person_rate"): ratio("sp_new", "iv_set"),
+            ("kpi_cases_per_person", "all"): ratio("sc_cases", "sp_persons"),
+            ("kpi_cases_per_person", "new"): ratio("sc_new", "sp_new"),
+            ("kpi_cases_per_person", "repeat"): ratio("sc_repeat", "sp_repeat"),
+            ("kpi_deals", "deals"): c("dl_deals"),
+            ("kpi_deals", "per_agent"): per_agent("dl_deals"),
+            ("kpi_deals", "new"): c("dl_new"),
+            ("kpi_deals", "repeat"): c("dl_repeat"),
+            ("kpi_deals", "single"): c("dl_single"),
+            ("kpi_deals", "dual"): c("dl_dual"),
+            ("kpi_close_rates", "all"): ratio("dl_deals", "sc_cases"),
+            ("kpi_close_rates", "new"): ratio("dl_new", "sc_new"),
+            ("kpi_close_rates", "repeat"): ratio("dl_repeat", "sc_repeat"),
+            ("kpi_close_rates", "single"): ratio("dl_single", "sc_single"),
+            ("kpi_close_rates", "dual"): ratio("dl_dual", "sc_dual"),
+            ("kpi_avg_base_salary", "avg_base_salary"): exact_mean_2dp(c("dl_salary_total"), c("dl_salary_n")),
+        }
+
+    # Bases each KPI query reads.
+    QUERY_BASES = {
+        "kpi_headcount": ("headcount",),
+        "kpi_interviews_set": ("interviews", "headcount"),
+        "kpi_interviews_held": ("interviews", "headcount"),
+        "kpi_setting_cases": ("cases", "headcount"),
+        "kpi_setting_persons": ("persons", "headcount"),
+        "kpi_same_quarter_share": ("persons", "interviews"),
+        "kpi_setting_companies": ("companies", "headcount"),
+        "kpi_setting_rates": ("cases", "persons", "interviews"),
+        "kpi_cases_per_person": ("cases", "persons"),
+        "kpi_deals": ("deals", "headcount"),
+        "kpi_close_rates": ("deals", "cases"),
+        "kpi_avg_base_salary": ("deals",),
+    }
+
+    def kpi_query(self, name: str) -> DataFrame:
+        """One KPI query: its columns per quarter and block (headcount: total block only)."""
+        exprs = self.kpi_columns()
+        cols = [(col, exprs[(q, col)]) for q, col in REPORT_KPIS if q == name]
+        out = self.measures(self.QUERY_BASES[name])
+        if name == "kpi_headcount":
+            out = out.filter(F.col("block") == TOTAL_BLOCK)
+        return out.select(*KEYS, *[e.alias(col) for col, e in cols])
 
     def report(self) -> DataFrame:
         """Long form: one row per quarter, block and KPI (headcount in 'total' only)."""
+        exprs = self.kpi_columns()
         entries = F.array(*[
-            F.struct(F.lit(name).alias("kpi"), F.lit(i + 1).alias("kpi_no"),
-                     F.col(f"`{name}`").alias("value"))
-            for i, name in enumerate(KPI_NAMES)
+            F.struct(F.lit(f"{q}.{c}").alias("kpi"), F.lit(i + 1).alias("kpi_no"),
+                     exprs[(q, c)].cast("double").alias("value"))
+            for i, (q, c) in enumerate(REPORT_KPIS)
         ])
         return (
-            self.wide().select(*KEYS, F.inline(entries))
+            self.measures(self.BASES).select(*KEYS, F.inline(entries))
             .filter((F.col("block") == TOTAL_BLOCK) | (F.col("kpi") != KPI_NAMES[0]))
             .select("fiscal_quarter", "block", block_no("block").alias("block_no"), "kpi",
                     F.col("kpi_no").cast("int"), "value")
         )
 
+    # Convenience views used by other reports.
+    @property
+    def interview_counts(self) -> DataFrame:
+        return self.measures(("interviews",)).select(
+            *KEYS, F.col("iv_set").alias("interviews_set"), F.col("iv_held").alias("held"),
+            F.col("iv_new").alias("new"), F.col("iv_repeat").alias("repeat"))
+
+    @property
+    def setting_cases(self) -> DataFrame:
+        return self.measures(("cases",)).select(*KEYS, F.col("sc_cases").alias("cases"))
+
+    @property
+    def deals(self) -> DataFrame:
+        return self.measures(("deals",)).select(*KEYS, F.col("dl_deals").alias("deals"))
+
 
 # --------------------------------------------------------------------------- queries
 
 def _kpi_query(name: str):
     def run(spark: SparkSession, source_dir: str) -> DataFrame:
-        return getattr(Productivity(Tables(spark, source_dir)), name)()
+        return Productivity(Tables(spark, source_dir)).kpi_query(name)
 
     run.__name__ = name
     run.__doc__ = f"Productivity KPI block {name} per fiscal quarter and block."
