@@ -289,47 +289,44 @@ def activity_report_of(tables: Tables, first: dt.date = REPORT_FIRST_DAY,
     up the levels; rates are recomputed from the summed counts.  A team or
     section uses its own plan rows for a slot and KPI when it has any, else
     the sum of its members' plans.
+
+    Plan: two wide aggregations.  Persons x slots carry one actual and one
+    plan column per KPI (the person grid is generated by ``explode`` of the
+    fixed slot list, and combined with counts and plans by union, not by
+    join); one roll-up group-by over the exploded organisation levels then
+    adds the team and section plan rows.  The 17 KPI rows per cell are
+    generated at the end.
     """
     starts = cal.slot_starts(first, last)
     lo, hi = starts[0], starts[-1]
     in_span = F.col("week_start").between(F.lit(lo), F.lit(hi))
+    money = "decimal(20,2)"
 
     counts = slot_counts(route_events(tables)).filter(in_span)
     plans = person_plans(tables.plan_rows, ROUTE_NAMES).filter(in_span)
     staff = staff_current(tables.staff_master).select("staff_id", "team", "section")
 
-    # Persons: master ids plus owners with activity, with their organisation.
+    none_s, none_m = F.lit(None).cast("string"), F.lit(None).cast(money)
+    active = counts.select("staff_id").distinct().select("staff_id", none_s.alias("team"), none_s.alias("section"))
+    grid = staff.unionByName(active).select(
+        "staff_id", "team", "section", F.explode(F.array(*[F.lit(s) for s in starts])).alias("week_start"),
+        none_s.alias("kpi"), none_m.alias("actual"), none_m.alias("plan"), F.lit(True).alias("_grid"))
+    facts = counts.select("staff_id", none_s.alias("team"), none_s.alias("section"), "week_start", "kpi",
+                          F.col("actual").cast(money), none_m.alias("plan"), F.lit(False).alias("_grid"))
+    planned = plans.select("staff_id", none_s.alias("team"), none_s.alias("section"), "week_start", "kpi",
+                           none_m.alias("actual"), F.col("plan").cast(money), F.lit(False).alias("_grid"))
+
+    def pick(col: str, k: str):
+        return F.sum(F.when(F.col("kpi") == k, F.col(col)))
+
     persons = (
-        staff.unionByName(counts.select("staff_id", F.lit(None).cast("string").alias("team"),
-                                        F.lit(None).cast("string").alias("section")))
-        .groupBy("staff_id").agg(F.max("team").alias("team"), F.max("section").alias("section"))
-    )
-    grid = (
-        persons.select("staff_id", "team", "section",
-                       F.explode(F.array(*[F.lit(s) for s in starts])).alias("week_start"))
-        .select("*", F.explode(F.array(*[F.lit(k) for k in ROUTE_NAMES])).alias("kpi"))
-        .select("staff_id", "team", "section", "week_start", "kpi",
-                F.lit(0).cast("decimal(20,2)").alias("actual"),
-                F.lit(0).cast("decimal(20,2)").alias("plan"), F.lit(True).alias("_grid"))
-    )
-    facts = counts.select("staff_id", F.lit(None).cast("string").alias("team"),
-                          F.lit(None).cast("string").alias("section"), "week_start", "kpi",
-                          F.col("actual").cast("decimal(20,2)"),
-                          F.lit(0).cast("decimal(20,2)").alias("plan"), F.lit(False).alias("_grid"))
-    planned = plans.select("staff_id", F.lit(None).cast("string").alias("team"),
-                           F.lit(None).cast("string").alias("section"), "week_start", "kpi",
-                           F.lit(0).cast("decimal(20,2)").alias("actual"),
-                           F.col("plan").cast("decimal(20,2)"), F.lit(False).alias("_grid"))
-    person_rows = (
         grid.unionByName(facts).unionByName(planned)
-        .groupBy("staff_id", "week_start", "kpi")
-        .agg(F.max("team").alias("team"), F.max("section").alias("section"),
-             F.sum("actual").alias("actual"), F.sum("plan").alias("plan"),
-             F.max("_grid").alias("_grid"))
+        .groupBy("staff_id", "week_start")
+        .agg(F.max("team").alias("team"), F.max("section").alias("section"), F.max("_grid").alias("_grid"),
+             *[F.coalesce(pick("actual", k), F.lit(0)).alias(f"a_{k}") for k in ROUTE_NAMES],
+             *[F.coalesce(pick("plan", k), F.lit(0)).alias(f"m_{k}") for k in ROUTE_NAMES])
         .filter("_grid")
     )
-
-    # Roll up persons to every level in one aggregation.
     levels = F.array_compact(F.array(
         F.struct(F.lit("person").alias("level"), F.col("staff_id").cast("string").alias("entity")),
         F.when(F.col("team").isNotNull(), F.struct(F.lit("team").alias("level"), F.col("team").alias("entity"))),
@@ -337,30 +334,31 @@ def activity_report_of(tables: Tables, first: dt.date = REPORT_FIRST_DAY,
                F.struct(F.lit("section").alias("level"), F.col("section").alias("entity"))),
         F.struct(F.lit("company").alias("level"), F.lit("all").alias("entity")),
     ))
-    rolled = (
-        person_rows.select("week_start", "kpi", "actual", "plan", F.inline(levels))
-        .select("level", "entity", "week_start", "kpi", "actual",
-                F.col("plan").alias("member_plan"), F.lit(None).cast("decimal(20,2)").alias("own_plan"),
-                F.lit(True).alias("_rolled"))
-    )
+    wide_cols = [f"{x}_{k}" for x in ("a", "m") for k in ROUTE_NAMES]
+    rolled = persons.select("week_start", *wide_cols, F.inline(levels)).select(
+        "level", "entity", "week_start", *wide_cols, none_s.alias("kpi"), none_m.alias("own_plan"),
+        F.lit(True).alias("_rolled"))
     own = group_plans(tables.plan_rows, ROUTE_NAMES).filter(in_span).select(
-        "level", "entity", "week_start", "kpi", F.lit(None).cast("decimal(20,2)").alias("actual"),
-        F.lit(None).cast("decimal(20,2)").alias("member_plan"),
-        F.col("own_plan").cast("decimal(20,2)"), F.lit(False).alias("_rolled"))
+        "level", "entity", "week_start", *[none_m.alias(c) for c in wide_cols], "kpi",
+        F.col("own_plan").cast(money), F.lit(False).alias("_rolled"))
     keys = ["level", "entity", "week_start"]
-    count_rows = (
+    cells = (
         rolled.unionByName(own)
-        .groupBy(*keys, "kpi")
-        .agg(F.sum("actual").alias("actual"), F.sum("member_plan").alias("member_plan"),
-             F.sum("own_plan").alias("own_plan"), F.max("_rolled").alias("_rolled"))
+        .groupBy(*keys)
+        .agg(F.max("_rolled").alias("_rolled"),
+             *[F.sum(c).alias(c) for c in wide_cols],
+             *[pick("own_plan", k).alias(f"o_{k}") for k in ROUTE_NAMES],
+             *[F.max(F.col("kpi") == k).alias(f"h_{k}") for k in ROUTE_NAMES])
         .filter("_rolled")
-        .select(*keys, "kpi", "actual",
-                F.coalesce("own_plan", "member_plan", F.lit(0)).alias("plan"))
     )
-    rate_rows = _rates(count_rows, keys)
-    out = count_rows.select(*keys, "kpi", F.col("actual").cast("double"), F.col("plan").cast("double")) \
-        .unionByName(rate_rows.select(*keys, "kpi", "actual", "plan"))
-    out = cal.with_slot_columns(out)
+    actual = {k: F.col(f"a_{k}") for k in ROUTE_NAMES}
+    plan = {k: F.when(F.coalesce(F.col(f"h_{k}"), F.lit(False)), F.col(f"o_{k}")).otherwise(F.col(f"m_{k}"))
+            for k in ROUTE_NAMES}
+    rows = [F.struct(F.lit(k).alias("kpi"), actual[k].cast("double").alias("actual"),
+                     plan[k].cast("double").alias("plan")) for k in ROUTE_NAMES]
+    rows += [F.struct(F.lit(name).alias("kpi"), ratio(actual[num], actual[den]).alias("actual"),
+                      ratio(plan[num], plan[den]).alias("plan")) for name, (num, den) in OWN_RATES.items()]
+    out = cal.with_slot_columns(cells.select(*keys, F.inline(F.array(*rows))))
     return out.select("level", "entity", "fiscal_year", "week_label", "week_start", "week_end",
                       "kpi", "actual", "plan")
 
