@@ -59,8 +59,9 @@ def multi_grain_counts_of(tables: Tables) -> DataFrame:
         F.count_distinct("candidate_id").alias("candidates"),
         F.count_distinct("company_id").alias("companies"),
     ])
-    return prod.dense(agg, ["cases", "candidates", "companies"]).select(
-        *KEYS, "cases", "candidates", "companies")
+    zeros = prod.grid.select(*KEYS, *[F.lit(0).cast("long").alias(c) for c in ("cases", "candidates", "companies")])
+    return (zeros.unionByName(agg).groupBy(*KEYS)
+            .agg(*[F.sum(c).cast("long").alias(c) for c in ("cases", "candidates", "companies")]))
 
 
 def multi_grain_counts(spark: SparkSession, source_dir: str) -> DataFrame:

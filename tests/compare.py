@@ -18,7 +18,7 @@ def duck_rows(source_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(value):
-    if value is None:
+    if value is None or value is pd.NaT:
         return None
     if isinstance(value, float) and math.isnan(value):
         return None
@@ -48,6 +48,14 @@ def _close(a, b, tol):
     return a == b
 
 
+def _key_text(value):
+    if value is None:
+        return None
+    if isinstance(value, float) and value.is_integer():
+        return str(int(value))
+    return str(value)
+
+
 def assert_same_rows(spark_df, expected: pd.DataFrame, key, tol: float = 1e-6):
     """Every column of ``spark_df`` equals ``expected`` row for row, matched on ``key``."""
     got = spark_df.toPandas()
@@ -63,7 +71,7 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, key, tol: float = 1e-6):
     def keyed(df):
         out = {}
         for rec in df.to_dict("records"):
-            k = tuple(str(_norm(rec[c])) if _norm(rec[c]) is not None else None for c in key)
+            k = tuple(_key_text(_norm(rec[c])) for c in key)
             assert k not in out, f"duplicate key {k}"
             out[k] = {c: _norm(v) for c, v in rec.items()}
         return out
