@@ -148,9 +148,10 @@ def slot_start_from_label(fiscal_year_col, label_col, first_month: int = FISCAL_
 
     Labels carry no year, so the calendar year follows from the fiscal year:
     months from the fiscal start month on belong to the previous calendar
-    year.  Malformed labels and slots a month does not have give null.
+    year.  Labels must match exactly (no trimming); malformed labels and
+    slots a month does not have give null.
     """
-    label = F.trim(_c(label_col))
+    label = _c(label_col)
     parts = F.regexp_extract(label, r"^([A-Z][a-z]{2})-([1-5])W$", 1)
     slot = F.regexp_extract(label, r"^([A-Z][a-z]{2})-([1-5])W$", 2)
     months = F.create_map(*[x for i, m in enumerate(_MONTH_ABBR) for x in (F.lit(m), F.lit(i + 1))])

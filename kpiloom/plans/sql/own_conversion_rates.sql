@@ -36,7 +36,7 @@ labels AS (
 ),
 plan AS (
     SELECT p.kpi, p.owner_id AS staff_id, l.week_start, sum(p.planned) AS p
-    FROM plan_rows p JOIN labels l ON l.fiscal_year = p.fiscal_year AND l.week_label = trim(p.period_label)
+    FROM plan_rows p JOIN labels l ON l.fiscal_year = p.fiscal_year AND l.week_label = p.period_label
     WHERE p.level = 'person' AND p.owner_id IS NOT NULL
       AND p.kpi IN ('own_interviews', 'own_matchings', 'own_approvals', 'own_proposals', 'own_settings')
     GROUP BY ALL

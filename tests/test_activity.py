@@ -44,11 +44,11 @@ def test_half_open_period_end(spark):
 def test_slot_from_plan_label(spark):
     df = spark.createDataFrame(
         [(2026, "Jul-5W"), (2027, "Dec-5W"), (2026, "Oct-1W"), (2027, "Feb-5W"), (2026, "Jul-6W"),
-         (2026, "jul-1W"), (2026, " Aug-2W ")], "fy int, label string")
+         (2026, "jul-1W"), (2026, " Aug-2W "), (2026, "Aug-2W")], "fy int, label string")
     got = [r.s for r in df.select(cal.slot_start_from_label("fy", "label").alias("s")).collect()]
     # Feb 2027 starts on a Monday and has only four slots
     assert got == [dt.date(2026, 7, 27), dt.date(2026, 12, 28), dt.date(2025, 10, 1), None, None,
-                   None, dt.date(2026, 8, 3)]
+                   None, None, dt.date(2026, 8, 3)]
 
 
 def test_fiscal_quarter_labels(spark):
