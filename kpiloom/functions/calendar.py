@@ -160,7 +160,7 @@ def slot_start_from_label(fiscal_year_col, label_col, first_month: int = FISCAL_
     year = F.when(month >= first_month, fy - 1).otherwise(fy) if first_month > 1 else fy
     month_first = F.make_date(year, month, F.lit(1))
     week0 = F.trunc(month_first, "week")
-    n = slot.cast("int") - 1
+    n = slot.try_cast("int") - 1
     start = F.when(n == 0, month_first).otherwise(F.date_add(week0, n * 7))
     valid = (parts != "") & (start <= F.last_day(month_first))
     return F.when(valid, start)
@@ -200,21 +200,25 @@ def slot_starts(first: _dt.date, last: _dt.date) -> list[_dt.date]:
     return [s for s in out if _slot_end_py(s) >= first]
 
 
-def _slot_end_py(start: _dt.date) -> _dt.date:
+def _slot_index_py(start: _dt.date) -> int:
     month = _dt.date(start.year, start.month, 1)
-    last_day = _dt.date(start.year, start.month, _pycal.monthrange(start.year, start.month)[1])
     week0 = month - _dt.timedelta(days=month.weekday())
-    n = min(((start - start.weekday() * _dt.timedelta(days=1)) - week0).days // 7, MAX_SLOTS - 1)
+    monday = start - _dt.timedelta(days=start.weekday())
+    return min((monday - week0).days // 7, MAX_SLOTS - 1)
+
+
+def _slot_end_py(start: _dt.date) -> _dt.date:
+    last_day = _dt.date(start.year, start.month, _pycal.monthrange(start.year, start.month)[1])
+    n = _slot_index_py(start)
     if n >= MAX_SLOTS - 1:
         return last_day
+    week0 = _dt.date(start.year, start.month, 1)
+    week0 -= _dt.timedelta(days=week0.weekday())
     return min(last_day, week0 + _dt.timedelta(days=n * 7 + 6))
 
 
 def slot_label_py(start: _dt.date) -> str:
-    month = _dt.date(start.year, start.month, 1)
-    week0 = month - _dt.timedelta(days=month.weekday())
-    n = min(((start - _dt.timedelta(days=start.weekday())) - week0).days // 7, MAX_SLOTS - 1)
-    return f"{_MONTH_ABBR[start.month - 1]}-{n + 1}W"
+    return f"{_MONTH_ABBR[start.month - 1]}-{_slot_index_py(start) + 1}W"
 
 
 # --------------------------------------------------------------------------- other weeks
