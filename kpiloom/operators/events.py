@@ -7,9 +7,9 @@ turns a list of specs into one long DataFrame ``(kpi, staff_id, at, id,
 days, quarters, roll-ups) aggregates this one shape, so all of them share
 the same definition of each KPI.
 
-Each spec becomes one ``union`` branch whose ``kpi`` is a literal, so Catalyst
-prunes branches a query does not need and pushes each branch's condition
-into its Parquet scan.  Copies of a row are identical, so filtering before
+Specs are grouped by source table and each table is scanned once; a query
+that needs one KPI gets a plain filtered scan with a literal ``kpi``, and the
+conditions reach the Parquet reader.  Copies of a row are identical, so filtering before
 the id dedup is exact; versioned tables (proposals) are reduced to their
 current rows first, since an old version must never satisfy a condition.
 """
@@ -52,29 +52,46 @@ def _source(tables: Tables, table: str, cache: dict) -> DataFrame:
 
 def counted_events(tables: Tables, specs: Sequence[CountSpec], extra: Sequence[str] = (),
                    sources: dict | None = None) -> DataFrame:
-    """Long events ``(kpi, staff_id, at, id, *extra)``, each id once per KPI.
-
-    Rows with a null owner or a null date are skipped.  ``sources`` may map a
-    table name to a DataFrame to count instead of the stored table (for
-    example rows loaded before a cutoff).
+    """Long events ``(kpi, staff_id, at, id, *extra)``, each id at most once per KPI.
+
+    Rows with a null owner or a null date are skipped.  Each source table is
+    scanned once: a row is exploded into the KPIs it qualifies for, and the
+    scan's filter is the OR of those KPIs' conditions, so it still reaches
+    the Parquet reader.  ``sources`` may map a table name to a DataFrame to
+    count instead of the stored table (for example rows loaded before a
+    cutoff).
     """
     cache = {name: current_proposals(df) if name in VERSIONED else df
              for name, df in (sources or {}).items()}
-    plain, versioned = [], []
+    by_table: dict[str, list[CountSpec]] = {}
     for spec in specs:
-        src = _source(tables, spec.table, cache)
-        owner = F.col(spec.owner_col) if spec.owner_col else F.lit(None).cast("long")
-        keep = F.col(spec.date_col).isNotNull() & spec.cond()
-        if spec.owner_col:
-            keep = keep & owner.isNotNull()
-        branch = src.filter(keep).select(
-            F.lit(spec.name).alias("kpi"),
-            owner.cast("long").alias("staff_id"),
-            F.col(spec.date_col).alias("at"),
-            F.col(spec.id_col).cast("long").alias("id"),
-            *[F.col(c) for c in extra],
-        )
-        (versioned if spec.table in VERSIONED else plain).append(branch)
+        by_table.setdefault(spec.table, []).append(spec)
+    plain, versioned = [], []
+    for table, table_specs in by_table.items():
+        src = _source(tables, table, cache)
+        keeps, entries = [], []
+        for spec in table_specs:
+            owner = F.col(spec.owner_col).cast("long") if spec.owner_col else F.lit(None).cast("long")
+            keep = F.col(spec.date_col).isNotNull() & spec.cond()
+            if spec.owner_col:
+                keep = keep & F.col(spec.owner_col).isNotNull()
+            keeps.append(keep)
+            entries.append(F.when(keep, F.struct(F.lit(spec.name).alias("kpi"), owner.alias("staff_id"),
+                                                 F.col(spec.date_col).alias("at"))))
+        any_keep = keeps[0]
+        for keep in keeps[1:]:
+            any_keep = any_keep | keep
+        ids = [F.col(table_specs[0].id_col).cast("long").alias("id"), *[F.col(c) for c in extra]]
+        if len(table_specs) == 1:
+            spec = table_specs[0]
+            owner = F.col(spec.owner_col).cast("long") if spec.owner_col else F.lit(None).cast("long")
+            branch = src.filter(any_keep).select(F.lit(spec.name).alias("kpi"), owner.alias("staff_id"),
+                                                 F.col(spec.date_col).alias("at"), *ids)
+        else:
+            branch = (src.filter(any_keep)
+                      .select(*ids, F.explode(F.array_compact(F.array(*entries))).alias("_e"))
+                      .select("_e.kpi", "_e.staff_id", "_e.at", "id", *extra))
+        (versioned if table in VERSIONED else plain).append(branch)
     parts = []
     if plain:
         parts.append(_union(plain).dropDuplicates(["kpi", "id"]))

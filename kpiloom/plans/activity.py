@@ -121,9 +121,15 @@ cross_settings = _query("cross_settings")
 
 
 # --------------------------------------------------------------------------- plans
+# Plans are summed as exact integer cents (long) rather than as wide decimals,
+# which keeps every aggregation on primitive values.
+
+def _cents(col: str):
+    return (F.col(col) * 100).cast("long")
+
 
 def person_plans(plan_rows: DataFrame, kpis: Sequence[str]) -> DataFrame:
-    """Person-level plan per ``(kpi, staff_id, week_start)``; repeated rows add."""
+    """Person-level plan (in cents) per ``(kpi, staff_id, week_start)``; repeated rows add."""
     return (
         plan_rows.filter(eq("level", "person") & F.col("owner_id").isNotNull()
                          & F.col("kpi").isin(list(kpis)))
@@ -131,19 +137,19 @@ def person_plans(plan_rows: DataFrame, kpis: Sequence[str]) -> DataFrame:
         .filter(F.col("week_start").isNotNull()
                 & (cal.fiscal_year("week_start") == F.col("fiscal_year")))
         .groupBy("kpi", F.col("owner_id").alias("staff_id"), "week_start")
-        .agg(F.sum("planned").alias("plan"))
+        .agg(F.sum(_cents("planned")).alias("plan"))
     )
 
 
 def group_plans(plan_rows: DataFrame, kpis: Sequence[str]) -> DataFrame:
-    """Team and section plan rows per ``(level, entity, kpi, week_start)``."""
+    """Team and section plans (in cents) per ``(level, entity, kpi, week_start)``."""
     return (
         plan_rows.filter(F.col("level").isin("team", "section") & F.col("kpi").isin(list(kpis)))
         .withColumn("week_start", cal.slot_start_from_label("fiscal_year", "period_label"))
         .filter(F.col("week_start").isNotNull()
                 & (cal.fiscal_year("week_start") == F.col("fiscal_year")))
         .groupBy("level", F.trim("owner_name").alias("entity"), "kpi", "week_start")
-        .agg(F.sum("planned").alias("own_plan"))
+        .agg(F.sum(_cents("planned")).alias("own_plan"))
     )
 
 
@@ -176,11 +182,9 @@ def _rates(counts: DataFrame, keys: Sequence[str], nonzero_only: bool = False) -
 def own_conversion_rates_of(tables: Tables) -> DataFrame:
     """Own-route conversion rates per person and slot, actual and plan."""
     actual = slot_counts(route_events(tables, OWN_RATE_INPUTS)).select(
-        "kpi", "staff_id", "week_start", F.col("actual").cast("decimal(20,2)").alias("actual"),
-        F.lit(None).cast("decimal(20,2)").alias("plan"))
+        "kpi", "staff_id", "week_start", "actual", F.lit(None).cast("long").alias("plan"))
     plan = person_plans(tables.plan_rows, OWN_RATE_INPUTS).select(
-        "kpi", "staff_id", "week_start", F.lit(None).cast("decimal(20,2)").alias("actual"),
-        F.col("plan").cast("decimal(20,2)").alias("plan"))
+        "kpi", "staff_id", "week_start", F.lit(None).cast("long").alias("actual"), "plan")
     rates = _rates(actual.unionByName(plan), ["staff_id", "week_start"], nonzero_only=True)
     return cal.with_slot_columns(rates, end=False).select(
         "staff_id", "fiscal_year", "week_label", "week_start", "kpi",
@@ -300,21 +304,20 @@ def activity_report_of(tables: Tables, first: dt.date = REPORT_FIRST_DAY,
     starts = cal.slot_starts(first, last)
     lo, hi = starts[0], starts[-1]
     in_span = F.col("week_start").between(F.lit(lo), F.lit(hi))
-    money = "decimal(20,2)"
 
     counts = slot_counts(route_events(tables)).filter(in_span)
     plans = person_plans(tables.plan_rows, ROUTE_NAMES).filter(in_span)
     staff = staff_current(tables.staff_master).select("staff_id", "team", "section")
 
-    none_s, none_m = F.lit(None).cast("string"), F.lit(None).cast(money)
+    none_s, none_m = F.lit(None).cast("string"), F.lit(None).cast("long")
     active = counts.select("staff_id").distinct().select("staff_id", none_s.alias("team"), none_s.alias("section"))
     grid = staff.unionByName(active).select(
         "staff_id", "team", "section", F.explode(F.array(*[F.lit(s) for s in starts])).alias("week_start"),
         none_s.alias("kpi"), none_m.alias("actual"), none_m.alias("plan"), F.lit(True).alias("_grid"))
     facts = counts.select("staff_id", none_s.alias("team"), none_s.alias("section"), "week_start", "kpi",
-                          F.col("actual").cast(money), none_m.alias("plan"), F.lit(False).alias("_grid"))
+                          "actual", none_m.alias("plan"), F.lit(False).alias("_grid"))
     planned = plans.select("staff_id", none_s.alias("team"), none_s.alias("section"), "week_start", "kpi",
-                           none_m.alias("actual"), F.col("plan").cast(money), F.lit(False).alias("_grid"))
+                           none_m.alias("actual"), "plan", F.lit(False).alias("_grid"))
 
     def pick(col: str, k: str):
         return F.sum(F.when(F.col("kpi") == k, F.col(col)))
@@ -340,7 +343,7 @@ def activity_report_of(tables: Tables, first: dt.date = REPORT_FIRST_DAY,
         F.lit(True).alias("_rolled"))
     own = group_plans(tables.plan_rows, ROUTE_NAMES).filter(in_span).select(
         "level", "entity", "week_start", *[none_m.alias(c) for c in wide_cols], "kpi",
-        F.col("own_plan").cast(money), F.lit(False).alias("_rolled"))
+        "own_plan", F.lit(False).alias("_rolled"))
     keys = ["level", "entity", "week_start"]
     cells = (
         rolled.unionByName(own)
@@ -355,7 +358,7 @@ def activity_report_of(tables: Tables, first: dt.date = REPORT_FIRST_DAY,
     plan = {k: F.when(F.coalesce(F.col(f"h_{k}"), F.lit(False)), F.col(f"o_{k}")).otherwise(F.col(f"m_{k}"))
             for k in ROUTE_NAMES}
     rows = [F.struct(F.lit(k).alias("kpi"), actual[k].cast("double").alias("actual"),
-                     plan[k].cast("double").alias("plan")) for k in ROUTE_NAMES]
+                     (plan[k].cast("double") / 100).alias("plan")) for k in ROUTE_NAMES]
     rows += [F.struct(F.lit(name).alias("kpi"), ratio(actual[num], actual[den]).alias("actual"),
                       ratio(plan[num], plan[den]).alias("plan")) for name, (num, den) in OWN_RATES.items()]
     out = cal.with_slot_columns(cells.select(*keys, F.inline(F.array(*rows))))
