@@ -125,3 +125,36 @@ def block_no(col="block") -> Column:
 def ratio(num, den) -> Column:
     """``num / den`` as a double; null when the denominator is 0 or null."""
     return F.try_divide(_c(num).cast("double"), _c(den).cast("double"))
+
+
+# --------------------------------------------------------------------------- generic criteria
+
+_OPERATORS = {
+    "=": lambda c, v: eq(c, v),
+    "<>": lambda c, v: ne(c, v),
+    "<": lambda c, v: F.coalesce(c < F.lit(v), F.lit(False)),
+    "<=": lambda c, v: F.coalesce(c <= F.lit(v), F.lit(False)),
+    ">": lambda c, v: F.coalesce(c > F.lit(v), F.lit(False)),
+    ">=": lambda c, v: F.coalesce(c >= F.lit(v), F.lit(False)),
+    "blank": lambda c, v: c.isNull(),
+    "filled": lambda c, v: c.isNotNull(),
+}
+
+
+def criterion(col, op: str, value=None) -> Column:
+    """One counting criterion: ``=``, ``<>`` (keeps blanks), ``<``, ``<=``, ``>``, ``>=``,
+    ``blank`` or ``filled``.  Comparisons never match a blank cell."""
+    return _OPERATORS[op](_c(col), value)
+
+
+def criteria(*pairs) -> Column:
+    """AND of criteria given as ``(column, op)`` or ``(column, op, value)`` tuples."""
+    return all_of(*[criterion(*p) for p in pairs])
+
+
+def in_period(ts, start, end) -> Column:
+    """``start <= ts < end + 1 day``: the whole last day counts, midnight of the next does not."""
+    t = _c(ts)
+    first = F.to_timestamp(F.lit(start)) if not isinstance(start, Column) else start
+    last = F.lit(end) if not isinstance(end, Column) else end
+    return (t >= first.cast("timestamp_ntz")) & (t < F.date_add(last, 1).cast("timestamp_ntz"))
