@@ -369,3 +369,20 @@ def activity_report_of(tables: Tables, first: dt.date = REPORT_FIRST_DAY,
 def activity_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly plan-versus-actual activity report at four organisation levels."""
     return activity_report_of(Tables(spark, source_dir))
+
+
+def activity_plan_attainment_of(tables: Tables) -> DataFrame:
+    """Plan attainment of the 13 activity counts per level, entity and week slot.
+
+    ``variance = actual - plan`` and ``attainment = actual / plan`` (null when
+    the plan is 0), from the same rows as the activity report.
+    """
+    counts = activity_report_of(tables).filter(F.col("kpi").isin(list(ROUTE_NAMES)))
+    return counts.select(
+        "level", "entity", "fiscal_year", "week_label", "week_start", "week_end", "kpi", "actual", "plan",
+        (F.col("actual") - F.col("plan")).alias("variance"), ratio("actual", "plan").alias("attainment"))
+
+
+def activity_plan_attainment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Actual against plan with variance and attainment, per level, entity, slot and KPI."""
+    return activity_plan_attainment_of(Tables(spark, source_dir))

@@ -49,3 +49,12 @@ def test_rates_are_recomputed_from_summed_counts(report):
             assert abs(r.approval_rate - r.own_approvals / r.own_matchings) < 1e-9
         else:
             assert r.approval_rate is None
+
+
+def test_attainment_rows_follow_the_report(spark, sf001, report):
+    att = activity.activity_plan_attainment(spark, sf001)
+    assert att.count() == report.filter(~F.col("kpi").endswith("_rate")).count()
+    bad = att.filter((F.col("variance") != F.col("actual") - F.col("plan"))
+                     | ((F.col("plan") != 0) & (F.abs(F.col("attainment") - F.col("actual") / F.col("plan")) > 1e-12))
+                     | ((F.col("plan") == 0) & F.col("attainment").isNotNull()))
+    assert bad.count() == 0
