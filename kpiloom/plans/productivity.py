@@ -269,58 +269,53 @@ class Productivity:
 
     # ------------------------------------------------------------------ KPI definitions
 
-    @staticmethod
-    def kpi_columns() -> dict[tuple[str, str], Column]:
-        """Every KPI as an expression over the measure columns."""
-        c = F.col
-
-        def per_agent(col: str) -> Column:
-            return ratio(col, "hc")
-
-        return {
-            ("kpi_headcount", "headcount"): c("hc"),
-            ("kpi_interviews_set", "interviews_set"): c("iv_set"),
-            ("kpi_interviews_set", "per_agent"): per_agent("iv_set"),
-            ("kpi_interviews_held", "held"): c("iv_held"),
-            ("kpi_interviews_held", "per_agent"): per_agent("iv_held"),
-            ("kpi_interviews_held", "new"): c("iv_new"),
-            ("kpi_interviews_held", "repeat"): c("iv_repeat"),
-            ("kpi_setting_cases", "cases"): c("sc_cases"),
-            ("kpi_setting_cases", "per_agent"): per_agent("sc_cases"),
-            ("kpi_setting_cases", "new"): c("sc_new"),
-            ("kpi_setting_cases", "repeat"): c("sc_repeat"),
-            ("kpi_setting_cases", "single"): c("sc_single"),
-            ("kpi_setting_cases", "dual"): c("sc_dual"),
-            ("kpi_setting_cases", "from_quarter_interviews"): c("sc_fromq"),
-            ("kpi_setting_persons", "persons"): c("sp_persons"),
-            ("kpi_setting_persons", "per_agent"): per_agent("sp_persons"),
-            ("kpi_setting_persons", "new"): c("sp_new"),
-            ("kpi_setting_persons", "repeat"): c("sp_repeat"),
-            ("kpi_setting_persons", "single"): c("sp_single"),
-            ("kpi_setting_persons", "from_quarter_interviews"): c("sp_fromq"),
-            ("kpi_same_quarter_share", "share"): ratio("sp_fromq", "iv_new"),
-            ("kpi_setting_companies", "companies"): c("co_companies"),
-            ("kpi_setting_companies", "per_agent"): per_agent("co_companies"),
-            ("kpi_setting_rates", "case_rate"): ratio("sc_cases", "iv_set"),
-            ("kpi_setting_rates", "new_case_rate"): ratio("sc_new", "iv_set"),
-            ("kpi_setting_rates", "person_rate"): ratio("sp_persons", "iv_set"),
-            ("kpi_setting_rates", "new_person_rate"): ratio("sp_new", "iv_set"),
-            ("kpi_cases_per_person", "all"): ratio("sc_cases", "sp_persons"),
-            ("kpi_cases_per_person", "new"): ratio("sc_new", "sp_new"),
-            ("kpi_cases_per_person", "repeat"): ratio("sc_repeat", "sp_repeat"),
-            ("kpi_deals", "deals"): c("dl_deals"),
-            ("kpi_deals", "per_agent"): per_agent("dl_deals"),
-            ("kpi_deals", "new"): c("dl_new"),
-            ("kpi_deals", "repeat"): c("dl_repeat"),
-            ("kpi_deals", "single"): c("dl_single"),
-            ("kpi_deals", "dual"): c("dl_dual"),
-            ("kpi_close_rates", "all"): ratio("dl_deals", "sc_cases"),
-            ("kpi_close_rates", "new"): ratio("dl_new", "sc_new"),
-            ("kpi_close_rates", "repeat"): ratio("dl_repeat", "sc_repeat"),
-            ("kpi_close_rates", "single"): ratio("dl_single", "sc_single"),
-            ("kpi_close_rates", "dual"): ratio("dl_dual", "sc_dual"),
-            ("kpi_avg_base_salary", "avg_base_salary"): exact_mean_2dp(c("dl_salary_total"), c("dl_salary_n")),
-        }
+    # Every KPI as a builder of its expression over the measure columns; only
+    # the expressions a query selects are built.
+    KPI_EXPRESSIONS = {
+        ("kpi_headcount", "headcount"): lambda: F.col("hc"),
+        ("kpi_interviews_set", "interviews_set"): lambda: F.col("iv_set"),
+        ("kpi_interviews_set", "per_agent"): lambda: ratio("iv_set", "hc"),
+        ("kpi_interviews_held", "held"): lambda: F.col("iv_held"),
+        ("kpi_interviews_held", "per_agent"): lambda: ratio("iv_held", "hc"),
+        ("kpi_interviews_held", "new"): lambda: F.col("iv_new"),
+        ("kpi_interviews_held", "repeat"): lambda: F.col("iv_repeat"),
+        ("kpi_setting_cases", "cases"): lambda: F.col("sc_cases"),
+        ("kpi_setting_cases", "per_agent"): lambda: ratio("sc_cases", "hc"),
+        ("kpi_setting_cases", "new"): lambda: F.col("sc_new"),
+        ("kpi_setting_cases", "repeat"): lambda: F.col("sc_repeat"),
+        ("kpi_setting_cases", "single"): lambda: F.col("sc_single"),
+        ("kpi_setting_cases", "dual"): lambda: F.col("sc_dual"),
+        ("kpi_setting_cases", "from_quarter_interviews"): lambda: F.col("sc_fromq"),
+        ("kpi_setting_persons", "persons"): lambda: F.col("sp_persons"),
+        ("kpi_setting_persons", "per_agent"): lambda: ratio("sp_persons", "hc"),
+        ("kpi_setting_persons", "new"): lambda: F.col("sp_new"),
+        ("kpi_setting_persons", "repeat"): lambda: F.col("sp_repeat"),
+        ("kpi_setting_persons", "single"): lambda: F.col("sp_single"),
+        ("kpi_setting_persons", "from_quarter_interviews"): lambda: F.col("sp_fromq"),
+        ("kpi_same_quarter_share", "share"): lambda: ratio("sp_fromq", "iv_new"),
+        ("kpi_setting_companies", "companies"): lambda: F.col("co_companies"),
+        ("kpi_setting_companies", "per_agent"): lambda: ratio("co_companies", "hc"),
+        ("kpi_setting_rates", "case_rate"): lambda: ratio("sc_cases", "iv_set"),
+        ("kpi_setting_rates", "new_case_rate"): lambda: ratio("sc_new", "iv_set"),
+        ("kpi_setting_rates", "person_rate"): lambda: ratio("sp_persons", "iv_set"),
+        ("kpi_setting_rates", "new_person_rate"): lambda: ratio("sp_new", "iv_set"),
+        ("kpi_cases_per_person", "all"): lambda: ratio("sc_cases", "sp_persons"),
+        ("kpi_cases_per_person", "new"): lambda: ratio("sc_new", "sp_new"),
+        ("kpi_cases_per_person", "repeat"): lambda: ratio("sc_repeat", "sp_repeat"),
+        ("kpi_deals", "deals"): lambda: F.col("dl_deals"),
+        ("kpi_deals", "per_agent"): lambda: ratio("dl_deals", "hc"),
+        ("kpi_deals", "new"): lambda: F.col("dl_new"),
+        ("kpi_deals", "repeat"): lambda: F.col("dl_repeat"),
+        ("kpi_deals", "single"): lambda: F.col("dl_single"),
+        ("kpi_deals", "dual"): lambda: F.col("dl_dual"),
+        ("kpi_close_rates", "all"): lambda: ratio("dl_deals", "sc_cases"),
+        ("kpi_close_rates", "new"): lambda: ratio("dl_new", "sc_new"),
+        ("kpi_close_rates", "repeat"): lambda: ratio("dl_repeat", "sc_repeat"),
+        ("kpi_close_rates", "single"): lambda: ratio("dl_single", "sc_single"),
+        ("kpi_close_rates", "dual"): lambda: ratio("dl_dual", "sc_dual"),
+        ("kpi_avg_base_salary", "avg_base_salary"):
+            lambda: exact_mean_2dp(F.col("dl_salary_total"), F.col("dl_salary_n")),
+    }
 
     # Bases each KPI query reads.
     QUERY_BASES = {
@@ -340,8 +335,7 @@ class Productivity:
 
     def kpi_query(self, name: str) -> DataFrame:
         """One KPI query: its columns per quarter and block (headcount: total block only)."""
-        exprs = self.kpi_columns()
-        cols = [(col, exprs[(q, col)]) for q, col in REPORT_KPIS if q == name]
+        cols = [(col, self.KPI_EXPRESSIONS[(q, col)]()) for q, col in REPORT_KPIS if q == name]
         out = self.measures(self.QUERY_BASES[name])
         if name == "kpi_headcount":
             out = out.filter(F.col("block") == TOTAL_BLOCK)
@@ -349,10 +343,9 @@ class Productivity:
 
     def report(self) -> DataFrame:
         """Long form: one row per quarter, block and KPI (headcount in 'total' only)."""
-        exprs = self.kpi_columns()
         entries = F.array(*[
             F.struct(F.lit(f"{q}.{c}").alias("kpi"), F.lit(i + 1).alias("kpi_no"),
-                     exprs[(q, c)].cast("double").alias("value"))
+                     self.KPI_EXPRESSIONS[(q, c)]().cast("double").alias("value"))
             for i, (q, c) in enumerate(REPORT_KPIS)
         ])
         return (
