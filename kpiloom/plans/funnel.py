@@ -154,7 +154,8 @@ def derive_repeat_of(interviews: DataFrame, gap_months: int = REPEAT_GAP_MONTHS)
         "candidate_id", F.col("interview_id").alias("first_interview_id"),
         F.col("held_at").alias("_first_at"), F.col("interviewer_id").alias("_first_by"))
     joined = held.join(first, "candidate_id", "left")
-    later_repeat = ((F.col("held_at") >= F.add_months(F.col("_first_at"), gap_months).cast("timestamp_ntz"))
+    six_months_on = F.col("_first_at") + F.make_ym_interval(F.lit(0), F.lit(gap_months))
+    later_repeat = ((F.col("held_at") >= six_months_on)
                     | ~F.col("interviewer_id").eqNullSafe(F.col("_first_by")))
     derived = (
         F.when(eq("kind", 1), "new").when(eq("kind", 2), "repeat")
