@@ -37,6 +37,13 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def ntz(value: _dt.datetime | _dt.date) -> Column:
+    """A zone-less timestamp literal, built from text so no time zone is applied."""
+    if not isinstance(value, _dt.datetime):
+        value = _dt.datetime.combine(value, _dt.time())
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
 def day_of(col) -> Column:
     """Calendar date of a timestamp or date column."""
     return F.to_date(_c(col))

@@ -16,6 +16,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kpiloom.functions.calendar import ntz
+
 # Accepted request-date formats, tried in this order on each row.
 DATETIME_FORMATS = ("yyyy/MM/dd HH:mm", "yyyy-MM-dd", "yyyy/MM/dd", "M/d/yyyy")
 
@@ -43,7 +45,7 @@ def serial_to_datetime(col) -> Column:
     text = F.trim(_c(col))
     days = F.when(text.rlike(_SERIAL), text.try_cast("decimal(38,12)"))
     seconds = F.round(days * 86400, 0).cast("long")
-    return F.timestamp_add("SECOND", seconds, F.lit(SERIAL_EPOCH).cast("timestamp_ntz"))
+    return F.timestamp_add("SECOND", seconds, ntz(SERIAL_EPOCH))
 
 
 def entered_number(col) -> Column:

@@ -29,7 +29,7 @@ def own_matching_weeks(tables: Tables, loaded_before: dt.datetime | None = None)
     """Per-person own-matching counts per week slot, from rows loaded before a time."""
     sources = None
     if loaded_before is not None:
-        sources = {"matchings": tables.matchings.filter(F.col("loaded_at") < F.lit(loaded_before))}
+        sources = {"matchings": tables.matchings.filter(F.col("loaded_at") < cal.ntz(loaded_before))}
     counts = slot_counts(route_events(tables, ["own_matchings"], sources=sources))
     return cal.with_slot_columns(counts, fiscal=False, end=False).select(
         "staff_id", "week_start", "week_label", F.col("actual").alias("own_matchings"))
@@ -87,7 +87,7 @@ def quarter_snapshots(tables: Tables, cutoffs: Sequence[dt.date] = CUTOFFS,
     """
     spec = ROUTE_BY_NAME["own_matchings"]
     events = route_events(tables, [spec.name], extra=["loaded_at"])
-    marks = F.array(*[F.lit(dt.datetime.combine(c, dt.time())) for c in cutoffs])
+    marks = F.array(*[cal.ntz(c) for c in cutoffs])
     counted = events.select(
         cal.fiscal_quarter("at").alias("fiscal_quarter"),
         F.explode(F.filter(marks, lambda c: F.col("loaded_at") < c)).alias("_cut"))

@@ -64,8 +64,8 @@ def score(rows: DataFrame, model: dict) -> DataFrame:
 
 def deal_close_model_of(tables: Tables, train_before: dt.datetime = TRAIN_BEFORE) -> DataFrame:
     rows = labelled_settings(tables)
-    train = rows.filter(F.col("set_at") < F.lit(train_before))
-    recent = rows.filter(F.col("set_at") >= F.lit(train_before))
+    train = rows.filter(F.col("set_at") < cal.ntz(train_before))
+    recent = rows.filter(F.col("set_at") >= cal.ntz(train_before))
     return score(recent, fit_close_rates(train)).select("setting_id", "close_probability")
 
 
@@ -91,7 +91,7 @@ def settings_forecast_of(tables: Tables, as_of: dt.date = FORECAST_AS_OF,
     this_week = as_of - dt.timedelta(days=as_of.weekday())
     basis_start = this_week - dt.timedelta(weeks=trailing_weeks)
     rows = in_scope_settings(tables.settings.select("setting_id", "valid", "employment", "set_at", "channel"))
-    basis = (rows.filter((F.col("set_at") >= F.lit(basis_start)) & (F.col("set_at") < F.lit(this_week)))
+    basis = (rows.filter((F.col("set_at") >= cal.ntz(basis_start)) & (F.col("set_at") < cal.ntz(this_week)))
              .select(F.explode(blocks_of("channel")).alias("block"))
              .groupBy("block").agg((F.count(F.lit(1)) / trailing_weeks).alias("weekly_mean")))
     _, q_last = cal.quarter_bounds(cal.fiscal_quarter_label(as_of))

@@ -139,8 +139,8 @@ class Productivity:
     def dated(self, df: DataFrame, date_col: str) -> DataFrame:
         """Rows dated inside the report quarters (and the as-of cut), with their quarter."""
         col = F.col(date_col)
-        df = df.filter(col.isNotNull() & (col >= F.lit(self.first))
-                       & (col < F.lit(self.last + dt.timedelta(days=1))))
+        df = df.filter(col.isNotNull() & (col >= cal.ntz(self.first))
+                       & (col < cal.ntz(self.last + dt.timedelta(days=1))))
         if self.as_of is not None:
             df = cut_at_same_business_day(df, date_col, self.calendar)
         return df.withColumn("fiscal_quarter", cal.fiscal_quarter(date_col))
