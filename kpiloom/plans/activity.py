@@ -53,6 +53,23 @@ ROUTE_KPIS: tuple[CountSpec, ...] = (
               lambda: eq("ownership", OTHER)),
 )
 ROUTE_NAMES = tuple(s.name for s in ROUTE_KPIS)
+
+# What each count measures, per owner and week slot.
+ROUTE_PURPOSES = {
+    "own_interviews": "New first interviews held, per interviewer.",
+    "own_matchings": "Matchings of the matcher's own candidates, not drawn by a response.",
+    "own_approvals": "Company-agent approvals of the matcher's own proposals.",
+    "own_proposals": "Own proposals actually put to the client.",
+    "own_settings": "Main-negotiation settings from own proposals, per candidate agent.",
+    "distribution_counts": "Job distributions sent, per sender.",
+    "responses": "Decided proposals that came from a candidate's response to a distribution.",
+    "response_proposals": "Proposals from a candidate response put to the client.",
+    "response_settings": "Settings tagged as response-approved, per candidate agent.",
+    "cross_matchings": "Matchings of other agents' candidates.",
+    "cross_approvals": "Company-agent approvals of proposals for other agents' candidates.",
+    "cross_proposals": "Proposals for other agents' candidates put to the client.",
+    "cross_settings": "Settings of other agents' candidates, per candidate agent.",
+}
 ROUTE_BY_NAME = {s.name: s for s in ROUTE_KPIS}
 
 # Own-route conversion rates: name -> (numerator KPI, denominator KPI).
@@ -101,7 +118,7 @@ def _query(name: str):
         return route_counts(Tables(spark, source_dir), name)
 
     run.__name__ = name
-    run.__doc__ = f"Per owner and week slot: {name.replace('_', ' ')} (see ROUTE_KPIS)."
+    run.__doc__ = f"{ROUTE_PURPOSES[name]} Counted per owner and week slot."
     return run
 
 

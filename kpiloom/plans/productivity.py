@@ -373,12 +373,29 @@ class Productivity:
 
 # --------------------------------------------------------------------------- queries
 
+# What each KPI block reports per fiscal quarter and block.
+KPI_PURPOSES = {
+    "kpi_headcount": "Agents in the counted roles employed during the quarter (total block only).",
+    "kpi_interviews_set": "Interviews arranged, in total and per agent.",
+    "kpi_interviews_held": "Interviews held: count, per agent, new and repeat.",
+    "kpi_setting_cases": "Settings as cases: count, per agent, new, repeat, single, dual, same-quarter origin.",
+    "kpi_setting_persons": "Settings once per candidate: count, per agent, new, repeat, single, same-quarter origin.",
+    "kpi_same_quarter_share": "Share of new held interviews that led to a setting in the same quarter.",
+    "kpi_setting_companies": "Settings once per company: count and per agent.",
+    "kpi_setting_rates": "Setting cases and persons, all and new, over interviews arranged.",
+    "kpi_cases_per_person": "Setting cases per setting person: all, new and repeat.",
+    "kpi_deals": "Closed deals: count, per agent, new, repeat, single and dual.",
+    "kpi_close_rates": "Deals over setting cases: all, new, repeat, single and dual.",
+    "kpi_avg_base_salary": "Mean base salary of counted deals.",
+}
+
+
 def _kpi_query(name: str):
     def run(spark: SparkSession, source_dir: str) -> DataFrame:
         return Productivity(Tables(spark, source_dir)).kpi_query(name)
 
     run.__name__ = name
-    run.__doc__ = f"Productivity KPI block {name} per fiscal quarter and block."
+    run.__doc__ = f"{KPI_PURPOSES[name]} Per fiscal quarter, total block and channel blocks."
     return run
 
 

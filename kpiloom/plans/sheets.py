@@ -149,7 +149,7 @@ def missing_kpis_of(sheet_cells: DataFrame) -> DataFrame:
 
 
 def missing_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    """KPI rows each channel block of an exported report lacks against its total block."""
+    """The KPI rows that each channel block of an exported report lacks against its total block."""
     return missing_kpis_of(Tables(spark, source_dir).sheet_cells)
 
 
