@@ -60,9 +60,9 @@ def activity_report(spark: SparkSession, source: str, out: str) -> None:
            [(s.isoformat(),) for s in starts])
 
 
-def stage_facts(spark: SparkSession, source: str, out: str) -> None:
-    """Daily: cleaned copies of the six fact tables, with a quarantine side table."""
-    staging.load_fact_snapshot(spark, source, out)
+def stage_facts(spark: SparkSession, source: str, out: str, run_id: str | None = None) -> None:
+    """Daily: cleaned copies of the six fact tables, with a quarantine side table, in a new run folder."""
+    staging.load_fact_snapshot(spark, source, out, run_id)
 
 
 def ingest_matchings(spark: SparkSession, source: str, out: str) -> None:

@@ -36,10 +36,13 @@ def test_proposal_merge_keeps_latest_versions(spark, sf001):
 
 def test_fact_staging_writes_clean_tables(spark, sf001):
     out = os.path.join(tempfile.mkdtemp(prefix="job-"), "staged")
-    cli.stage_facts(spark, sf001, out)
-    summary = {r.table_name: r for r in spark.read.parquet(os.path.join(out, "_summary")).collect()}
+    cli.stage_facts(spark, sf001, out, run_id="1")
+    cli.stage_facts(spark, sf001, out, run_id="2")
+    run = os.path.join(out, "run=2")
+    summary = {r.table_name: r for r in spark.read.parquet(os.path.join(run, "_summary")).collect()}
     for name, row in summary.items():
-        staged = spark.read.parquet(os.path.join(out, name))
+        staged = spark.read.parquet(os.path.join(run, name))
         assert staged.count() == row.rows_kept
-        quarantined = spark.read.parquet(os.path.join(out, "_quarantine", name))
+        assert staged.select(staged.columns[0]).distinct().count() == row.rows_kept
+        quarantined = spark.read.parquet(os.path.join(run, "_quarantine", name))
         assert quarantined.count() == row.quarantined
