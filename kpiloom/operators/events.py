@@ -16,7 +16,7 @@ current rows first, since an old version must never satisfy a condition.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -30,15 +30,26 @@ VERSIONED = {"proposals"}
 
 @dataclass(frozen=True)
 class CountSpec:
+    """One count KPI.  ``condition`` is a SQL boolean over the source table's columns."""
+
     name: str
     table: str
     id_col: str
     date_col: str
     owner_col: str | None
-    condition: Callable[[], Column] | None = None
+    condition: str | None = None
+
+    def keep_sql(self) -> str:
+        """The full row filter: condition, a date, and an owner when the KPI has one."""
+        parts = [f"{self.date_col} IS NOT NULL"]
+        if self.owner_col:
+            parts.append(f"{self.owner_col} IS NOT NULL")
+        if self.condition:
+            parts.append(f"({self.condition})")
+        return " AND ".join(parts)
 
     def cond(self) -> Column:
-        return self.condition() if self.condition else F.lit(True)
+        return F.expr(self.condition) if self.condition else F.lit(True)
 
 
 def _source(tables: Tables, table: str, cache: dict) -> DataFrame:
@@ -69,27 +80,22 @@ def counted_events(tables: Tables, specs: Sequence[CountSpec], extra: Sequence[s
     plain, versioned = [], []
     for table, table_specs in by_table.items():
         src = _source(tables, table, cache)
-        keeps, entries = [], []
-        for spec in table_specs:
-            owner = F.col(spec.owner_col).cast("long") if spec.owner_col else F.lit(None).cast("long")
-            keep = F.col(spec.date_col).isNotNull() & spec.cond()
-            if spec.owner_col:
-                keep = keep & F.col(spec.owner_col).isNotNull()
-            keeps.append(keep)
-            entries.append(F.when(keep, F.struct(F.lit(spec.name).alias("kpi"), owner.alias("staff_id"),
-                                                 F.col(spec.date_col).alias("at"))))
-        any_keep = keeps[0]
-        for keep in keeps[1:]:
-            any_keep = any_keep | keep
-        ids = [F.col(table_specs[0].id_col).cast("long").alias("id"), *[F.col(c) for c in extra]]
+        any_keep = " OR ".join(f"({spec.keep_sql()})" for spec in table_specs)
+        id_cols = [f"CAST({table_specs[0].id_col} AS BIGINT) AS id", *extra]
+
+        def owner(spec: CountSpec) -> str:
+            return f"CAST({spec.owner_col} AS BIGINT)" if spec.owner_col else "CAST(NULL AS BIGINT)"
+
         if len(table_specs) == 1:
             spec = table_specs[0]
-            owner = F.col(spec.owner_col).cast("long") if spec.owner_col else F.lit(None).cast("long")
-            branch = src.filter(any_keep).select(F.lit(spec.name).alias("kpi"), owner.alias("staff_id"),
-                                                 F.col(spec.date_col).alias("at"), *ids)
+            branch = src.filter(any_keep).selectExpr(
+                f"'{spec.name}' AS kpi", f"{owner(spec)} AS staff_id", f"{spec.date_col} AS at", *id_cols)
         else:
+            entries = ", ".join(
+                f"CASE WHEN {spec.keep_sql()} THEN named_struct('kpi', '{spec.name}', "
+                f"'staff_id', {owner(spec)}, 'at', {spec.date_col}) END" for spec in table_specs)
             branch = (src.filter(any_keep)
-                      .select(*ids, F.explode(F.array_compact(F.array(*entries))).alias("_e"))
+                      .selectExpr(*id_cols, f"explode(array_compact(array({entries}))) AS _e")
                       .select("_e.kpi", "_e.staff_id", "_e.at", "id", *extra))
         (versioned if table in VERSIONED else plain).append(branch)
     parts = []

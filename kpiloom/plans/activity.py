@@ -19,38 +19,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiloom.functions import calendar as cal
-from kpiloom.functions.criteria import OTHER, RESPONSE_TAG, SELF, blank, eq, filled, ne, ratio
+from kpiloom.functions.criteria import OTHER, RESPONSE_TAG, SELF, eq, ratio
 from kpiloom.operators.events import CountSpec, counted_events
 from kpiloom.operators.lookup import staff_current
 from kpiloom.sources.tables import Tables
 
-# The 13 weekly activity counts, in report order.
+# The 13 weekly activity counts, in report order.  Conditions are SQL over the
+# source table's columns; ``<=>`` is null-safe equality, so ``NOT (x <=> v)``
+# keeps blank cells, as a spreadsheet's "<>" criterion does.
+_TAG, _SELF, _OTHER = f"'{RESPONSE_TAG}'", f"'{SELF}'", f"'{OTHER}'"
 ROUTE_KPIS: tuple[CountSpec, ...] = (
-    CountSpec("own_interviews", "interviews", "interview_id", "held_at", "interviewer_id",
-              lambda: eq("kind", 1)),
+    CountSpec("own_interviews", "interviews", "interview_id", "held_at", "interviewer_id", "kind <=> 1"),
     CountSpec("own_matchings", "matchings", "matching_id", "requested_at", "matcher_id",
-              lambda: eq("ownership", SELF) & ne("reason", RESPONSE_TAG)),
+              f"ownership <=> {_SELF} AND NOT (reason <=> {_TAG})"),
     CountSpec("own_approvals", "proposals", "proposal_id", "decided_at", "matcher_id",
-              lambda: eq("decision", 1) & blank("response_id") & eq("ownership", SELF)),
+              f"decision <=> 1 AND response_id IS NULL AND ownership <=> {_SELF}"),
     CountSpec("own_proposals", "proposals", "proposal_id", "client_status_at", "matcher_id",
-              lambda: filled("client_status") & blank("response_id") & eq("ownership", SELF)),
+              f"client_status IS NOT NULL AND response_id IS NULL AND ownership <=> {_SELF}"),
     CountSpec("own_settings", "settings", "setting_id", "set_at", "candidate_agent_id",
-              lambda: blank("response_marker") & eq("ownership", SELF)),
+              f"response_marker IS NULL AND ownership <=> {_SELF}"),
     CountSpec("distribution_counts", "distributions", "distribution_id", "created_at", "sender_id"),
     CountSpec("responses", "proposals", "proposal_id", "decided_at", "matcher_id",
-              lambda: filled("decision") & filled("response_id")),
+              "decision IS NOT NULL AND response_id IS NOT NULL"),
     CountSpec("response_proposals", "proposals", "proposal_id", "client_status_at", "matcher_id",
-              lambda: filled("client_status") & filled("response_id")),
+              "client_status IS NOT NULL AND response_id IS NOT NULL"),
     CountSpec("response_settings", "settings", "setting_id", "set_at", "candidate_agent_id",
-              lambda: eq("response_marker", RESPONSE_TAG)),
+              f"response_marker <=> {_TAG}"),
     CountSpec("cross_matchings", "matchings", "matching_id", "requested_at", "matcher_id",
-              lambda: eq("ownership", OTHER) & ne("reason", RESPONSE_TAG)),
+              f"ownership <=> {_OTHER} AND NOT (reason <=> {_TAG})"),
     CountSpec("cross_approvals", "proposals", "proposal_id", "decided_at", "matcher_id",
-              lambda: eq("decision", 1) & blank("response_id") & eq("ownership", OTHER)),
+              f"decision <=> 1 AND response_id IS NULL AND ownership <=> {_OTHER}"),
     CountSpec("cross_proposals", "proposals", "proposal_id", "client_status_at", "matcher_id",
-              lambda: filled("client_status") & blank("response_id") & eq("ownership", OTHER)),
+              f"client_status IS NOT NULL AND response_id IS NULL AND ownership <=> {_OTHER}"),
     CountSpec("cross_settings", "settings", "setting_id", "set_at", "candidate_agent_id",
-              lambda: eq("ownership", OTHER)),
+              f"ownership <=> {_OTHER}"),
 )
 ROUTE_NAMES = tuple(s.name for s in ROUTE_KPIS)
 
@@ -336,15 +338,15 @@ def activity_report_of(tables: Tables, first: dt.date = REPORT_FIRST_DAY,
     planned = plans.select("staff_id", none_s.alias("team"), none_s.alias("section"), "week_start", "kpi",
                            none_m.alias("actual"), "plan", F.lit(False).alias("_grid"))
 
-    def pick(col: str, k: str):
-        return F.sum(F.when(F.col("kpi") == k, F.col(col)))
-
+    # The wide aggregate lists below are written as SQL expressions: one
+    # expression per column instead of a tree of column calls keeps the
+    # plan identical and its construction cheap.
     persons = (
         grid.unionByName(facts).unionByName(planned)
         .groupBy("staff_id", "week_start")
         .agg(F.max("team").alias("team"), F.max("section").alias("section"), F.max("_grid").alias("_grid"),
-             *[F.coalesce(pick("actual", k), F.lit(0)).alias(f"a_{k}") for k in ROUTE_NAMES],
-             *[F.coalesce(pick("plan", k), F.lit(0)).alias(f"m_{k}") for k in ROUTE_NAMES])
+             *[F.expr(f"coalesce(sum(CASE WHEN kpi = '{k}' THEN actual END), 0) AS a_{k}") for k in ROUTE_NAMES],
+             *[F.expr(f"coalesce(sum(CASE WHEN kpi = '{k}' THEN plan END), 0) AS m_{k}") for k in ROUTE_NAMES])
         .filter("_grid")
     )
     levels = F.array_compact(F.array(
@@ -355,30 +357,34 @@ def activity_report_of(tables: Tables, first: dt.date = REPORT_FIRST_DAY,
         F.struct(F.lit("company").alias("level"), F.lit("all").alias("entity")),
     ))
     wide_cols = [f"{x}_{k}" for x in ("a", "m") for k in ROUTE_NAMES]
-    rolled = persons.select("week_start", *wide_cols, F.inline(levels)).select(
-        "level", "entity", "week_start", *wide_cols, none_s.alias("kpi"), none_m.alias("own_plan"),
-        F.lit(True).alias("_rolled"))
-    own = group_plans(tables.plan_rows, ROUTE_NAMES).filter(in_span).select(
-        "level", "entity", "week_start", *[none_m.alias(c) for c in wide_cols], "kpi",
-        "own_plan", F.lit(False).alias("_rolled"))
+    rolled = persons.select("week_start", *wide_cols, F.inline(levels)).selectExpr(
+        "level", "entity", "week_start", *wide_cols, "CAST(NULL AS STRING) AS kpi", "CAST(NULL AS BIGINT) AS own_plan",
+        "true AS _rolled")
+    own = group_plans(tables.plan_rows, ROUTE_NAMES).filter(in_span).selectExpr(
+        "level", "entity", "week_start", *[f"CAST(NULL AS BIGINT) AS {c}" for c in wide_cols], "kpi",
+        "own_plan", "false AS _rolled")
     keys = ["level", "entity", "week_start"]
     cells = (
         rolled.unionByName(own)
         .groupBy(*keys)
         .agg(F.max("_rolled").alias("_rolled"),
-             *[F.sum(c).alias(c) for c in wide_cols],
-             *[pick("own_plan", k).alias(f"o_{k}") for k in ROUTE_NAMES],
-             *[F.max(F.col("kpi") == k).alias(f"h_{k}") for k in ROUTE_NAMES])
+             *[F.expr(f"sum({c}) AS {c}") for c in wide_cols],
+             *[F.expr(f"sum(CASE WHEN kpi = '{k}' THEN own_plan END) AS o_{k}") for k in ROUTE_NAMES],
+             *[F.expr(f"coalesce(max(kpi = '{k}'), false) AS h_{k}") for k in ROUTE_NAMES])
         .filter("_rolled")
     )
-    actual = {k: F.col(f"a_{k}") for k in ROUTE_NAMES}
-    plan = {k: F.when(F.coalesce(F.col(f"h_{k}"), F.lit(False)), F.col(f"o_{k}")).otherwise(F.col(f"m_{k}"))
-            for k in ROUTE_NAMES}
-    rows = [F.struct(F.lit(k).alias("kpi"), actual[k].cast("double").alias("actual"),
-                     (plan[k].cast("double") / 100).alias("plan")) for k in ROUTE_NAMES]
-    rows += [F.struct(F.lit(name).alias("kpi"), ratio(actual[num], actual[den]).alias("actual"),
-                      ratio(plan[num], plan[den]).alias("plan")) for name, (num, den) in OWN_RATES.items()]
-    out = cal.with_slot_columns(cells.select(*keys, F.inline(F.array(*rows))))
+
+    def plan(k: str) -> str:
+        return f"CASE WHEN h_{k} THEN o_{k} ELSE m_{k} END"
+
+    def ratio_sql(num: str, den: str) -> str:
+        return f"try_divide(CAST({num} AS DOUBLE), CAST({den} AS DOUBLE))"
+
+    rows = [f"named_struct('kpi', '{k}', 'actual', CAST(a_{k} AS DOUBLE), "
+            f"'plan', CAST({plan(k)} AS DOUBLE) / 100)" for k in ROUTE_NAMES]
+    rows += [f"named_struct('kpi', '{name}', 'actual', {ratio_sql(f'a_{num}', f'a_{den}')}, "
+             f"'plan', {ratio_sql(plan(num), plan(den))})" for name, (num, den) in OWN_RATES.items()]
+    out = cal.with_slot_columns(cells.selectExpr(*keys, f"inline(array({', '.join(rows)}))"))
     return out.select("level", "entity", "fiscal_year", "week_label", "week_start", "week_end",
                       "kpi", "actual", "plan")
 
