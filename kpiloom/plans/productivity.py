@@ -262,59 +262,62 @@ class Productivity:
         for f in frames:
             stacked = stacked.unionByName(f, allowMissingColumns=True)
         cols = [c for f in frames for c in f.columns if c not in KEYS]
-        aggs = [F.coalesce(F.sum(c), F.lit(0)).alias(c) if c != "dl_salary_total" else F.sum(c).alias(c)
+        aggs = [F.expr(f"sum({c}) AS {c}" if c == "dl_salary_total" else f"coalesce(sum({c}), 0) AS {c}")
                 for c in cols]
-        return (stacked.groupBy(*KEYS).agg(F.max("_grid").alias("_grid"), *aggs)
-                .filter(F.col("_grid")).drop("_grid"))
+        out = (stacked.groupBy(*KEYS).agg(F.max("_grid").alias("_grid"), *aggs)
+               .filter(F.col("_grid")).drop("_grid"))
+        if "deals" in bases:
+            out = out.withColumn("dl_avg_salary",
+                                 exact_mean_2dp(F.col("dl_salary_total"), F.col("dl_salary_n")))
+        return out
 
     # ------------------------------------------------------------------ KPI definitions
 
-    # Every KPI as a builder of its expression over the measure columns; only
-    # the expressions a query selects are built.
+    # Every KPI as a SQL expression over the measure columns (``dl_avg_salary`` is
+    # added by ``measures`` with the exact half-up mean); rates are null on a 0 denominator.
     KPI_EXPRESSIONS = {
-        ("kpi_headcount", "headcount"): lambda: F.col("hc"),
-        ("kpi_interviews_set", "interviews_set"): lambda: F.col("iv_set"),
-        ("kpi_interviews_set", "per_agent"): lambda: ratio("iv_set", "hc"),
-        ("kpi_interviews_held", "held"): lambda: F.col("iv_held"),
-        ("kpi_interviews_held", "per_agent"): lambda: ratio("iv_held", "hc"),
-        ("kpi_interviews_held", "new"): lambda: F.col("iv_new"),
-        ("kpi_interviews_held", "repeat"): lambda: F.col("iv_repeat"),
-        ("kpi_setting_cases", "cases"): lambda: F.col("sc_cases"),
-        ("kpi_setting_cases", "per_agent"): lambda: ratio("sc_cases", "hc"),
-        ("kpi_setting_cases", "new"): lambda: F.col("sc_new"),
-        ("kpi_setting_cases", "repeat"): lambda: F.col("sc_repeat"),
-        ("kpi_setting_cases", "single"): lambda: F.col("sc_single"),
-        ("kpi_setting_cases", "dual"): lambda: F.col("sc_dual"),
-        ("kpi_setting_cases", "from_quarter_interviews"): lambda: F.col("sc_fromq"),
-        ("kpi_setting_persons", "persons"): lambda: F.col("sp_persons"),
-        ("kpi_setting_persons", "per_agent"): lambda: ratio("sp_persons", "hc"),
-        ("kpi_setting_persons", "new"): lambda: F.col("sp_new"),
-        ("kpi_setting_persons", "repeat"): lambda: F.col("sp_repeat"),
-        ("kpi_setting_persons", "single"): lambda: F.col("sp_single"),
-        ("kpi_setting_persons", "from_quarter_interviews"): lambda: F.col("sp_fromq"),
-        ("kpi_same_quarter_share", "share"): lambda: ratio("sp_fromq", "iv_new"),
-        ("kpi_setting_companies", "companies"): lambda: F.col("co_companies"),
-        ("kpi_setting_companies", "per_agent"): lambda: ratio("co_companies", "hc"),
-        ("kpi_setting_rates", "case_rate"): lambda: ratio("sc_cases", "iv_set"),
-        ("kpi_setting_rates", "new_case_rate"): lambda: ratio("sc_new", "iv_set"),
-        ("kpi_setting_rates", "person_rate"): lambda: ratio("sp_persons", "iv_set"),
-        ("kpi_setting_rates", "new_person_rate"): lambda: ratio("sp_new", "iv_set"),
-        ("kpi_cases_per_person", "all"): lambda: ratio("sc_cases", "sp_persons"),
-        ("kpi_cases_per_person", "new"): lambda: ratio("sc_new", "sp_new"),
-        ("kpi_cases_per_person", "repeat"): lambda: ratio("sc_repeat", "sp_repeat"),
-        ("kpi_deals", "deals"): lambda: F.col("dl_deals"),
-        ("kpi_deals", "per_agent"): lambda: ratio("dl_deals", "hc"),
-        ("kpi_deals", "new"): lambda: F.col("dl_new"),
-        ("kpi_deals", "repeat"): lambda: F.col("dl_repeat"),
-        ("kpi_deals", "single"): lambda: F.col("dl_single"),
-        ("kpi_deals", "dual"): lambda: F.col("dl_dual"),
-        ("kpi_close_rates", "all"): lambda: ratio("dl_deals", "sc_cases"),
-        ("kpi_close_rates", "new"): lambda: ratio("dl_new", "sc_new"),
-        ("kpi_close_rates", "repeat"): lambda: ratio("dl_repeat", "sc_repeat"),
-        ("kpi_close_rates", "single"): lambda: ratio("dl_single", "sc_single"),
-        ("kpi_close_rates", "dual"): lambda: ratio("dl_dual", "sc_dual"),
-        ("kpi_avg_base_salary", "avg_base_salary"):
-            lambda: exact_mean_2dp(F.col("dl_salary_total"), F.col("dl_salary_n")),
+        ("kpi_headcount", "headcount"): "hc",
+        ("kpi_interviews_set", "interviews_set"): "iv_set",
+        ("kpi_interviews_set", "per_agent"): "try_divide(CAST(iv_set AS DOUBLE), CAST(hc AS DOUBLE))",
+        ("kpi_interviews_held", "held"): "iv_held",
+        ("kpi_interviews_held", "per_agent"): "try_divide(CAST(iv_held AS DOUBLE), CAST(hc AS DOUBLE))",
+        ("kpi_interviews_held", "new"): "iv_new",
+        ("kpi_interviews_held", "repeat"): "iv_repeat",
+        ("kpi_setting_cases", "cases"): "sc_cases",
+        ("kpi_setting_cases", "per_agent"): "try_divide(CAST(sc_cases AS DOUBLE), CAST(hc AS DOUBLE))",
+        ("kpi_setting_cases", "new"): "sc_new",
+        ("kpi_setting_cases", "repeat"): "sc_repeat",
+        ("kpi_setting_cases", "single"): "sc_single",
+        ("kpi_setting_cases", "dual"): "sc_dual",
+        ("kpi_setting_cases", "from_quarter_interviews"): "sc_fromq",
+        ("kpi_setting_persons", "persons"): "sp_persons",
+        ("kpi_setting_persons", "per_agent"): "try_divide(CAST(sp_persons AS DOUBLE), CAST(hc AS DOUBLE))",
+        ("kpi_setting_persons", "new"): "sp_new",
+        ("kpi_setting_persons", "repeat"): "sp_repeat",
+        ("kpi_setting_persons", "single"): "sp_single",
+        ("kpi_setting_persons", "from_quarter_interviews"): "sp_fromq",
+        ("kpi_same_quarter_share", "share"): "try_divide(CAST(sp_fromq AS DOUBLE), CAST(iv_new AS DOUBLE))",
+        ("kpi_setting_companies", "companies"): "co_companies",
+        ("kpi_setting_companies", "per_agent"): "try_divide(CAST(co_companies AS DOUBLE), CAST(hc AS DOUBLE))",
+        ("kpi_setting_rates", "case_rate"): "try_divide(CAST(sc_cases AS DOUBLE), CAST(iv_set AS DOUBLE))",
+        ("kpi_setting_rates", "new_case_rate"): "try_divide(CAST(sc_new AS DOUBLE), CAST(iv_set AS DOUBLE))",
+        ("kpi_setting_rates", "person_rate"): "try_divide(CAST(sp_persons AS DOUBLE), CAST(iv_set AS DOUBLE))",
+        ("kpi_setting_rates", "new_person_rate"): "try_divide(CAST(sp_new AS DOUBLE), CAST(iv_set AS DOUBLE))",
+        ("kpi_cases_per_person", "all"): "try_divide(CAST(sc_cases AS DOUBLE), CAST(sp_persons AS DOUBLE))",
+        ("kpi_cases_per_person", "new"): "try_divide(CAST(sc_new AS DOUBLE), CAST(sp_new AS DOUBLE))",
+        ("kpi_cases_per_person", "repeat"): "try_divide(CAST(sc_repeat AS DOUBLE), CAST(sp_repeat AS DOUBLE))",
+        ("kpi_deals", "deals"): "dl_deals",
+        ("kpi_deals", "per_agent"): "try_divide(CAST(dl_deals AS DOUBLE), CAST(hc AS DOUBLE))",
+        ("kpi_deals", "new"): "dl_new",
+        ("kpi_deals", "repeat"): "dl_repeat",
+        ("kpi_deals", "single"): "dl_single",
+        ("kpi_deals", "dual"): "dl_dual",
+        ("kpi_close_rates", "all"): "try_divide(CAST(dl_deals AS DOUBLE), CAST(sc_cases AS DOUBLE))",
+        ("kpi_close_rates", "new"): "try_divide(CAST(dl_new AS DOUBLE), CAST(sc_new AS DOUBLE))",
+        ("kpi_close_rates", "repeat"): "try_divide(CAST(dl_repeat AS DOUBLE), CAST(sc_repeat AS DOUBLE))",
+        ("kpi_close_rates", "single"): "try_divide(CAST(dl_single AS DOUBLE), CAST(sc_single AS DOUBLE))",
+        ("kpi_close_rates", "dual"): "try_divide(CAST(dl_dual AS DOUBLE), CAST(sc_dual AS DOUBLE))",
+        ("kpi_avg_base_salary", "avg_base_salary"): "dl_avg_salary",
     }
 
     # Bases each KPI query reads.
@@ -335,21 +338,20 @@ class Productivity:
 
     def kpi_query(self, name: str) -> DataFrame:
         """One KPI query: its columns per quarter and block (headcount: total block only)."""
-        cols = [(col, self.KPI_EXPRESSIONS[(q, col)]()) for q, col in REPORT_KPIS if q == name]
+        cols = [f"{self.KPI_EXPRESSIONS[(q, col)]} AS `{col}`" for q, col in REPORT_KPIS if q == name]
         out = self.measures(self.QUERY_BASES[name])
         if name == "kpi_headcount":
             out = out.filter(F.col("block") == TOTAL_BLOCK)
-        return out.select(*KEYS, *[e.alias(col) for col, e in cols])
+        return out.selectExpr(*KEYS, *cols)
 
     def report(self) -> DataFrame:
         """Long form: one row per quarter, block and KPI (headcount in 'total' only)."""
-        entries = F.array(*[
-            F.struct(F.lit(f"{q}.{c}").alias("kpi"), F.lit(i + 1).alias("kpi_no"),
-                     self.KPI_EXPRESSIONS[(q, c)]().cast("double").alias("value"))
-            for i, (q, c) in enumerate(REPORT_KPIS)
-        ])
+        entries = ", ".join(
+            f"named_struct('kpi', '{q}.{c}', 'kpi_no', {i + 1}, "
+            f"'value', CAST({self.KPI_EXPRESSIONS[(q, c)]} AS DOUBLE))"
+            for i, (q, c) in enumerate(REPORT_KPIS))
         return (
-            self.measures(self.BASES).select(*KEYS, F.inline(entries))
+            self.measures(self.BASES).selectExpr(*KEYS, f"inline(array({entries}))")
             .filter((F.col("block") == TOTAL_BLOCK) | (F.col("kpi") != KPI_NAMES[0]))
             .select("fiscal_quarter", "block", block_no("block").alias("block_no"), "kpi",
                     F.col("kpi_no").cast("int"), "value")
