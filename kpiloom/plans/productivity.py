@@ -34,8 +34,8 @@ from pyspark.sql import types as T
 
 from kpiloom.functions import calendar as cal
 from kpiloom.functions.criteria import (
-    AGENT_ROLES, BLOCKS, TOTAL_BLOCK, block_no, blocks_of, deal_in_scope, eq, interview_held, is_in,
-    ne, ratio, setting_in_scope, setting_new,
+    AGENT_ROLES, BLOCKS, TOTAL_BLOCK, block_no, blocks_of, deal_in_scope, interview_held, is_in,
+    setting_in_scope,
 )
 from kpiloom.operators.business_days import business_calendar, cut_at_same_business_day
 from kpiloom.operators.dedup import first_by_order
@@ -103,8 +103,13 @@ def by_block(df: DataFrame, aggs: Sequence[Column]) -> DataFrame:
     return df.withColumn("block", F.explode(blocks_of("channel"))).groupBy(*KEYS).agg(*aggs)
 
 
-def _count(cond: Column | None = None) -> Column:
-    return F.count(F.lit(1)) if cond is None else F.count_if(cond)
+def _sql_aggs(*exprs: str) -> list[Column]:
+    return [F.expr(e) for e in exprs]
+
+
+def _same_quarter() -> Column:
+    """The originating interview lies in the setting's fiscal quarter (false when unknown)."""
+    return F.coalesce(cal.fiscal_quarter("interview_on") == F.col("fiscal_quarter"), F.lit(False))
 
 
 def exact_mean_2dp(total: Column, n: Column) -> Column:
@@ -183,12 +188,9 @@ class Productivity:
                                         F.lit(False).alias("held")), "at")
         held = self.dated(iv.filter(interview_held()).select(
             "channel", "kind", F.col("held_at").alias("at"), F.lit(True).alias("held")), "at")
-        return by_block(arranged.unionByName(held), [
-            _count(~F.col("held")).alias("iv_set"),
-            _count(F.col("held")).alias("iv_held"),
-            _count(F.col("held") & eq("kind", 1)).alias("iv_new"),
-            _count(F.col("held") & eq("kind", 2)).alias("iv_repeat"),
-        ])
+        return by_block(arranged.unionByName(held), _sql_aggs(
+            "count_if(NOT held) AS iv_set", "count_if(held) AS iv_held",
+            "count_if(held AND kind <=> 1) AS iv_new", "count_if(held AND kind <=> 2) AS iv_repeat"))
 
     @cached_property
     def setting_rows(self) -> DataFrame:
@@ -198,15 +200,10 @@ class Productivity:
         return self.dated(in_scope_settings(self.tables.settings.select(*cols)), "set_at")
 
     def base_cases(self) -> DataFrame:
-        same_q = cal.fiscal_quarter("interview_on") == F.col("fiscal_quarter")
-        return by_block(self.setting_rows, [
-            _count().alias("sc_cases"),
-            _count(setting_new()).alias("sc_new"),
-            _count(eq("kind", 2)).alias("sc_repeat"),
-            _count(eq("hands", 1)).alias("sc_single"),
-            _count(eq("hands", 2)).alias("sc_dual"),
-            _count(F.coalesce(same_q, F.lit(False))).alias("sc_fromq"),
-        ])
+        return by_block(self.setting_rows.withColumn("_same_q", _same_quarter()), _sql_aggs(
+            "count(1) AS sc_cases", "count_if(kind IN (0, 1)) AS sc_new", "count_if(kind <=> 2) AS sc_repeat",
+            "count_if(hands <=> 1) AS sc_single", "count_if(hands <=> 2) AS sc_dual",
+            "count_if(_same_q) AS sc_fromq"))
 
     @cached_property
     def person_rows(self) -> DataFrame:
@@ -221,17 +218,12 @@ class Productivity:
                               ["set_at", "setting_id"], ["channel"])
 
     def base_persons(self) -> DataFrame:
-        same_q = cal.fiscal_quarter("interview_on") == F.col("fiscal_quarter")
-        return by_block(self.person_rows, [
-            _count().alias("sp_persons"),
-            _count(ne("kind", 2)).alias("sp_new"),
-            _count(eq("kind", 2)).alias("sp_repeat"),
-            _count(eq("hands", 1)).alias("sp_single"),
-            _count(F.coalesce(same_q, F.lit(False))).alias("sp_fromq"),
-        ])
+        return by_block(self.person_rows.withColumn("_same_q", _same_quarter()), _sql_aggs(
+            "count(1) AS sp_persons", "count_if(NOT (kind <=> 2)) AS sp_new", "count_if(kind <=> 2) AS sp_repeat",
+            "count_if(hands <=> 1) AS sp_single", "count_if(_same_q) AS sp_fromq"))
 
     def base_companies(self) -> DataFrame:
-        return by_block(self.company_rows, [_count().alias("co_companies")])
+        return by_block(self.company_rows, _sql_aggs("count(1) AS co_companies"))
 
     @cached_property
     def deal_rows(self) -> DataFrame:
@@ -239,15 +231,10 @@ class Productivity:
         return self.dated(counted_deals(self.tables.deals.select(*cols)), "closed_on")
 
     def base_deals(self) -> DataFrame:
-        return by_block(self.deal_rows, [
-            _count().alias("dl_deals"),
-            _count(ne("kind", 2)).alias("dl_new"),
-            _count(eq("kind", 2)).alias("dl_repeat"),
-            _count(eq("hands", 1)).alias("dl_single"),
-            _count(eq("hands", 2)).alias("dl_dual"),
-            F.sum("base_salary").alias("dl_salary_total"),
-            F.count("base_salary").alias("dl_salary_n"),
-        ])
+        return by_block(self.deal_rows, _sql_aggs(
+            "count(1) AS dl_deals", "count_if(NOT (kind <=> 2)) AS dl_new", "count_if(kind <=> 2) AS dl_repeat",
+            "count_if(hands <=> 1) AS dl_single", "count_if(hands <=> 2) AS dl_dual",
+            "sum(base_salary) AS dl_salary_total", "count(base_salary) AS dl_salary_n"))
 
     BASES = ("headcount", "interviews", "cases", "persons", "companies", "deals")
 

@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from kpiloom.functions.criteria import criteria, in_period
 from kpiloom.operators.periods import count_by_period
 

@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from kpiloom.functions.coerce import entered_number, parse_datetime, serial_to_datetime
 from kpiloom.plans import sheets
 from kpiloom.sources import grid
