@@ -1,8 +1,9 @@
 """Declared schemas of the activity tables and a typed loader.
 
-Each fact table is read with an explicit ``StructType`` so that a changed
-export fails at the boundary instead of deep inside a report, and so that the
-Parquet reader can prune columns and push filters down to the scan.
+Each table is read with an explicit ``StructType``, so that the Parquet
+reader prunes columns and pushes filters down to the scan, and
+``validate_schema`` checks a stored export against it from file metadata, so
+that a changed export fails at the boundary instead of deep inside a report.
 Timestamps carry no zone (``TIMESTAMP_NTZ``).
 """
 
@@ -154,3 +155,26 @@ class Tables:
     @cached_property
     def holidays(self) -> DataFrame:
         return self.table("holidays")
+
+
+class SchemaMismatch(ValueError):
+    """A stored table does not match its declared schema."""
+
+
+def validate_schema(spark: SparkSession, base_dir: str, name: str) -> None:
+    """Compare the stored table's schema (from file metadata only) with the declared one.
+
+    Raises ``SchemaMismatch`` listing every declared column that is missing
+    or stored with another type; extra stored columns are allowed.
+    """
+    stored = {f.name: f.dataType for f in
+              spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet").schema.fields}
+    problems = []
+    for field in SCHEMAS[name].fields:
+        if field.name not in stored:
+            problems.append(f"{field.name}: missing")
+        elif stored[field.name] != field.dataType:
+            problems.append(f"{field.name}: stored as {stored[field.name].simpleString()}, "
+                            f"declared {field.dataType.simpleString()}")
+    if problems:
+        raise SchemaMismatch(f"{name}: " + "; ".join(problems))
