@@ -114,3 +114,17 @@ def test_matching_ingest_latest_sheet_wins_and_quarantine(spark):
     assert got == [(10, dt.datetime(2026, 8, 1), "#expired#", "other", None, None)]
     quarantined = sorted((r.sheet, r.row_no) for r in sheets.quarantined_matching_rows(typed).collect())
     assert quarantined == [("matching_export_2", 6), ("matching_export_2", 7)]
+
+
+def test_grid_scan_reads_the_chosen_render(spark):
+    rows = [("r", 1, ["h", "v"], ["h", "v"], ["h", "v"]),
+            ("r", 2, ["a", "1,234"], ["a", "1234"], ["a", "=SUM(B3:B9)"]),
+            ("e", 1, ["h"], ["h"], None), ("e", 2, ["x"], ["x"], None)]
+    cells = spark.createDataFrame(rows, SCHEMA)
+    values = {render: {(r.sheet, r.row_no, r.col_no): r.value for r in grid.grid_scan(cells, render).collect()}
+              for render in ("formatted", "raw", "formula")}
+    assert values["formatted"][("r", 2, 2)] == "1,234"
+    assert values["raw"][("r", 2, 2)] == "1234"
+    assert values["formula"][("r", 2, 2)] == "=SUM(B3:B9)"
+    # a sheet exported without formulas has no formula grid
+    assert ("e", 2, 1) in values["formatted"] and ("e", 2, 1) not in values["formula"]
