@@ -3,8 +3,7 @@
 Business days are Monday to Friday and not listed as company holidays.  The
 calendar is generated for a span of dates given as parameters, so its size
 is bounded by the span (one row per day) whatever the size of the facts; a
-fact table meets it through an equi-join on the calendar date, which adaptive
-execution turns into a broadcast hash join.
+fact table meets it through a broadcast equi-join on the calendar date.
 """
 
 from __future__ import annotations
@@ -68,8 +67,10 @@ def cut_at_same_business_day(facts: DataFrame, date_col: str, calendar: DataFram
     """
     cal_cols = calendar.select(F.col("day").alias("_cut_day"), F.col("quarter_ordinal").alias("_ord"),
                                F.col("cut").alias("_cut"))
+    # The calendar has one row per day of a span fixed by parameters, so broadcasting it is
+    # safe at any data size, and a day holding a third of all facts never becomes one hot task.
     return (
-        facts.join(cal_cols, cal.day_of(date_col) == F.col("_cut_day"), "inner")
+        facts.join(F.broadcast(cal_cols), cal.day_of(date_col) == F.col("_cut_day"), "inner")
         .filter(F.col("_ord") <= F.col("_cut"))
         .drop("_cut_day", "_ord", "_cut")
     )
