@@ -119,8 +119,19 @@ def quarter_labels(first: str, last: str, first_month: int = FISCAL_START_MONTH)
 
 # --------------------------------------------------------------------------- week slots
 
+def _slot_index_sql(day: str) -> str:
+    week0 = f"trunc(trunc({day}, 'month'), 'week')"
+    return f"CAST(least(floor(datediff(trunc({day}, 'week'), {week0}) / 7), {MAX_SLOTS - 1}) AS INT)"
+
+
 def slot_start(col) -> Column:
     """Start date of the week slot holding the row's calendar date."""
+    if isinstance(col, str):
+        # the same rule as below, as one SQL expression: cheaper to build for a named column
+        d = f"to_date(`{col}`)"
+        n = _slot_index_sql(d)
+        return F.expr(f"CASE WHEN {n} = 0 THEN trunc({d}, 'month') "
+                      f"ELSE date_add(trunc(trunc({d}, 'month'), 'week'), {n} * 7) END")
     d = day_of(col)
     month_first = F.trunc(d, "month")
     week0 = F.trunc(month_first, "week")
@@ -136,6 +147,11 @@ def _slot_index(start_col) -> Column:
 
 def slot_end(start_col) -> Column:
     """Last day of the slot starting at ``start_col``."""
+    if isinstance(start_col, str):
+        s = f"`{start_col}`"
+        n = _slot_index_sql(s)
+        return F.expr(f"CASE WHEN {n} >= {MAX_SLOTS - 1} THEN last_day({s}) "
+                      f"ELSE least(last_day({s}), date_add(trunc(trunc({s}, 'month'), 'week'), {n} * 7 + 6)) END")
     s = _c(start_col)
     n = _slot_index(s)
     week0 = F.trunc(F.trunc(s, "month"), "week")
@@ -146,6 +162,9 @@ def slot_end(start_col) -> Column:
 
 def slot_label(start_col) -> Column:
     """Label such as ``Jul-5W`` of the slot starting at ``start_col``."""
+    if isinstance(start_col, str):
+        s = f"`{start_col}`"
+        return F.expr(f"concat(date_format({s}, 'MMM'), '-', CAST({_slot_index_sql(s)} + 1 AS STRING), 'W')")
     s = _c(start_col)
     return F.concat(F.date_format(s, "MMM"), F.lit("-"), (_slot_index(s) + 1).cast("string"), F.lit("W"))
 
@@ -176,14 +195,14 @@ def slot_start_from_label(fiscal_year_col, label_col, first_month: int = FISCAL_
 def with_slot_columns(df, start_col: str = "week_start", fiscal: bool = True, end: bool = True,
                       label: bool = True):
     """Add fiscal_year, week_label and week_end derived from a slot start."""
-    s = F.col(start_col)
+    cols = {}
     if fiscal:
-        df = df.withColumn("fiscal_year", fiscal_year(s))
+        cols["fiscal_year"] = fiscal_year(start_col)
     if label:
-        df = df.withColumn("week_label", slot_label(s))
+        cols["week_label"] = slot_label(start_col)
     if end:
-        df = df.withColumn("week_end", slot_end(s))
-    return df
+        cols["week_end"] = slot_end(start_col)
+    return df.withColumns(cols) if cols else df
 
 
 def slot_starts(first: _dt.date, last: _dt.date) -> list[_dt.date]:
