@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiloom.functions import calendar as cal
-from kpiloom.functions.criteria import blocks_of, eq, filled, interview_held, ratio
+from kpiloom.functions.criteria import BLOCKS, blocks_of, eq, filled, interview_held, ratio
 from kpiloom.operators.dedup import current_proposals, first_by_order
 from kpiloom.plans.productivity import (
     KEYS, Productivity, by_block, counted_deals, in_scope_settings, unique_interviews,
@@ -206,3 +206,62 @@ def salary_quantiles_approx_of(deals: DataFrame, accuracy: int = QUANTILE_ACCURA
 def salary_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate base-salary quartiles of counted deals per quarter and block."""
     return salary_quantiles_approx_of(Tables(spark, source_dir).deals)
+
+
+def candidate_channels(interviews: DataFrame) -> DataFrame:
+    """Acquisition channel of each candidate: that of the candidate's earliest arranged interview.
+
+    Ties on the arranged time go to the smallest interview id; the first row
+    per candidate is a combinable ``min(struct)`` aggregate.
+    """
+    iv = unique_interviews(interviews.select("interview_id", "candidate_id", "channel", "set_at")).filter(
+        F.col("set_at").isNotNull())
+    return first_by_order(iv, ["candidate_id"], ["set_at", "interview_id"], ["channel"]).select(
+        "candidate_id", F.col("channel").alias("candidate_channel"))
+
+
+def channel_funnel_yield_of(tables: Tables) -> DataFrame:
+    """Funnel stages per quarter and acquisition channel block, with stage-to-stage yields.
+
+    Stages and their dates are those of ``funnel_yield``.  Held interviews,
+    settings and deals carry their own channel; matchings take the channel
+    of their candidate's earliest interview, and proposals that of the
+    candidate of their matching.  Rows with no known channel count in the
+    'total' block only.
+    """
+    prod = Productivity(tables)
+    cand = candidate_channels(tables.interviews)
+    iv = unique_interviews(tables.interviews.select("interview_id", "held_at", "kind", "channel")).filter(
+        interview_held())
+    mt = tables.matchings.select("matching_id", "candidate_id", "requested_at").dropDuplicates(["matching_id"])
+    mt_ch = mt.join(cand, "candidate_id", "left").select("requested_at", F.col("candidate_channel").alias("channel"))
+    pr = current_proposals(tables.proposals, ["matching_id", "client_status", "client_status_at"]).filter(
+        filled("client_status"))
+    pr_ch = (pr.join(mt.select("matching_id", "candidate_id"), "matching_id", "left")
+             .join(cand, "candidate_id", "left")
+             .select("client_status_at", F.col("candidate_channel").alias("channel")))
+    st = in_scope_settings(tables.settings.select("setting_id", "valid", "employment", "set_at", "channel"))
+    dl = counted_deals(tables.deals.select("deal_id", "employment", "hands", "closed_on", "channel"))
+    sources = [(iv, "held_at"), (mt_ch, "requested_at"), (pr_ch, "client_status_at"), (st, "set_at"),
+               (dl, "closed_on")]
+    stacked = None
+    for no, (df, col) in enumerate(sources, start=1):
+        part = prod.dated(df.select(col, "channel"), col).select(
+            "fiscal_quarter", F.explode(blocks_of("channel")).alias("block"), F.lit(no).alias("stage_no"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    counts = stacked.groupBy("fiscal_quarter", "block", "stage_no").agg(F.count(F.lit(1)).alias("volume"))
+    grid = tables.spark.createDataFrame(
+        [(q, b, i + 1, s) for q in prod.quarters for b in BLOCKS for i, s in enumerate(FUNNEL_STAGES)],
+        "fiscal_quarter string, block string, stage_no int, stage string")
+    w = Window.partitionBy("fiscal_quarter", "block").orderBy("stage_no")
+    return (
+        grid.join(counts, ["fiscal_quarter", "block", "stage_no"], "left")
+        .withColumn("volume", F.coalesce("volume", F.lit(0)).cast("long"))
+        .withColumn("yield", ratio(F.col("volume"), F.lag("volume", 1).over(w)))
+        .select("fiscal_quarter", "block", "stage_no", "stage", "volume", "yield")
+    )
+
+
+def channel_funnel_yield(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Funnel stage volumes and yields per fiscal quarter and acquisition channel block."""
+    return channel_funnel_yield_of(Tables(spark, source_dir))

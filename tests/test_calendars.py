@@ -66,3 +66,11 @@ def test_quarter_comparison_lags(spark, sf001):
     q3 = rows[("FY2026-Q3", "total", "deals")]
     assert q3.prev_1 == rows[("FY2026-Q2", "total", "deals")].value
     assert q3.prev_2 == rows[("FY2026-Q1", "total", "deals")].value
+
+
+def test_channel_funnel_total_block_equals_the_funnel(spark, sf001):
+    from kpiloom.plans import funnel
+    total = {(r.fiscal_quarter, r.stage_no): r.volume for r in funnel.channel_funnel_yield(spark, sf001)
+             .filter(F.col("block") == "total").collect()}
+    plain = {(r.fiscal_quarter, r.stage_no): r.volume for r in funnel.funnel_yield(spark, sf001).collect()}
+    assert total == plain
