@@ -409,3 +409,27 @@ def activity_plan_attainment_of(tables: Tables) -> DataFrame:
 def activity_plan_attainment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Actual against plan with variance and attainment, per level, entity, slot and KPI."""
     return activity_plan_attainment_of(Tables(spark, source_dir))
+
+
+def activity_role_weekly_of(tables: Tables) -> DataFrame:
+    """The 13 activity counts per week slot, company-wide ('all') and per staff role of the owner.
+
+    Counts are first reduced per owner and slot, so the role lookup joins an
+    aggregate; an owner absent from the staff master counts in 'all' only.
+    """
+    counts = slot_counts(route_events(tables))
+    roles = staff_current(tables.staff_master).select("staff_id", "role")
+    rolled = (
+        counts.join(roles, "staff_id", "left")
+        .select("week_start", "kpi", "actual",
+                F.explode(F.array_compact(F.array(F.lit("all"), F.col("role")))).alias("role_group"))
+        .groupBy("week_start", "role_group", "kpi")
+        .agg(F.sum("actual").cast("long").alias("actual"))
+    )
+    return cal.with_slot_columns(rolled).select(
+        "fiscal_year", "week_label", "week_start", "week_end", "role_group", "kpi", "actual")
+
+
+def activity_role_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly activity counts company-wide and per staff role, per week slot and KPI."""
+    return activity_role_weekly_of(Tables(spark, source_dir))

@@ -58,3 +58,13 @@ def test_attainment_rows_follow_the_report(spark, sf001, report):
                      | ((F.col("plan") != 0) & (F.abs(F.col("attainment") - F.col("actual") / F.col("plan")) > 1e-12))
                      | ((F.col("plan") == 0) & F.col("attainment").isNotNull()))
     assert bad.count() == 0
+
+
+def test_role_weeks_add_up_to_role_days(spark, sf001):
+    weekly = activity.activity_role_weekly(spark, sf001).groupBy(
+        F.trunc("week_start", "month").alias("m"), "role_group", "kpi").agg(F.sum("actual").alias("w"))
+    daily = activity.activity_daily_by_role(spark, sf001).groupBy(
+        F.trunc("day", "month").alias("m"), "role_group", "kpi").agg(F.sum("actual").alias("d"))
+    joined = weekly.join(daily, ["m", "role_group", "kpi"], "full")
+    assert joined.filter(F.coalesce("w", F.lit(0)) != F.coalesce("d", F.lit(0))).count() == 0
+    assert weekly.count() > 0
