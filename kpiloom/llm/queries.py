@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.llm import bpe
+from kpiloom.llm import bpe, packing
 
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -34,3 +34,15 @@ def byte_bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(bpe.decode_column(spark, F.col("ids"), ranks).cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents packed into training sequences of at most 2048 tokens, one row per piece.
+
+    doc_id; start and length of the piece in its document; ids_crc32 of its ids; doc_tokens of the
+    document with its end token; sequence_id; offset of the piece there.
+    """
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    pieces = packing.pieces(documents(spark, source_dir), ranks)
+    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return packing.place(digests)
