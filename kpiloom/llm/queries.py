@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.llm import bpe, packing
+from kpiloom.llm import bpe, exact_dedup, packing
 
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -46,3 +46,8 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     pieces = packing.pieces(documents(spark, source_dir), ranks)
     digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.place(digests)
+
+
+def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of equal texts that each document belongs to, and whether it is the one that stays."""
+    return exact_dedup.duplicates(documents(spark, source_dir))
