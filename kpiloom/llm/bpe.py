@@ -33,9 +33,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # text can be cut there first and the (mostly repeated) words looked up.
 WORD_START = re.compile(r" (?<!\s )")
 
-MAX_TRANSITIONS = 200_000  # built transitions that a worker keeps
-MAX_WORDS = 300_000  # encoded words that a worker keeps
+MAX_TRANSITIONS = 350_000  # built transitions that a worker keeps
+MAX_WORDS = 200_000  # encoded words that a worker keeps
 MAX_WORD_CHARS = 40  # longer words are encoded anew each time
+STEP_BYTES = 1 << 10  # bytes read before settled tokens are written
 DECODE_STEP = 1 << 16  # ids decoded at a time
 
 ROOT = 0
@@ -111,16 +112,16 @@ class Encoder:
         self.start = max(vocabulary.tokens) + 1  # stands for the border of the text
         self.apart: dict[int, bool] = {}
         self.reset((self.start << NODE_BITS,))
-        self.words = _Words(self)
+        self.words, self.others = Memo(self, " "), Memo(self, "")
 
     def reset(self, *states: tuple[int, ...]) -> None:
         """Forget what was built, but for some states."""
         self.states = [*states]
         self.numbers = {state: number for number, state in enumerate(states)}
-        self.steps: dict[int, tuple[int, int, bool]] = {}
+        self.steps: dict[int, int] = {}
 
-    def step(self, state: int, byte: int) -> tuple[int, int, bool]:
-        """Build the transition on a byte: the next state, the token ending here, whether it is settled."""
+    def step(self, state: int, byte: int) -> int:
+        """Build the transition on a byte: the next state above the token ending here."""
         children, ends, apart = self.vocabulary.children, self.vocabulary.ends, self.apart
         reached, whole = [], None
         for hypothesis in self.states[state]:
@@ -143,34 +144,41 @@ class Encoder:
         if number is None:
             number = self.numbers[key] = len(self.states)
             self.states.append(key)
-        made = self.steps[state << 8 | byte] = number, whole, len(reached) == 1
+        made = self.steps[state << 8 | byte] = number << NODE_BITS | whole
         return made
 
     def piece(self, data: bytes) -> list[int]:
         """The tokens of one match of the split pattern."""
-        steps, state, ids, read = self.steps, 0, [], []
-        for byte in data:
-            state, token, settled = steps.get(state << 8 | byte) or self.step(state, byte)
-            read.append(token)
-            if settled and len(read) > MAX_WORD_CHARS:
+        state, ids, read = 0, [], []
+        for begin in range(0, len(data), STEP_BYTES):
+            if len(self.steps) > MAX_TRANSITIONS:
+                self.reset(self.states[0], self.states[state])
+                state = self.numbers[self.states[-1]]
+            steps = self.steps
+            for byte in data[begin : begin + STEP_BYTES]:
+                made = steps.get(state << 8 | byte) or self.step(state, byte)
+                state = made >> NODE_BITS
+                read.append(made)
+            if len(self.states[state]) == 1:  # settled
                 ids += self.written(read)
                 read = []
-            if len(steps) > MAX_TRANSITIONS:
-                self.reset(self.states[0], self.states[state])
-                steps, state = self.steps, self.numbers[self.states[-1]]
-        return ids + self.written(read)
+        return ids + self.written(read) if read else ids
 
     def written(self, read: list[int]) -> list[int]:
         """The tokens behind a settled state, found from the last one backwards."""
         ids, end = [], len(read)
         while end > 0:
-            ids.append(read[end - 1])
+            ids.append(read[end - 1] & NODE)
             end -= self.lengths[ids[-1]]
         return ids[::-1]
 
     def pieces(self, text: str) -> bytes:
-        ids = [token for match in self.split(text) for token in self.piece(match.encode())]
-        return pack(f"<{len(ids)}I", *ids)
+        """Packed ids of a short text, such as a word with the marks around it."""
+        matches = self.split(text)
+        if len(matches) == 1:
+            ids = self.piece(text.encode())
+            return pack(f"<{len(ids)}I", *ids)
+        return b"".join(self.words[x[1:]] if x[0] == " " else self.others[x] for x in matches)
 
     def encode(self, text: str | None) -> bytes:
         """Token ids of a whole text, packed."""
@@ -180,18 +188,18 @@ class Encoder:
         return self.pieces(first) + b"".join(map(self.words.__getitem__, words))
 
 
-class _Words(dict):
-    """Packed ids by word, each word standing after a space."""
+class Memo(dict):
+    """Packed ids of texts that were encoded before, without the space they start with."""
 
-    def __init__(self, encoder: Encoder) -> None:
-        self.encoder = encoder
+    def __init__(self, encoder: Encoder, space: str) -> None:
+        self.encoder, self.space = encoder, space
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encoder.pieces(" " + word)
-        if len(word) <= MAX_WORD_CHARS:
+    def __missing__(self, text: str) -> bytes:
+        ids = self.encoder.pieces(self.space + text)
+        if len(text) <= MAX_WORD_CHARS:
             if len(self) >= MAX_WORDS:
                 self.clear()
-            self[word] = ids
+            self[text] = ids
         return ids
 
 
