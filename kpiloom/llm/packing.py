@@ -15,12 +15,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiloom.llm.bpe import MAX_WORD_CHARS, MAX_WORDS, SPLIT_PATTERN, WORD_START, parse_ranks, read_ranks
+from kpiloom.llm.bpe import SPLIT_PATTERN, parse_ranks, read_ranks
 from kpiloom.session import checkpoint
 
 CAPACITY = 2048
@@ -28,7 +29,9 @@ END_ID = 1
 WHOLE_SHARE = 16  # pieces up to this part of a sequence are not cut further,
 SLACK_SHARE = 64  # nor those that pad their sequence by less than this part
 
-PIECES = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]))
+PIECES = pa.list_(
+    pa.struct([("doc_tokens", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
+)
 
 
 def cuts(length: int, capacity: int = CAPACITY) -> list[int]:
@@ -44,61 +47,35 @@ def cuts(length: int, capacity: int = CAPACITY) -> list[int]:
     return pieces
 
 
-class Tokenizer(dict):
-    """Packed ids by word; every word but a text's first stands after a space."""
-
-    def __init__(self, rank_file: bytes) -> None:
-        self.library = tiktoken.Encoding(
-            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=parse_ranks(rank_file), special_tokens={}
-        )
-
-    def pieces(self, text: str) -> bytes:
-        return self.library.encode_to_numpy(text).astype("<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.pieces(" " + word)
-        if len(word) <= MAX_WORD_CHARS:
-            if len(self) >= MAX_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        first, *words = WORD_START.split(text)
-        return self.pieces(first) + b"".join(map(self.__getitem__, words))
-
-
 @lru_cache(1)
-def _tokenizer(rank_file: bytes) -> Tokenizer:
-    return Tokenizer(rank_file)
+def _tokenizer(rank_file: bytes) -> tiktoken.Encoding:
+    """One tokenizer per worker process.  The strings of special tokens are ordinary text."""
+    return tiktoken.Encoding(
+        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=parse_ranks(rank_file), special_tokens={}
+    )
 
 
-def pieces_column(spark: SparkSession, text: Column, rank_file: str, capacity: int = CAPACITY) -> Column:
-    """The pieces of a document: start, length and ids (little-endian unsigned 32-bit integers)."""
-    ranks = spark.sparkContext.broadcast(read_ranks(rank_file))  # as large as the vocabulary
-    end = END_ID.to_bytes(4, "little")
+def pieces(docs: DataFrame, rank_file: str, capacity: int = CAPACITY) -> DataFrame:
+    """The pieces of all documents: doc_id, doc_tokens of the whole document, start, length and ids.
+
+    The ids are packed as little-endian unsigned 32-bit integers.
+    """
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))  # as large as the vocabulary
 
-    def cut(ids: bytes) -> Iterator[tuple[int, int, bytes]]:
-        start = 0
-        for length in cuts(len(ids) // 4, capacity):
-            yield start, length, ids[4 * start : 4 * (start + length)]
+    def cut(ids: list[int]) -> Iterator[tuple[int, int, int, bytes]]:
+        packed, start = np.array(ids, "<u4").tobytes(), 0
+        for length in cuts(len(ids), capacity):
+            yield len(ids), start, length, packed[4 * start : 4 * (start + length)]
             start += length
 
-    @F.arrow_udf("array<struct<start: long, length: long, ids: binary>>")
+    @F.arrow_udf("array<struct<doc_tokens: long, start: long, length: long, ids: binary>>")
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = _tokenizer(ranks.value)
+        encode = _tokenizer(ranks.value).encode_ordinary
         for batch in batches:
-            yield pa.array([[*cut(tokenizer.encode(text.as_py() or "") + end)] for text in batch], PIECES)
-
-    return tokenize(text)
+            yield pa.array([[*cut([*encode(text.as_py() or ""), END_ID])] for text in batch], PIECES)
 
-
-def pieces(docs: DataFrame, rank_file: str, capacity: int = CAPACITY) -> DataFrame:
-    """The pieces of all documents: doc_id, start, length, ids and the document's doc_tokens."""
-    cut = docs.select("doc_id", pieces_column(docs.sparkSession, F.col("text"), rank_file, capacity).alias("cut"))
-    return cut.select(
-        "doc_id", F.expr("aggregate(cut.length, 0L, (a, b) -> a + b)").alias("doc_tokens"), F.inline("cut")
-    )
+    # No list of pieces is empty; a plain inline would filter on that first, and so tokenise twice.
+    return docs.select("doc_id", tokenize("text").alias("cut")).select("doc_id", F.inline_outer("cut"))
 
 
 def place(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -136,7 +113,7 @@ def place(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     )
 
 
-def _sequence_id(class_, bin_, capacity: int):
+def _sequence_id(class_: Column | int, bin_: Column | int, capacity: int) -> Column | int:
     return bin_ * (capacity + 1) + class_
 
 

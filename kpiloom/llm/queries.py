@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.llm import bpe, exact_dedup, packing
+from kpiloom.llm import bpe, exact_dedup, near_dedup, packing, toxicity
+
+
+HELD_OUT_PART = 2
+TOXIC_SCORE = 0.3
 
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole table, handed to Python 1000 texts at a time, as texts can be long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     return spark.read.parquet(f"{source_dir}/documents.parquet")
 
 
@@ -19,6 +25,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def held_out(parts: int) -> Column:
+    """Whether a document is kept from learning: its id falls into one of ``parts`` parts."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == HELD_OUT_PART
+
+
 def byte_bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them.
 
@@ -51,3 +62,27 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of equal texts that each document belongs to, and whether it is the one that stays."""
     return exact_dedup.duplicates(documents(spark, source_dir))
+
+
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The class of near-duplicate texts that each document belongs to, and whether it is the one that stays."""
+    return near_dedup.classes(documents(spark, source_dir))
+
+
+def toxicity_model(docs: DataFrame, source_dir: str) -> toxicity.Model:
+    """A model learnt from the labelled documents that aren't held out."""
+    labels = docs.sparkSession.read.parquet(f"{source_dir}/labels.parquet").where(~held_out(4))
+    prior = labels.agg(F.avg("toxic")).first()[0]
+    return toxicity.train(docs.where(~held_out(4)), labels.where("toxic = 1"), prior or 0.0)
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is toxic.
+
+    doc_id; held_out from learning; score from 0 to 1; predicted, 1 from a score of 0.3.
+    """
+    docs = documents(spark, source_dir)
+    scored = docs.select(
+        "doc_id", held_out(4).alias("held_out"), toxicity.score(docs, toxicity_model(docs, source_dir)).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
