@@ -35,7 +35,7 @@ BEGINNINGS = range(4, 10)  # lengths in bytes
 MAX_WORDS = 300_000  # words that a worker keeps the features of
 STEPS = 300
 RATE = 0.05
-DECAY = 1e-3
+DECAY = 1e-2
 
 
 def word_features(word: bytes) -> list[int]:
