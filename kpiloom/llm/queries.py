@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.llm import bpe, exact_dedup, near_dedup, packing, toxicity
+from kpiloom.llm import bpe, exact_dedup, language_model, near_dedup, packing, toxicity
 
 
 HELD_OUT_PART = 2
@@ -86,3 +86,22 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", held_out(4).alias("held_out"), toxicity.score(docs, toxicity_model(docs, source_dir)).alias("score")
     )
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log10 probabilities of each document under a model of the documents that aren't held out.
+
+    doc_id; held_out; n_tokens; n_known tokens; train_tokens, all tokens learnt from; base_score by word counts
+    alone; score by the bigram model.
+    """
+    docs = documents(spark, source_dir)
+    model = language_model.train(docs.where(~held_out(7)))
+    return language_model.score(docs, model).select(
+        "doc_id",
+        held_out(7).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
