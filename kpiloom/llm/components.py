@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiloom.session import checkpoint
+from kpiloom.llm.stored import stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -15,7 +15,8 @@ def components(links: DataFrame) -> DataFrame:
     then the others.  The links end as stars around the roots, after few steps even in long chains.
     A node with very many links only adds to minima, which are combined before the shuffle.
     """
-    links = checkpoint(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
+    ordered = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = stored(ordered.where("a <> b").distinct(), "stars")
     before = None
     while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -24,11 +25,12 @@ def components(links: DataFrame) -> DataFrame:
         larger = larger.distinct()
         smallest = larger.groupBy("a").agg(F.min("b").alias("root"))
         hung = larger.join(smallest, "a")
-        links = checkpoint(
+        links = stored(
             hung.select("a", F.col("root").alias("b"))
             .union(hung.select(F.col("b").alias("a"), F.col("root").alias("b")))
             .where("a <> b")
-            .distinct()
+            .distinct(),
+            "stars",
         )
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:

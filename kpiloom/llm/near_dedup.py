@@ -7,7 +7,7 @@ probability equal to their weighted Jaccard similarity.  Points come from hashes
 the few earliest have to be made.
 
 Signatures are cut into bands.  Texts with an equal band are compared with one leader of that bucket, and the
-exact overlap of the multisets decides.  Rounds with other leaders follow, for texts that are still in
+exact overlap of the multisets decides, unless their signatures already differ too much.  Rounds with other leaders follow, for texts that are still in
 different classes, until a round finds no new link.  So large groups cost a row per text and round, and
 never all their pairs.
 
@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructType
 
 from kpiloom.llm.components import components
+from kpiloom.llm.stored import stored
 from kpiloom.llm.words import mix, plain_words, shingles
-from kpiloom.session import checkpoint
 
 SIMILARITY = 0.8
 BANDS = 25
 BAND_SLOTS = 5
 SLOTS = BANDS * BAND_SLOTS
+MARGIN = 0.17  # between signature estimate and similarity: almost five standard deviations
 
 
 def signature(elements: np.ndarray) -> np.ndarray:
@@ -85,21 +86,31 @@ def similarity(one: np.ndarray, other: np.ndarray) -> float:
     return float(common / (len(one) + len(other) - common))
 
 
-@F.arrow_udf(StructType().add("content", BinaryType()).add("bands", ArrayType(LongType())))
+@F.arrow_udf(StructType().add("content", BinaryType()).add("slots", BinaryType()).add("bands", ArrayType(LongType())))
 def sketch(texts: pa.Array) -> pa.Array:
-    """A digest of a text's words, and its bands."""
-    contents, keys = [], []
+    """A digest of a text's words, its signature at a byte per slot, and its bands."""
+    contents, slots, keys = [], [], []
     for text in texts:
         text = text.as_py()
         contents.append(xxhash.xxh3_128_digest(b" ".join(plain_words(text))))
-        keys.append(bands(signature(shingles(text))))
+        times = signature(shingles(text))
+        slots.append(mix(times.view(np.uint64)).astype(np.uint8).tobytes())
+        keys.append(bands(times))
     flat = pa.array(np.concatenate(keys) if keys else np.zeros(0, np.int64))
     offsets = pa.array(np.arange(0, BANDS * len(keys) + 1, BANDS, dtype=np.int32))
     return pa.StructArray.from_arrays(
-        [pa.array(contents, pa.binary()), pa.ListArray.from_arrays(offsets, flat)], ["content", "bands"]
+        [pa.array(contents, pa.binary()), pa.array(slots, pa.binary()), pa.ListArray.from_arrays(offsets, flat)],
+        ["content", "slots", "bands"],
     )
 
 
+@F.arrow_udf(DoubleType())
+def estimate(ones: pa.Array, others: pa.Array) -> pa.Array:
+    """Share of equal slots."""
+    one, other = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, SLOTS) for x in (ones, others))
+    return pa.array((one == other).mean(axis=1), pa.float64())
+
+
 @F.arrow_udf(DoubleType())
 def overlap(ones: pa.Array, others: pa.Array) -> pa.Array:
     pairs = zip(ones, others)
@@ -111,22 +122,24 @@ def classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
 
     Classes are the connected components of all links of at least ``threshold``.
     """
-    sketches = checkpoint(docs.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*"))
-    copies = checkpoint(sketches.groupBy("content").agg(F.min(F.struct("doc_id", "bands")).alias("first")))
-    texts = copies.select("first.doc_id").join(docs.select("doc_id", "text"), "doc_id")
-    buckets = copies.select(F.col("first.doc_id").alias("node"), F.explode("first.bands").alias("bucket"))
+    sketches = stored(docs.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*"), "sketches")
+    first = F.min(F.struct("doc_id", "slots", "bands")).alias("first")
+    copies = stored(sketches.groupBy("content").agg(first).select("content", "first.*"), "sketches")
+    slots = copies.select(F.col("doc_id").alias("node"), "slots")
+    buckets = copies.select(F.col("doc_id").alias("node"), F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
-    buckets = checkpoint(buckets.join(shared, "bucket"))
+    buckets = stored(buckets.join(shared, "bucket"), "buckets")
     links = roots = None
     turn = 0
     while True:
-        found = _links(_led(buckets, roots, turn), texts, threshold)
+        pairs = _alike(_led(buckets, roots, turn), slots, threshold - MARGIN)
+        found = _links(pairs, docs.select("doc_id", "text"), threshold)
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
-        roots = checkpoint(components(links))
+        roots = stored(components(links), "classes")
         turn += 1
-    grouped = copies.select("content", F.col("first.doc_id").alias("node"))
+    grouped = copies.select("content", F.col("doc_id").alias("node"))
     if roots is not None:
         grouped = grouped.join(roots, "node", "left")
         grouped = grouped.select("content", F.coalesce("root", "node").alias("class_id"))
@@ -155,9 +168,15 @@ def _led(buckets: DataFrame, roots: DataFrame | None, turn: int) -> DataFrame:
     )
 
 
+def _alike(pairs: DataFrame, slots: DataFrame, least: float) -> DataFrame:
+    """The pairs whose signatures agree enough."""
+    one, other = (slots.select(F.col("node").alias(x), F.col("slots").alias(f"slots_{x}")) for x in ("a", "b"))
+    joined = pairs.join(one, "a").join(other, "b")
+    return stored(joined.where(estimate("slots_a", "slots_b") >= least).select("a", "b"), "pairs")
+
+
 def _links(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose texts overlap enough."""
-    joined = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("one")), "a").join(
-        texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b"
-    )
-    return checkpoint(joined.where(overlap("one", "other") >= threshold).select("a", "b"))
+    one, other = (texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in ("a", "b"))
+    joined = pairs.join(one, "a").join(other, "b")
+    return stored(joined.where(overlap("text_a", "text_b") >= threshold).select("a", "b"), "links")
