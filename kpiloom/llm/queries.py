@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.llm import bpe, exact_dedup, language_model, near_dedup, packing, toxicity
+from kpiloom.llm import bpe, exact_dedup, language_model, near_dedup, packing, secrets, toxicity
 
 
 HELD_OUT_PART = 2
@@ -105,3 +105,23 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Secrets in each document.
+
+    doc_id; n_assign, n_access and n_hex known forms; base_sha256 of their spans as written in ``spans``; spans,
+    with random strings too, as kind:start:end in code points.
+    """
+    text = documents(spark, source_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    known = text.withColumn("known", secrets.known_forms(F.col("text")))
+    counts = (
+        F.size(F.filter("known", lambda span, kind=kind: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        for kind, *_ in secrets.FORMS
+    )
+    return known.select(
+        "doc_id",
+        *counts,
+        F.sha2(secrets.written(F.col("known")), 256).alias("base_sha256"),
+        secrets.written(secrets.all_spans(F.col("text"), F.col("known"))).alias("spans"),
+    )
