@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.llm import bpe, exact_dedup, language_model, near_dedup, packing, secrets, toxicity
+from kpiloom.llm import bpe, exact_dedup, language_model, licenses, near_dedup, packing, secrets, toxicity
 
 
 HELD_OUT_PART = 2
@@ -125,3 +125,8 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(secrets.written(F.col("known")), 256).alias("base_sha256"),
         secrets.written(secrets.all_spans(F.col("text"), F.col("known"))).alias("spans"),
     )
+
+
+def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licence phrases and notices of each document."""
+    return licenses.scan(documents(spark, source_dir))
