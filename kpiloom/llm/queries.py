@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.llm import bpe, exact_dedup, language_model, licenses, near_dedup, packing, secrets, toxicity
+from kpiloom.llm import (
+    bpe, exact_dedup, fingerprints, language_model, licenses, near_dedup, packing, secrets, toxicity,
+)
 
 
 HELD_OUT_PART = 2
@@ -116,7 +118,7 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     text = documents(spark, source_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     known = text.withColumn("known", secrets.known_forms(F.col("text")))
     counts = (
-        F.size(F.filter("known", lambda span, kind=kind: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        F.expr(f"size(filter(known, span -> span.kind = '{kind}'))").cast("long").alias(f"n_{kind}")
         for kind, *_ in secrets.FORMS
     )
     return known.select(
@@ -130,3 +132,8 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Licence phrases and notices of each document."""
     return licenses.scan(documents(spark, source_dir))
+
+
+def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprints of all documents, of their edited texts, and how alike these are."""
+    return fingerprints.compare_edits(documents(spark, source_dir))
