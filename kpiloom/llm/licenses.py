@@ -82,7 +82,9 @@ def scan(docs: DataFrame) -> DataFrame:
     placed = F.transform(words, lambda word, i: F.struct(i.alias("place"), word.alias("word")))
     hits = F.when(candidate, F.filter(placed, lambda hit: hit["word"].isin(vocabulary)))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = texts.select("doc_id", F.regexp_count("text", F.lit(f"{WORD}+")).alias("n_words"), F.explode_outer(hits).alias("hit"))
+    # Words are counted before the rows multiply.
+    counted = texts.select("doc_id", F.regexp_count("text", F.lit(f"{WORD}+")).alias("n_words"), hits.alias("hits"))
+    found = counted.select("doc_id", "n_words", F.explode_outer("hits").alias("hit"))
 
     postings = docs.sparkSession.createDataFrame(
         [
