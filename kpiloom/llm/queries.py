@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiloom.llm import (
-    bpe, exact_dedup, fingerprints, language_model, licenses, near_dedup, packing, secrets, toxicity,
+    bpe, exact_dedup, fingerprints, language_model, licenses, near_dedup, packing, passages, secrets,
+    toxicity,
 )
 
 
@@ -16,9 +17,13 @@ HELD_OUT_PART = 2
 TOXIC_SCORE = 0.3
 
 
-def documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The whole table, handed to Python 1000 texts at a time, as texts can be long."""
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 1000 at a time, as they can be long."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
+def documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_small_batches(spark)
     return spark.read.parquet(f"{source_dir}/documents.parquet")
 
 
@@ -55,8 +60,11 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     doc_id; start and length of the piece in its document; ids_crc32 of its ids; doc_tokens of the
     document with its end token; sequence_id; offset of the piece there.
     """
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    pieces = packing.pieces(documents(spark, source_dir), ranks)
+    return packed(documents(spark, source_dir))
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    pieces = packing.pieces(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
     digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.place(digests)
 
@@ -137,3 +145,8 @@ def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprints of all documents, of their edited texts, and how alike these are."""
     return fingerprints.compare_edits(documents(spark, source_dir))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one, edited copies included."""
+    return passages.repeated(documents(spark, source_dir))
