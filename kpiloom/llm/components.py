@@ -15,26 +15,17 @@ def components(links: DataFrame) -> DataFrame:
     then the others.  The links end as stars around the roots, after few steps even in long chains.
     A node with very many links only adds to minima, which are combined before the shuffle.
     """
-    ordered = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    links = stored(ordered.where("a <> b").distinct(), "stars")
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b")
     before = None
     while True:
-        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = links.select(F.expr("inline(array(struct(a, b), struct(b AS a, a AS b)))"))
         smallest = both.groupBy("a").agg(F.least(F.min("b"), "a").alias("root"))
         larger = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
-        larger = larger.distinct()
         smallest = larger.groupBy("a").agg(F.min("b").alias("root"))
-        hung = larger.join(smallest, "a")
-        links = stored(
-            hung.select("a", F.col("root").alias("b"))
-            .union(hung.select(F.col("b").alias("a"), F.col("root").alias("b")))
-            .where("a <> b")
-            .distinct(),
-            "stars",
-        )
+        hung = larger.join(smallest, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("root").alias("b"))
+        links = stored(hung.where("a <> b").distinct(), "stars")
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break
         before = state
-    roots = links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
-    return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots)
+    return links.select(F.explode(F.array("a", "b")).alias("node"), F.col("b").alias("root")).distinct()

@@ -6,8 +6,8 @@ below the shingle's number of occurrences.  A slot keeps its earliest time.  Two
 probability equal to their weighted Jaccard similarity.  Points come from hashes of the shingle, so only
 the few earliest have to be made.
 
-Signatures are cut into bands.  Texts with an equal band are compared with one leader of that bucket, and the
-exact overlap of the multisets decides, unless their signatures already differ too much.  Rounds with other leaders follow, for texts that are still in
+Signatures are cut into bands.  Texts with an equal band form a bucket with one leader.  Each text is compared with the
+leaders that it shares most bands with, and the exact overlap of the multisets decides, unless their signatures already differ too much.  Rounds with other leaders follow, for texts that are still in
 different classes, until a round finds no new link.  So large groups cost a row per text and round, and
 never all their pairs.
 
@@ -32,6 +32,7 @@ SIMILARITY = 0.8
 BANDS = 25
 BAND_SLOTS = 5
 SLOTS = BANDS * BAND_SLOTS
+LEADERS = 2  # that a text is compared with in each round
 MARGIN = 0.17  # between signature estimate and similarity: almost five standard deviations
 
 
@@ -133,6 +134,8 @@ def classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     turn = 0
     while True:
         pairs = _alike(_led(buckets, roots, turn), slots, threshold - MARGIN)
+        if pairs.isEmpty():
+            break
         found = _links(pairs, docs.select("doc_id", "text"), threshold)
         if found.isEmpty():
             break
@@ -160,12 +163,13 @@ def _led(buckets: DataFrame, roots: DataFrame | None, turn: int) -> DataFrame:
         members = members.join(split.where("low < high").select("bucket"), "bucket")
     rank = F.xxhash64("node", F.lit(turn)) if turn else F.col("node")
     leaders = members.groupBy("bucket").agg(F.min(F.struct(rank.alias("rank"), "node", "root")).alias("leader"))
-    return (
-        members.join(leaders, "bucket")
-        .where("root <> leader.root")
-        .select(F.greatest("node", "leader.node").alias("a"), F.least("node", "leader.node").alias("b"))
-        .distinct()
-    )
+    shared = members.join(leaders, "bucket").where("root <> leader.root")
+    counted = shared.groupBy("node", F.col("leader.node").alias("leader")).count()
+    # A text has a leader per band at most.
+    nearest = F.sort_array(F.collect_list(F.struct("count", "leader")), asc=False)
+    chosen = counted.groupBy("node").agg(F.slice(nearest, 1, LEADERS).alias("leaders"))
+    pairs = chosen.select("node", F.explode("leaders.leader").alias("leader"))
+    return pairs.select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct()
 
 
 def _alike(pairs: DataFrame, slots: DataFrame, least: float) -> DataFrame:
@@ -177,6 +181,8 @@ def _alike(pairs: DataFrame, slots: DataFrame, least: float) -> DataFrame:
 
 def _links(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose texts overlap enough."""
+    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "ids")
+    texts = texts.join(needed, "doc_id")
     one, other = (texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in ("a", "b"))
     joined = pairs.join(one, "a").join(other, "b")
     return stored(joined.where(overlap("text_a", "text_b") >= threshold).select("a", "b"), "links")
