@@ -5,6 +5,10 @@ slots), commits, and logs rows read and written.  A job stopped part-way
 leaves no committed partial output, so rerunning it yields the same table.
 
     python -m kpiloom.cli <job> --source <folder of tables> --out <table folder> [--as-of YYYY-MM-DD]
+        [--first YYYY-MM-DD] [--last YYYY-MM-DD]
+
+``--first`` and ``--last`` are days in the first and the last period that a report covers; by default it goes
+from the start of fiscal year 2026 to today.
 """
 
 from __future__ import annotations
@@ -34,29 +38,32 @@ def _log_read(tables: Tables, names) -> None:
 
 
 def _write(table: sinks.PartitionedTable, df: DataFrame, partitions) -> None:
-    staged = df.persist()
-    run = table.replace(staged, partitions)
-    log.info("wrote %d rows to %s (run %s, %d partitions)", staged.count(), table.path, run, len(partitions))
-    staged.unpersist()
+    run = table.replace(df, partitions)
+    written = table.spark.read.schema(df.schema).parquet(table.run_path(run)).count()
+    log.info("wrote %d rows to %s (run %s, %d partitions)", written, table.path, run, len(partitions))
 
 
-def productivity_report(spark: SparkSession, source: str, out: str, as_of: dt.date | None = None) -> None:
-    """Daily: the 42-KPI report, replacing the report's quarters."""
+def productivity_report(spark: SparkSession, source: str, out: str, as_of: dt.date | None = None,
+                        first: dt.date = activity.REPORT_FIRST_DAY,
+                        last: dt.date = activity.REPORT_LAST_DAY) -> None:
+    """Daily: the 42-KPI report, replacing the quarters from that of ``first`` to that of ``last``."""
     tables = Tables(spark, source)
     _log_read(tables, ("interviews", "settings", "deals", "staff_master"))
-    prod = productivity.Productivity(tables, as_of=as_of)
+    quarters = cal.quarter_labels(cal.fiscal_quarter_label(first), cal.fiscal_quarter_label(last))
+    prod = productivity.Productivity(tables, quarters, as_of=as_of)
     path = out if as_of is None else f"{out}/as_of={as_of.isoformat()}"
     _write(sinks.PartitionedTable(spark, path, ["fiscal_quarter"]), prod.report(),
            [(q,) for q in prod.quarters])
 
 
-def activity_report(spark: SparkSession, source: str, out: str) -> None:
+def activity_report(spark: SparkSession, source: str, out: str, first: dt.date = activity.REPORT_FIRST_DAY,
+                    last: dt.date = activity.REPORT_LAST_DAY) -> None:
     """Weekly: the plan-versus-actual report, partitioned by week slot, replacing the span's slots."""
     tables = Tables(spark, source)
     _log_read(tables, ("interviews", "matchings", "proposals", "settings", "distributions", "plan_rows",
                        "staff_master"))
-    starts = cal.slot_starts(activity.REPORT_FIRST_DAY, activity.REPORT_LAST_DAY)
-    _write(sinks.PartitionedTable(spark, out, ["week_start"]), activity.activity_report_of(tables),
+    starts = cal.slot_starts(first, last)
+    _write(sinks.PartitionedTable(spark, out, ["week_start"]), activity.activity_report_of(tables, first, last),
            [(s.isoformat(),) for s in starts])
 
 
@@ -72,7 +79,7 @@ def ingest_matchings(spark: SparkSession, source: str, out: str) -> None:
     sheets.matching_table(typed).write.mode("errorifexists").parquet(f"{out}/run={run}/matchings")
     quarantine = sheets.quarantined_matching_rows(typed)
     quarantine.write.mode("errorifexists").parquet(f"{out}/run={run}/quarantine")
-    log.info("matching ingest %s: %d rows typed, %d quarantined", run,
+    log.info("matching ingest %s: %d rows read, %d quarantined", run,
              typed.count(), spark.read.parquet(f"{out}/run={run}/quarantine").count())
     typed.unpersist()
 
@@ -116,13 +123,19 @@ def main(argv=None) -> None:
     parser.add_argument("--source", required=True)
     parser.add_argument("--out", required=True)
     parser.add_argument("--as-of", type=dt.date.fromisoformat)
+    parser.add_argument("--first", type=dt.date.fromisoformat, default=activity.REPORT_FIRST_DAY)
+    parser.add_argument("--last", type=dt.date.fromisoformat, default=dt.date.today())
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = get_session()
     if args.job == "productivity-same-day":
         if args.as_of is None:
             parser.error("productivity-same-day needs --as-of")
-        productivity_report(spark, args.source, args.out, as_of=args.as_of)
+        productivity_report(spark, args.source, args.out, args.as_of, args.first, args.last)
+    elif args.job == "productivity-report":
+        productivity_report(spark, args.source, args.out, first=args.first, last=args.last)
+    elif args.job == "activity-report":
+        activity_report(spark, args.source, args.out, args.first, args.last)
     else:
         JOBS[args.job](spark, args.source, args.out)
 

@@ -21,8 +21,10 @@ from kpiloom.functions.calendar import ntz
 # Accepted request-date formats, tried in this order on each row.
 DATETIME_FORMATS = ("yyyy/MM/dd HH:mm", "yyyy-MM-dd", "yyyy/MM/dd", "M/d/yyyy")
 
-# Day 0 of spreadsheet serial dates.
+# Day 0 of spreadsheet serial dates, and the serials of the first and the last day that a timestamp can have.
 SERIAL_EPOCH = dt.datetime(1899, 12, 30)
+FIRST_SERIAL = (dt.datetime.min - SERIAL_EPOCH).days
+LAST_SERIAL = (dt.datetime.max - SERIAL_EPOCH).days
 
 _NUMBER = r"^(\d+|\d{1,3}(,\d{3})+)(\.\d+)?$"
 _PERCENT = r"^(\d+|\d{1,3}(,\d{3})+)(\.\d+)?%$"
@@ -41,9 +43,10 @@ def parse_datetime(col, formats=DATETIME_FORMATS) -> Column:
 
 
 def serial_to_datetime(col) -> Column:
-    """Day serial to a zone-less timestamp rounded to the second; null for non-numbers."""
+    """Day serial to a zone-less timestamp rounded to the second; null for non-numbers and days out of range."""
     text = F.trim(_c(col))
     days = F.when(text.rlike(_SERIAL), text.try_cast("decimal(38,12)"))
+    days = F.when(days.between(FIRST_SERIAL, LAST_SERIAL), days)
     seconds = F.round(days * 86400, 0).cast("long")
     return F.timestamp_add("SECOND", seconds, ntz(SERIAL_EPOCH))
 

@@ -1,8 +1,8 @@
 """Identity resolution of fact rows.
 
 * Exact copies: rows sharing an id are identical, so keeping one row per id is
-  a hash aggregate with map-side combine - no sort and no skew, since ids
-  are unique per logical record.
+  an aggregate with map-side combine, without skew, since ids are unique per
+  logical record.  Rows with text columns are sorted within their partition.
 * Versioned rows: the current state of a record is its row with the greatest
   version column.  ``max(struct(version, ...))`` is an ordinary aggregate
   that Spark combines map-side, unlike a ``row_number`` window which sorts

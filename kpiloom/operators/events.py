@@ -16,6 +16,7 @@ current rows first, since an old version must never satisfy a condition.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -39,9 +40,16 @@ class CountSpec:
     owner_col: str | None
     condition: str | None = None
 
-    def keep_sql(self) -> str:
-        """The full row filter: condition, a date, and an owner when the KPI has one."""
+    def keep_sql(self, days: tuple[dt.date, dt.date] | None = None) -> str:
+        """The full row filter: condition, a date, and an owner when the KPI has one.
+
+        ``days`` keeps only dates from the first day up to, but not including, the second.
+        """
         parts = [f"{self.date_col} IS NOT NULL"]
+        if days:
+            first, end = days
+            parts.append(f"{self.date_col} >= TIMESTAMP_NTZ '{first}'")
+            parts.append(f"{self.date_col} < TIMESTAMP_NTZ '{end}'")
         if self.owner_col:
             parts.append(f"{self.owner_col} IS NOT NULL")
         if self.condition:
@@ -62,7 +70,7 @@ def _source(tables: Tables, table: str, cache: dict) -> DataFrame:
 
 
 def counted_events(tables: Tables, specs: Sequence[CountSpec], extra: Sequence[str] = (),
-                   sources: dict | None = None) -> DataFrame:
+                   sources: dict | None = None, days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Long events ``(kpi, staff_id, at, id, *extra)``, each id at most once per KPI.
 
     Rows with a null owner or a null date are skipped.  Each source table is
@@ -70,7 +78,8 @@ def counted_events(tables: Tables, specs: Sequence[CountSpec], extra: Sequence[s
     scan's filter is the OR of those KPIs' conditions, so it still reaches
     the Parquet reader.  ``sources`` may map a table name to a DataFrame to
     count instead of the stored table (for example rows loaded before a
-    cutoff).
+    cutoff).  ``days`` bounds the dates (the second day excluded) before any
+    copies are dropped.
     """
     cache = {name: current_proposals(df) if name in VERSIONED else df
              for name, df in (sources or {}).items()}
@@ -80,7 +89,7 @@ def counted_events(tables: Tables, specs: Sequence[CountSpec], extra: Sequence[s
     plain, versioned = [], []
     for table, table_specs in by_table.items():
         src = _source(tables, table, cache)
-        any_keep = " OR ".join(f"({spec.keep_sql()})" for spec in table_specs)
+        any_keep = " OR ".join(f"({spec.keep_sql(days)})" for spec in table_specs)
         id_cols = [f"CAST({table_specs[0].id_col} AS BIGINT) AS id", *extra]
 
         def owner(spec: CountSpec) -> str:
@@ -92,7 +101,7 @@ def counted_events(tables: Tables, specs: Sequence[CountSpec], extra: Sequence[s
                 f"'{spec.name}' AS kpi", f"{owner(spec)} AS staff_id", f"{spec.date_col} AS at", *id_cols)
         else:
             entries = ", ".join(
-                f"CASE WHEN {spec.keep_sql()} THEN named_struct('kpi', '{spec.name}', "
+                f"CASE WHEN {spec.keep_sql(days)} THEN named_struct('kpi', '{spec.name}', "
                 f"'staff_id', {owner(spec)}, 'at', {spec.date_col}) END" for spec in table_specs)
             branch = (src.filter(any_keep)
                       .selectExpr(*id_cols, f"explode(array_compact(array({entries}))) AS _e")

@@ -93,9 +93,9 @@ def _specs(names: Sequence[str] | None) -> list[CountSpec]:
 
 
 def route_events(tables: Tables, names: Sequence[str] | None = None, extra: Sequence[str] = (),
-                 sources: dict | None = None) -> DataFrame:
+                 sources: dict | None = None, days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Counted rows ``(kpi, staff_id, at, id)`` of the named route KPIs."""
-    return counted_events(tables, _specs(names), extra, sources)
+    return counted_events(tables, _specs(names), extra, sources, days)
 
 
 def slot_counts(events: DataFrame) -> DataFrame:
@@ -324,7 +324,9 @@ def activity_report_of(tables: Tables, first: dt.date = REPORT_FIRST_DAY,
     lo, hi = starts[0], starts[-1]
     in_span = F.col("week_start").between(F.lit(lo), F.lit(hi))
 
-    counts = slot_counts(route_events(tables)).filter(in_span)
+    # A slot has seven days at most; the bound keeps older and later rows out of the dedup.
+    events = route_events(tables, days=(lo, hi + dt.timedelta(days=7)))
+    counts = slot_counts(events).filter(in_span)
     plans = person_plans(tables.plan_rows, ROUTE_NAMES).filter(in_span)
     staff = staff_current(tables.staff_master).select("staff_id", "team", "section")
 

@@ -172,19 +172,19 @@ def derive_repeat(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- sketches
 
-# Relative standard deviation of the distinct-count sketch: the estimate stays
-# within 3% of the exact count with a wide margin (more than four deviations).
-DISTINCT_RSD = 0.007
+# Size of the distinct-count sketch as a power of two.  Its standard error is 0.6%, so an estimate stays within 3%
+# of the exact count with a wide margin.  A sketch starts small and grows with its group.
+DISTINCT_BITS = 15
 # Accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct_candidates_of(distributions: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Approximate distinct candidates reached per sender and month (HyperLogLog++)."""
+def approx_distinct_candidates_of(distributions: DataFrame, bits: int = DISTINCT_BITS) -> DataFrame:
+    """Approximate distinct candidates reached per sender and month (HyperLogLog)."""
     return (
         distributions.filter(F.col("created_at").isNotNull() & F.col("sender_id").isNotNull())
         .groupBy(cal.month_start("created_at").alias("month"), "sender_id")
-        .agg(F.approx_count_distinct("candidate_id", rsd).alias("reached"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("candidate_id", bits)).alias("reached"))
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiloom.functions import calendar as cal
-from kpiloom.plans.activity import REPORT_LAST_DAY, ROUTE_BY_NAME, route_events, slot_counts
+from kpiloom.plans.activity import ROUTE_BY_NAME, route_events, slot_counts
 from kpiloom.session import run_dir
 from kpiloom.sources import sinks
 from kpiloom.sources.tables import Tables
@@ -55,14 +55,20 @@ RERUN_FROM = dt.date(2026, 6, 1)
 
 
 def report_period_upsert_of(tables: Tables, path: str, rerun_from: dt.date = RERUN_FROM,
-                            rerun_to: dt.date = REPORT_LAST_DAY) -> DataFrame:
-    """Write the earlier report to ``path``, re-run the recent weeks into it, return the table."""
+                            rerun_to: dt.date | None = None) -> DataFrame:
+    """Write the earlier report to ``path``, re-run the recent weeks into it, return the table.
+
+    The re-run goes to the last week with a count unless ``rerun_to`` ends it earlier.
+    """
     table = sinks.PartitionedTable(tables.spark, path, ["week_start"])
     earlier = own_matching_weeks(tables, loaded_before=EARLIER_LOADED_BEFORE).filter(
         F.col("week_start") < F.lit(EARLIER_SLOTS_BEFORE))
-    first_slot = cal.slot_starts(dt.date(2025, 10, 1), rerun_to)[0]
-    rerun_weeks(table, earlier, first_slot, EARLIER_SLOTS_BEFORE - dt.timedelta(days=1))
-    rerun_weeks(table, own_matching_weeks(tables), rerun_from, rerun_to)
+    first_slot = earlier.agg(F.min("week_start")).first()[0]
+    if first_slot is not None:
+        rerun_weeks(table, earlier, first_slot, EARLIER_SLOTS_BEFORE - dt.timedelta(days=1))
+    recent = own_matching_weeks(tables)
+    last_slot = rerun_to or recent.agg(F.max("week_start")).first()[0] or rerun_from
+    rerun_weeks(table, recent, rerun_from, max(last_slot, rerun_from))
     return table.read().select(*OWN_MATCHING_COLUMNS)
 
 

@@ -26,7 +26,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -141,6 +142,15 @@ class Productivity:
     def calendar(self) -> DataFrame:
         return business_calendar(self.tables.holidays, self.first, self.last, self.as_of)
 
+    def reported(self, df: DataFrame, *date_cols: str) -> DataFrame:
+        """Rows with any of the dates inside the report quarters.
+
+        Copies of a row are identical, so this comes before they are dropped and reaches the scan.
+        """
+        first, end = cal.ntz(self.first), cal.ntz(self.last + dt.timedelta(days=1))
+        inside = [(F.col(c) >= first) & (F.col(c) < end) for c in date_cols]
+        return df.filter(reduce(or_, inside))
+
     def dated(self, df: DataFrame, date_col: str) -> DataFrame:
         """Rows dated inside the report quarters (and the as-of cut), with their quarter."""
         col = F.col(date_col)
@@ -182,8 +192,8 @@ class Productivity:
 
     def base_interviews(self) -> DataFrame:
         """Interviews arranged (by set_at) and held (by held_at), in one pass."""
-        iv = unique_interviews(self.tables.interviews.select(
-            "interview_id", "channel", "set_at", "held_at", "kind"))
+        iv = unique_interviews(self.reported(self.tables.interviews.select(
+            "interview_id", "channel", "set_at", "held_at", "kind"), "set_at", "held_at"))
         arranged = self.dated(iv.select("channel", "kind", F.col("set_at").alias("at"),
                                         F.lit(False).alias("held")), "at")
         held = self.dated(iv.filter(interview_held()).select(
@@ -197,7 +207,7 @@ class Productivity:
         """In-scope settings dated in the report (and cut), with their quarter."""
         cols = ["setting_id", "candidate_id", "company_id", "channel", "kind", "hands",
                 "interview_on", "set_at", "valid", "employment"]
-        return self.dated(in_scope_settings(self.tables.settings.select(*cols)), "set_at")
+        return self.dated(in_scope_settings(self.reported(self.tables.settings.select(*cols), "set_at")), "set_at")
 
     def base_cases(self) -> DataFrame:
         return by_block(self.setting_rows.withColumn("_same_q", _same_quarter()), _sql_aggs(
@@ -228,7 +238,7 @@ class Productivity:
     @cached_property
     def deal_rows(self) -> DataFrame:
         cols = ["deal_id", "channel", "kind", "hands", "employment", "closed_on", "base_salary"]
-        return self.dated(counted_deals(self.tables.deals.select(*cols)), "closed_on")
+        return self.dated(counted_deals(self.reported(self.tables.deals.select(*cols), "closed_on")), "closed_on")
 
     def base_deals(self) -> DataFrame:
         return by_block(self.deal_rows, _sql_aggs(

@@ -14,8 +14,8 @@ ever deleting or overwriting a file:
 
 The commit records are a handful of small JSON rows per run; only they are
 read on the driver.  Data files are read by Spark, restricted to the live
-``(run, partition)`` pairs through a join on partition columns, which
-Spark's dynamic partition pruning turns into a file filter.
+``(run, partition)`` pairs by a filter on partition columns, so files of
+replaced partitions are not listed for the scan.
 """
 
 from __future__ import annotations
@@ -24,8 +24,10 @@ import json
 import time
 import uuid
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -50,21 +52,25 @@ class PartitionedTable:
     def _commits(self) -> str:
         return f"{self.path}/_commits"
 
+    def run_path(self, run_id: str) -> str:
+        return f"{self._data}/run={run_id}"
+
     def replace(self, df: DataFrame, partitions: Iterable[Sequence], run_id: str | None = None) -> str:
         """Write ``df`` as the new content of ``partitions`` and commit.
 
         ``partitions`` lists every partition value tuple the run recomputed,
-        including those that now have no rows (they become empty).  Rows of
-        ``df`` outside ``partitions`` are an error in the caller and are
-        dropped.
+        including those that now have no rows (they become empty).  A row of
+        ``df`` outside ``partitions`` stops the run before its commit.
         """
         run_id = run_id or new_run_id()
         parts = [tuple(str(v) for v in p) for p in partitions]
-        keyed = df.withColumn("_part", F.to_json(F.array(*[F.col(c).cast("string") for c in self.partition_cols])))
-        wanted = [json.dumps(list(p), separators=(",", ":")) for p in parts]
-        (keyed.filter(F.col("_part").isin(wanted)).drop("_part")
+        keyed = df.withColumn("_part", _part(self.partition_cols))
+        wanted = [_part_key(p) for p in parts]
+        outside = F.raise_error(F.concat(F.lit("row outside the replaced partitions: "), F.col("_part")))
+        (keyed.filter(F.when(F.col("_part").isin(wanted), True).otherwise(outside.cast("boolean"))).drop("_part")
+         .hint("rebalance", *self.partition_cols)
          .write.mode("errorifexists").partitionBy(*self.partition_cols)
-         .parquet(f"{self._data}/run={run_id}"))
+         .parquet(self.run_path(run_id)))
         record = [(run_id, json.dumps(list(p))) for p in parts]
         (self.spark.createDataFrame(record, "run string, part string")
          .coalesce(1).write.mode("errorifexists").json(f"{self._commits}/run={run_id}"))
@@ -89,14 +95,21 @@ class PartitionedTable:
         if not live:
             return None
         data = self.spark.read.option("basePath", self._data).parquet(self._data)
-        types = {f.name: f.dataType for f in data.schema.fields}
-        live_rows = [(run, *vals) for run, vals in live]
-        live_df = self.spark.createDataFrame(
-            live_rows, ", ".join(["run string"] + [f"`{c}` string" for c in self.partition_cols]))
-        cond = [data["run"] == live_df["run"]] + [
-            data[c].cast("string") == live_df[c] for c in self.partition_cols]
-        out = data.join(F.broadcast(live_df), cond, "left_semi").drop("run")
-        return out.select(*[F.col(c).cast(types[c]) if c in types else F.col(c) for c in out.columns])
+        by_run: dict[str, list[str]] = {}
+        for run, values in live:
+            by_run.setdefault(run, []).append(_part_key(values))
+        part = _part(self.partition_cols)
+        kept = [(F.col("run") == run) & part.isin(parts) for run, parts in by_run.items()]
+        return data.filter(reduce(or_, kept)).drop("run")
+
+
+def _part(partition_cols: Sequence[str]) -> Column:
+    """A partition's values as one text."""
+    return F.to_json(F.array(*[F.col(c).cast("string") for c in partition_cols]))
+
+
+def _part_key(values: Sequence[str]) -> str:
+    return json.dumps(list(values), separators=(",", ":"), ensure_ascii=False)
 
 
 def upsert(current: DataFrame | None, updates: DataFrame, key: Sequence[str],

@@ -2,6 +2,7 @@ import os
 import tempfile
 
 from kpiloom.plans import history
+from kpiloom.plans.activity import REPORT_LAST_DAY
 from kpiloom.sources.tables import Tables
 
 
@@ -33,5 +34,5 @@ def test_period_rerun_replaces_only_the_window(spark, sf001):
     assert rows == want
     # applying the same re-run again leaves the table as it is
     table = history.sinks.PartitionedTable(spark, path, ["week_start"])
-    history.rerun_weeks(table, full, history.RERUN_FROM, history.REPORT_LAST_DAY)
+    history.rerun_weeks(table, full, history.RERUN_FROM, REPORT_LAST_DAY)
     assert sorted(map(tuple, table.read().select(*history.OWN_MATCHING_COLUMNS).collect())) == rows

@@ -1,6 +1,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from kpiloom.sources import sinks
@@ -27,6 +28,27 @@ def test_replace_only_recomputed_partitions_and_rerun_is_stable(spark):
     assert _rows(table) == after
 
 
+def test_a_row_outside_the_replaced_partitions_stops_the_run(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="sink-"), "report")
+    table = sinks.PartitionedTable(spark, path, ["week"])
+    rows = spark.createDataFrame([("w1", 1, 5), ("w2", 1, 3)], "week string, staff int, n int")
+    with pytest.raises(Exception, match="outside the replaced partitions"):
+        table.replace(rows, [("w1",)])
+    assert table.read() is None
+
+
+def test_reads_list_only_live_files(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="sink-"), "report")
+    table = sinks.PartitionedTable(spark, path, ["week"])
+    rows = spark.createDataFrame([("w1", 1, 5), ("w2", 1, 3)], "week string, staff int, n int")
+    first = table.replace(rows, [("w1",), ("w2",)])
+    table.replace(rows.where("week = 'w2'"), [("w2",)])
+    files = {row[0] for row in table.read().select(F.input_file_name()).collect()}
+    assert sorted((first in name, "week=w1" in name) for name in files) == [(False, False), (True, True)]
+    scan = table.read()._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in scan and "PartitionFilters: []" not in scan
+
+
 def test_uncommitted_run_is_invisible(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="sink-"), "report")
     table = sinks.PartitionedTable(spark, path, ["week"])
