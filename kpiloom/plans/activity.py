@@ -435,3 +435,27 @@ def activity_role_weekly_of(tables: Tables) -> DataFrame:
 def activity_role_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly activity counts company-wide and per staff role, per week slot and KPI."""
     return activity_role_weekly_of(Tables(spark, source_dir))
+
+
+# Shortfall from which on a person's week is worth a look in the weekly review.
+ALERT_SHORTFALL = 2
+
+
+def plan_variance_alerts_of(tables: Tables, threshold: int = ALERT_SHORTFALL) -> DataFrame:
+    """Planned person-weeks whose own-route counts fall short of plan by more than ``threshold``."""
+    plans = person_plans(tables.plan_rows, OWN_RATE_INPUTS)
+    counts = slot_counts(route_events(tables, OWN_RATE_INPUTS))
+    short = (
+        plans.join(counts, ["kpi", "staff_id", "week_start"], "left")
+        .withColumn("actual", F.coalesce("actual", F.lit(0)).cast("long"))
+        .withColumn("plan", (F.col("plan").cast("decimal(20,0)") / 100).cast("decimal(18,2)"))
+        .withColumn("shortfall", (F.col("plan") - F.col("actual")).cast("decimal(18,2)"))
+        .filter(F.col("shortfall") > threshold)
+    )
+    return cal.with_slot_columns(short, end=False).select(
+        "staff_id", "fiscal_year", "week_label", "week_start", "kpi", "actual", "plan", "shortfall")
+
+
+def plan_variance_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Person-weeks more than 2 short of plan on an own-route count, for the weekly review."""
+    return plan_variance_alerts_of(Tables(spark, source_dir))
