@@ -34,6 +34,9 @@ from kpiloom.functions.criteria import RESPONSE_TAG, SELF, eq, ne
 from kpiloom.sources.tables import SCHEMAS
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def landing_stream(spark: SparkSession, landing_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Streaming read of export files of ``table`` landing in ``landing_dir``."""
     reader = spark.readStream.schema(SCHEMAS[table])
@@ -59,7 +62,11 @@ def _log_writer(log_dir: str) -> Callable[[DataFrame, int], None]:
 
 def start_counter(counts: DataFrame, checkpoint_dir: str, log_dir: str, available_now: bool = True,
                   name: str | None = None) -> StreamingQuery:
-    """Start the counter; with ``available_now`` it stops once the landed files are processed."""
+    """Start the counter; with ``available_now`` it stops once the landed files are processed.
+
+    The ids seen so far are kept in RocksDB, on disk, as they are too many for an executor's memory.
+    """
+    counts.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
               .foreachBatch(_log_writer(log_dir)))
     if name:

@@ -1,12 +1,13 @@
 """The scheduled jobs write their reports, replace only recomputed partitions and rerun cleanly."""
 
+import datetime as dt
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from kpiloom import cli
-from kpiloom.plans import productivity
+from kpiloom.plans import productivity, staging
 from kpiloom.sources import sinks
 
 
@@ -41,8 +42,20 @@ def test_fact_staging_writes_clean_tables(spark, sf001):
     run = os.path.join(out, "run=2")
     summary = {r.table_name: r for r in spark.read.parquet(os.path.join(run, "_summary")).collect()}
     for name, row in summary.items():
-        staged = spark.read.parquet(os.path.join(run, name))
+        staged = spark.read.parquet(os.path.join(run, f"{name}.parquet"))
         assert staged.count() == row.rows_kept
         assert staged.select(staged.columns[0]).distinct().count() == row.rows_kept
         quarantined = spark.read.parquet(os.path.join(run, "_quarantine", name))
         assert quarantined.count() == row.quarantined
+
+
+def test_a_later_job_reads_the_last_finished_staging_run(spark, sf0001):
+    out = os.path.join(tempfile.mkdtemp(prefix="job-"), "staged")
+    cli.stage_facts(spark, sf0001, out, run_id="a1")
+    os.makedirs(os.path.join(out, "run=b2", "settings.parquet"))  # a run that stopped
+    source = staging.latest_staged_run(spark, out)
+    assert source.endswith("run=a1")
+    report = os.path.join(out, "report")
+    cli.productivity_report(spark, source, report, first=dt.date(2026, 10, 1), last=dt.date(2027, 1, 5))
+    rows = sinks.PartitionedTable(spark, report, ["fiscal_quarter"]).read()
+    assert {row[0] for row in rows.select("fiscal_quarter").distinct().collect()} == {"FY2027-Q1", "FY2027-Q2"}
