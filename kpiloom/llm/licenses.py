@@ -1,8 +1,8 @@
 """Licence notices in texts, through a positional index of rare words.
 
 Templates are the wordings of licence notices.  The index has the positions of every template word, and for each template
-the rarest word of its key phrase, by inverse document frequency among the templates.  Only texts with such a word are cut
-into words.  Each of their words that a template has votes for the place where the template would start; the
+the rarest two neighbouring words of its key phrase, by inverse document frequency among the templates; single ones, such as
+"by", are too common in texts.  Only texts with such a pair are cut into words.  Each of their words that a template has votes for the place where the template would start; the
 votes for one place are combined as bits.  A notice is found where all words of the key phrase have voted.  Its score
 is the share of the template's words found in place.
 
@@ -62,10 +62,11 @@ def templates() -> list[dict]:
     return rows
 
 
-def rare_words(rows: list[dict]) -> list[str]:
-    """The word of highest inverse document frequency of each key phrase."""
-    seen = Counter(word for row in rows for word in {*row["words"]})
-    return sorted({max(row["key"], key=lambda word: (math.log(len(rows) / seen[word]), word)) for row in rows})
+def rare_pairs(rows: list[dict]) -> list[tuple[str, str]]:
+    """The two neighbouring words of highest inverse document frequency of each key phrase."""
+    pairs = lambda words: [*zip(words, words[1:])]
+    seen = Counter(pair for row in rows for pair in {*pairs(row["words"])})
+    return sorted({max(pairs(row["key"]), key=lambda pair: (math.log(len(rows) / seen[pair]), pair)) for row in rows})
 
 
 def scan(docs: DataFrame) -> DataFrame:
@@ -75,7 +76,8 @@ def scan(docs: DataFrame) -> DataFrame:
     them start; base_labels and labels, sorted and joined by commas; score, the best of the notices found, else 0.
     """
     rows = templates()
-    rare = "|".join(map(re.escape, rare_words(rows)))
+    between = WORD.replace("[^", "[") + "+"
+    rare = "|".join(between.join(map(re.escape, pair)) for pair in rare_pairs(rows))
     candidate = F.col("text").rlike(f"(?<!{WORD})(?i:{rare})(?!{WORD})")
     vocabulary = sorted({word for row in rows for word in row["words"]})
     words = F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(f"{WORD}+"), F.lit(0))
