@@ -12,8 +12,6 @@ as empty; equal texts have equal fingerprints.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,24 +41,19 @@ def lexicon(docs: DataFrame, min_share: float = MIN_SHARE, max_share: float = MA
 def with_codes(docs: DataFrame, text: str, name: str, band: list[str]) -> DataFrame:
     """Add the codes of a text column as an array of ints, one per subset."""
     listed = ", ".join(f"'{term}'" for term in band) or "NULL"  # terms have no quotes
-    docs = docs.withColumn("terms", terms(F.col(text))).withColumn("kept", F.expr(f"filter(terms, term -> term IN ({listed}))"))
+    docs = docs.withColumn("terms", terms(F.col(text)))
+    docs = docs.withColumn("kept", F.expr(f"filter(terms, term -> term IN ({listed}))"))
     chosen = F.when(F.size("kept") >= MIN_TERMS, F.col("kept")).otherwise(F.col("terms"))
     docs = docs.withColumn("kept", F.array_sort(F.transform(chosen, lambda term: F.xxhash64(term))))
     for size in SIZES:
         docs = docs.withColumn("terms", F.expr(f"filter(kept, x -> shiftrightunsigned(x, 8) % {size} = 0)"))
-        subsets = F.sequence(F.lit(0), F.lit(SUBSETS - 1))
-        docs = docs.withColumn(f"codes_{size}", F.transform(subsets, _code(F.col("terms"))))
-    return docs.withColumn(name, F.concat(*(f"codes_{size}" for size in SIZES))).drop(
-        "terms", "kept", *(f"codes_{size}" for size in SIZES)
-    )
-
-
-def _code(kept: Column) -> Callable[[Column], Column]:
-    def code(subset: Column) -> Column:
-        own = F.filter(kept, lambda x: F.pmod(x, F.lit(SUBSETS)) == subset)
-        return F.when(F.size(own) > 0, F.xxhash64(own).bitwiseAND(0xFFFF)).otherwise(EMPTY).cast("int")
-
-    return code
+        docs = docs.withColumn(
+            f"codes_{size}",
+            F.expr(f"transform(sequence(0, {SUBSETS - 1}), i -> xxhash64(filter(terms, x -> x & {SUBSETS - 1} = i)))"),
+        )
+    every = F.concat(*(f"codes_{size}" for size in SIZES))
+    code = lambda x: F.when(x == F.xxhash64(F.array().cast("array<long>")), EMPTY).otherwise(x.bitwiseAND(0xFFFF)).cast("int")
+    return docs.withColumn(name, F.transform(every, code)).drop("terms", "kept", *(f"codes_{size}" for size in SIZES))
 
 
 def written(codes: str) -> Column:
@@ -72,7 +65,8 @@ def written(codes: str) -> Column:
 
 def likeness(one: str, other: str) -> Column:
     """Share of equal codes among the subsets that have terms in either text; 1 if none has."""
-    pairs = F.filter(F.arrays_zip(F.col(one).alias("a"), F.col(other).alias("b")), lambda x: F.greatest(x["a"], x["b"]) != EMPTY)
+    both = F.arrays_zip(F.col(one).alias("a"), F.col(other).alias("b"))
+    pairs = F.filter(both, lambda x: F.greatest(x["a"], x["b"]) != EMPTY)
     equal = F.size(F.filter(pairs, lambda x: x["a"] == x["b"]))
     return F.when(F.size(pairs) == 0, 1.0).otherwise(equal / F.size(pairs))
 
