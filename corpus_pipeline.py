@@ -36,8 +36,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 def redact_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Replace secrets by a mark and count the characters anew; other texts stay as they are."""
     text = F.coalesce("text", F.lit(""))
-    found = docs.withColumn("_known", secrets.known_forms(text)).withColumn("_spans", secrets.all_spans(text, F.col("_known")))
-    clean = found.withColumn("text", F.when(F.size("_spans") > 0, secrets.redacted(F.col("text"), F.col("_spans"))).otherwise(F.col("text")))
+    found = docs.withColumn("_known", secrets.known_forms(text))
+    found = found.withColumn("_spans", secrets.all_spans(text, F.col("_known")))
+    clean = found.withColumn("text", secrets.redacted(F.col("text"), F.col("_spans")))
     length = F.when(F.size("_spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return clean.withColumn("n_chars", length).select(docs.columns)
 

@@ -52,7 +52,8 @@ def with_codes(docs: DataFrame, text: str, name: str, band: list[str]) -> DataFr
             F.expr(f"transform(sequence(0, {SUBSETS - 1}), i -> xxhash64(filter(terms, x -> x & {SUBSETS - 1} = i)))"),
         )
     every = F.concat(*(f"codes_{size}" for size in SIZES))
-    code = lambda x: F.when(x == F.xxhash64(F.array().cast("array<long>")), EMPTY).otherwise(x.bitwiseAND(0xFFFF)).cast("int")
+    of_none = F.xxhash64(F.array().cast("array<long>"))
+    code = lambda x: F.when(x == of_none, EMPTY).otherwise(x.bitwiseAND(0xFFFF)).cast("int")
     return docs.withColumn(name, F.transform(every, code)).drop("terms", "kept", *(f"codes_{size}" for size in SIZES))
 
 

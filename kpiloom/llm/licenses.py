@@ -1,13 +1,14 @@
 """Licence notices in texts, through a positional index of rare words.
 
-Templates are the wordings of licence notices.  The index has the positions of every template word, and for each template
-the rarest two neighbouring words of its key phrase, by inverse document frequency among the templates; single ones, such as
-"by", are too common in texts.  Only texts with such a pair are cut into words.  Each of their words that a template has votes for the place where the template would start; the
-votes for one place are combined as bits.  A notice is found where all words of the key phrase have voted.  Its score
-is the share of the template's words found in place.
-
-Words are runs of ASCII letters, digits and all characters beyond ASCII, with A-Z in lower case; they count from 0.
-Null texts count as empty.  Rows that share a doc_id count as one text.
+Templates are the wordings of licence notices.  The index has the positions of every template word, and for each
+template the rarest two neighbouring words of its key phrase, by inverse document frequency among the templates;
+single ones, such as "by", are too common in texts.  Only texts with such a pair are cut into words.  Each of
+their words that a template has votes for the place where the template would start; the votes for one place are
+combined as bits.  A notice is found where all words of the key phrase have voted.  Its score is the share of
+the template's words found in place.
+
+Words are runs of ASCII letters, digits and all characters beyond ASCII, with A-Z in lower case; they count from
+0.  Null texts count as empty.  Rows that share a doc_id count as one text.
 """
 
 from __future__ import annotations
@@ -31,17 +32,48 @@ PHRASES = [
 
 # Notices: label, wording, and the key phrase that has to stand in its place.  At most 60 words each.
 NOTICES = [
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction", "permission is hereby granted free of charge"),
+    (
+        "mit",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and "
+        "associated documentation files the software to deal in the software without restriction",
+        "permission is hereby granted free of charge",
+    ),
     ("mit", "licensed under the mit license", "mit license"),
     ("apache-2", "licensed under the apache license version 2 0", "apache license version 2"),
     ("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
     ("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
-    ("lgpl-3", "licensed under the gnu lesser general public license version 3", "gnu lesser general public license version 3"),
-    ("agpl-3", "licensed under the gnu affero general public license version 3", "gnu affero general public license version 3"),
-    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "redistribution and use in source and binary forms"),
-    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "permission to use copy modify and or distribute this software"),
-    ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
+    (
+        "lgpl-3",
+        "licensed under the gnu lesser general public license version 3",
+        "gnu lesser general public license version 3",
+    ),
+    (
+        "agpl-3",
+        "licensed under the gnu affero general public license version 3",
+        "gnu affero general public license version 3",
+    ),
+    (
+        "mpl-2",
+        "this source code form is subject to the terms of the mozilla public license v 2 0",
+        "mozilla public license v 2",
+    ),
+    (
+        "bsd",
+        "redistribution and use in source and binary forms with or without modification are permitted "
+        "provided that the following conditions are met",
+        "redistribution and use in source and binary forms",
+    ),
+    (
+        "isc",
+        "permission to use copy modify and or distribute this software for any purpose with or without fee "
+        "is hereby granted",
+        "permission to use copy modify and or distribute this software",
+    ),
+    (
+        "unlicense",
+        "this is free and unencumbered software released into the public domain",
+        "free and unencumbered software",
+    ),
     ("cc0", "licensed under cc0 1 0", "cc0 1 0"),
     ("cc-by", "licensed under cc by 4 0", "cc by 4"),
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
@@ -107,6 +139,7 @@ def scan(docs: DataFrame) -> DataFrame:
     )
     there = F.col("bits").bitwiseAND(F.col("key_bits")) == F.col("key_bits")
     phrase = there & F.col("exact")
+    share = F.bit_count("bits") / F.col("length")
     joined = lambda labels: F.array_join(F.array_sort(F.collect_set(labels)), ",")
     return votes.groupBy("doc_id").agg(
         F.max("n_words").cast("long").alias("n_words"),
@@ -115,5 +148,5 @@ def scan(docs: DataFrame) -> DataFrame:
         F.max(F.when(phrase, F.col("start"))).cast("long").alias("last_word"),
         joined(F.when(phrase, F.col("label"))).alias("base_labels"),
         joined(F.when(there, F.col("label"))).alias("labels"),
-        F.coalesce(F.max(F.when(there & ~F.col("exact"), F.bit_count("bits") / F.col("length"))), F.lit(0.0)).alias("score"),
+        F.coalesce(F.max(F.when(there & ~F.col("exact"), share)), F.lit(0.0)).alias("score"),
     )

@@ -1,15 +1,16 @@
 """Near-duplicate documents by BagMinHash signatures of their word shingles.
 
-A text is a multiset of five-word shingles.  Each shingle runs Poisson processes over its weight axis, cut
-into dyadic intervals: points have a time, a weight and a signature slot, and count where the weight lies
-below the shingle's number of occurrences.  A slot keeps its earliest time.  Two texts agree in a slot with a
-probability equal to their weighted Jaccard similarity.  Points come from hashes of the shingle, so only
-the few earliest have to be made.
-
-Signatures are cut into bands.  Texts with an equal band form a bucket with one leader.  Each text is compared with the
-leaders that it shares most bands with, and the exact overlap of the multisets decides, unless their signatures already differ too much.  Rounds with other leaders follow, for texts that are still in
-different classes, until a round finds no new link.  So large groups cost a row per text and round, and
-never all their pairs.
+A text is a multiset of five-word shingles.  Each shingle runs Poisson processes over its weight axis, cut into
+dyadic intervals: points have a time, a weight and a signature slot, and count where the weight lies below the
+shingle's number of occurrences.  A slot keeps its earliest time.  Two texts agree in a slot with a probability
+equal to their weighted Jaccard similarity.  Points come from hashes of the shingle, so only the few earliest
+have to be made.
+
+Signatures are cut into bands.  Texts with an equal band form a bucket with one leader.  Each text is compared
+with the leaders that it shares most bands with, and the exact overlap of the multisets decides, unless their
+signatures already differ too much.  Rounds with other leaders follow, for texts that are still in different
+classes, until a round finds no new link.  So large groups cost a row per text and round, and never all their
+pairs.
 
 Texts that differ only in case, punctuation or white space are copies: one of them stands for all.  Null and
 empty texts are copies of each other.  An empty table gives an empty result.

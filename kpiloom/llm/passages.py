@@ -161,7 +161,8 @@ def repeated(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SI
     spans = pairs.select("doc_id", "other_id", F.explode_outer(chains_column("at", "other_at")).alias("span"))
     spans = stored(spans.where(f"span.a_last - span.a + {SEED_WORDS} >= {least}"), "chains")
     texts = docs.select("doc_id", "text")
-    both = spans.join(texts, "doc_id").join(texts.withColumnsRenamed({"doc_id": "other_id", "text": "other"}), "other_id")
+    others = texts.withColumnsRenamed({"doc_id": "other_id", "text": "other"})
+    both = spans.join(texts, "doc_id").join(others, "other_id")
     aligned = both.select("doc_id", "other_id", align_column("text", "other", "span").alias("found"))
     return stored(aligned, "passages").select("doc_id", "other_id", "found.*").where(
         (F.col("similarity") >= similarity) & (F.col("end") - F.col("start") >= min_words)

@@ -176,7 +176,10 @@ def _spans(found: Column, order: int, kind: str) -> Column:
     return F.transform(
         found,
         lambda row: F.struct(
-            row["start"].alias("start"), F.lit(order).alias("kind_order"), row["end"].alias("end"), F.lit(kind).alias("kind")
+            row["start"].alias("start"),
+            F.lit(order).alias("kind_order"),
+            row["end"].alias("end"),
+            F.lit(kind).alias("kind"),
         ),
     ).cast(SPANS)
 
@@ -192,7 +195,8 @@ def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
 
     def add(state: Column, span: Column) -> Column:
         before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        longer = F.when(span["start"] < state["at"], state["text"]).otherwise(F.concat(state["text"], before, F.lit(mark)))
+        marked = F.concat(state["text"], before, F.lit(mark))
+        longer = F.when(span["start"] < state["at"], state["text"]).otherwise(marked)
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), longer.alias("text"))
 
     rest = lambda state: F.concat(state["text"], F.substring(text, state["at"] + 1, F.length(text)))

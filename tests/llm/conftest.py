@@ -18,7 +18,8 @@ def documents(spark):
 
     def build(texts, first=0):
         rows = [(first + i, text, "en", "s", len(text or ""), "x") for i, text in enumerate(texts)]
-        return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, key string")
+        columns = "doc_id long, text string, lang string, source string, n_chars long, key string"
+        return spark.createDataFrame(rows, columns)
 
     return build
 

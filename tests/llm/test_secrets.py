@@ -40,7 +40,8 @@ def plain_scan(text):
 
 
 def scan(docs):
-    known = docs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("known", secrets.known_forms(F.col("text")))
+    known = docs.withColumn("text", F.coalesce("text", F.lit("")))
+    known = known.withColumn("known", secrets.known_forms(F.col("text")))
     return known.withColumn("spans", secrets.all_spans(F.col("text"), F.col("known")))
 
 
@@ -51,7 +52,7 @@ def test_known_forms_match_a_plain_scan(documents):
 
 
 def test_random_strings_are_found_and_words_are_not(documents):
-    rows = {row.doc_id: row.found for row in scan(documents(TEXTS)).select("doc_id", secrets.written(F.col("spans")).alias("found")).collect()}
+    rows = dict(scan(documents(TEXTS)).select("doc_id", secrets.written(F.col("spans"))).collect())
     at = TEXTS[6].index(KEY64)
     assert f"random:{at}:{at + len(KEY64)}" in rows[6]
     assert "random" in rows[5]  # the upper-case hex number
@@ -59,7 +60,7 @@ def test_random_strings_are_found_and_words_are_not(documents):
 
 
 def test_redaction_leaves_the_rest(documents):
-    rows = {row.doc_id: row.clean for row in scan(documents(TEXTS)).select("doc_id", secrets.redacted(F.col("text"), F.col("spans")).alias("clean")).collect()}
+    rows = dict(scan(documents(TEXTS)).select("doc_id", secrets.redacted(F.col("text"), F.col("spans"))).collect())
     assert rows[0] == rows[1] == ""
     assert rows[2] == 'ünï [secret]" and token="short" then [secret]'
     assert rows[7] == TEXTS[7]
