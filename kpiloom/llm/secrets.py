@@ -29,7 +29,8 @@ FORMS = [
 ]
 RANDOM = "random"
 KEY_CHARS = 20
-KEY = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{KEY_CHARS},}}+"
+# An equals sign is part of a key only as padding at its end; in name=value both sides are strings of their own.
+KEY = rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{KEY_CHARS},}}+(?:=++(?![A-Za-z0-9+/_-]))?+"
 
 ALPHABETS = [
     "0123456789abcdef",
@@ -127,7 +128,6 @@ def random_strings(text: Column) -> Column:
         return F.least(2 * F.least(_upper_tail(few), hex_only), F.lit(1.0))
 
     rows = _with(matches(text, KEY), signs=lambda row: F.translate(F.rtrim(row["value"], F.lit("=")), "-_", "+/"))
-    rows = F.filter(rows, lambda row: F.length(row["signs"]) >= KEY_CHARS)
     rows = _with(rows, n=lambda row: F.length(row["signs"]), alphabet=alphabet)
     rows = _with(
         rows,

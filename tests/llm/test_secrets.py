@@ -59,6 +59,15 @@ def test_random_strings_are_found_and_words_are_not(documents):
     assert "random" not in rows[7] + rows[8] + rows[9]
 
 
+def test_values_after_an_equals_sign_are_found(documents):
+    names = ["client_key", "AccountKey", "https://example.org/file?sig", "A_RATHER_LONG_NAME_FOR_A_PRIVATE_KEY"]
+    texts = [f"{name}={KEY64}{end}" for name in names for end in ("", "==", "&x=1")]
+    rows = dict(scan(documents(texts)).select("doc_id", secrets.redacted(F.col("text"), F.col("spans"))).collect())
+    assert [rows[i] for i in range(len(texts))] == [
+        f"{name}=[secret]{end}" for name in names for end in ("", "", "&x=1")
+    ]
+
+
 def test_redaction_leaves_the_rest(documents):
     rows = dict(scan(documents(TEXTS)).select("doc_id", secrets.redacted(F.col("text"), F.col("spans"))).collect())
     assert rows[0] == rows[1] == ""
