@@ -223,7 +223,7 @@ def slot_starts(first: _dt.date, last: _dt.date) -> list[_dt.date]:
             monday += _dt.timedelta(days=7)
         out.extend(s for s in starts if s <= last)
         month = _dt.date(month.year + (month.month == 12), month.month % 12 + 1, 1)
-    return [s for s in out if _slot_end_py(s) >= first]
+    return [s for s in out if slot_end_day(s) >= first]
 
 
 def _slot_index_py(start: _dt.date) -> int:
@@ -233,7 +233,8 @@ def _slot_index_py(start: _dt.date) -> int:
     return min((monday - week0).days // 7, MAX_SLOTS - 1)
 
 
-def _slot_end_py(start: _dt.date) -> _dt.date:
+def slot_end_day(start: _dt.date) -> _dt.date:
+    """Last day of the slot that starts at ``start``."""
     last_day = _dt.date(start.year, start.month, _pycal.monthrange(start.year, start.month)[1])
     n = _slot_index_py(start)
     if n >= MAX_SLOTS - 1:

@@ -324,8 +324,8 @@ def activity_report_of(tables: Tables, first: dt.date = REPORT_FIRST_DAY,
     lo, hi = starts[0], starts[-1]
     in_span = F.col("week_start").between(F.lit(lo), F.lit(hi))
 
-    # A slot has seven days at most; the bound keeps older and later rows out of the dedup.
-    events = route_events(tables, days=(lo, hi + dt.timedelta(days=7)))
+    # The bound keeps older and later rows out of the dedup.
+    events = route_events(tables, days=(lo, cal.slot_end_day(hi) + dt.timedelta(days=1)))
     counts = slot_counts(events).filter(in_span)
     plans = person_plans(tables.plan_rows, ROUTE_NAMES).filter(in_span)
     staff = staff_current(tables.staff_master).select("staff_id", "team", "section")

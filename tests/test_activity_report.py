@@ -1,3 +1,5 @@
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from kpiloom.plans import activity
@@ -68,3 +70,13 @@ def test_role_weeks_add_up_to_role_days(spark, sf001):
     joined = weekly.join(daily, ["m", "role_group", "kpi"], "full")
     assert joined.filter(F.coalesce("w", F.lit(0)) != F.coalesce("d", F.lit(0))).count() == 0
     assert weekly.count() > 0
+
+
+def test_last_slot_of_a_six_week_month_is_whole(spark, sf001):
+    tables = Tables(spark, sf001)
+    first, last = dt.date(2026, 8, 1), dt.date(2026, 8, 31)
+    events = activity.route_events(tables).filter(F.to_date("at").between(dt.date(2026, 8, 24), last))
+    assert events.filter(F.to_date("at") == last).count() > 0
+    report = activity.activity_report_of(tables, first, last).filter(
+        (F.col("level") == "company") & (F.col("week_start") == dt.date(2026, 8, 24)) & ~F.col("kpi").endswith("_rate"))
+    assert report.agg(F.sum("actual")).first()[0] == events.filter(F.col("staff_id").isNotNull()).count()
