@@ -6,11 +6,11 @@ shingle's number of occurrences.  A slot keeps its earliest time.  Two texts agr
 equal to their weighted Jaccard similarity.  Points come from hashes of the shingle, so only the few earliest
 have to be made.
 
-Signatures are cut into bands.  Texts with an equal band form a bucket with one leader.  Each text is compared
-with the leaders that it shares most bands with, and the exact overlap of the multisets decides, unless their
-signatures already differ too much.  Rounds with other leaders follow, for texts that are still in different
-classes, until a round finds no new link.  So large groups cost a row per text and round, and never all their
-pairs.
+Signatures are cut into bands, and texts with an equal band form a bucket.  All pairs of a bucket are compared unless
+they are in one class already: the exact overlap of the multisets decides, or their signatures where these differ
+too much.  Large buckets are first reduced in rounds, in which each text is compared with a few leaders only.  So a
+large group of near duplicates costs a row per text and round.  A large group of texts that are alike, but not enough,
+costs all its pairs.
 
 Texts that differ only in case, punctuation or white space are copies: one of them stands for all.  Null and
 empty texts are copies of each other.  An empty table gives an empty result.
@@ -34,6 +34,7 @@ BANDS = 25
 BAND_SLOTS = 5
 SLOTS = BANDS * BAND_SLOTS
 LEADERS = 2  # that a text is compared with in each round
+FEW_PAIRS = 4  # for each row of the buckets: so many are compared without leaders
 MARGIN = 0.17  # between signature estimate and similarity: almost five standard deviations
 
 
@@ -131,18 +132,23 @@ def classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     buckets = copies.select(F.col("doc_id").alias("node"), F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
     buckets = stored(buckets.join(shared, "bucket"), "buckets")
-    links = roots = None
+    links = roots = before = None
     turn = 0
     while True:
-        pairs = _alike(_led(buckets, roots, turn), slots, threshold - MARGIN)
-        if pairs.isEmpty():
+        members = _unsettled(buckets, roots)
+        rows, left = _open_pairs(members)
+        if not left:
             break
+        # Leaders are worth a round while they settle at least half of the pairs.
+        in_full = left <= FEW_PAIRS * rows or (before is not None and left > before / 2)
+        pairs = _alike(_all_pairs(members) if in_full else _led(members, turn), slots, threshold - MARGIN)
         found = _links(pairs, docs.select("doc_id", "text"), threshold)
-        if found.isEmpty():
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            roots = stored(components(links), "classes")
+        if in_full:
             break
-        links = found if links is None else links.union(found)
-        roots = stored(components(links), "classes")
-        turn += 1
+        before, turn = left, turn + 1
     grouped = copies.select("content", F.col("doc_id").alias("node"))
     if roots is not None:
         grouped = grouped.join(roots, "node", "left")
@@ -154,14 +160,31 @@ def classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     )
 
 
-def _led(buckets: DataFrame, roots: DataFrame | None, turn: int) -> DataFrame:
-    """Pairs of each text with this turn's leader of its buckets, unless they are in one class already."""
+def _unsettled(buckets: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """Members of the buckets that hold several classes, with their class as ``root``."""
     if roots is None:
-        members = buckets.withColumn("root", F.col("node"))
-    else:
-        members = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        split = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-        members = members.join(split.where("low < high").select("bucket"), "bucket")
+        return buckets.withColumn("root", F.col("node"))
+    members = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    split = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    return stored(members.join(split.where("low < high").select("bucket"), "bucket"), "members")
+
+
+def _open_pairs(members: DataFrame) -> tuple[int, float]:
+    """Number of members, and of pairs that share a bucket but no class."""
+    sizes = members.groupBy("bucket", "root").agg(F.count("*").cast("double").alias("n"))
+    sizes = sizes.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
+    total = sizes.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()
+    return int(total[0] or 0), total[1] or 0.0
+
+
+def _all_pairs(members: DataFrame) -> DataFrame:
+    """All pairs that share a bucket but no class."""
+    one, other = (members.select("bucket", F.col("node").alias(x), F.col("root").alias(f"root_{x}")) for x in ("a", "b"))
+    return one.join(other, "bucket").where("a > b and root_a <> root_b").select("a", "b").distinct()
+
+
+def _led(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs of each text with the nearest of this turn's leaders of its buckets, unless they are in one class."""
     rank = F.xxhash64("node", F.lit(turn)) if turn else F.col("node")
     leaders = members.groupBy("bucket").agg(F.min(F.struct(rank.alias("rank"), "node", "root")).alias("leader"))
     shared = members.join(leaders, "bucket").where("root <> leader.root")

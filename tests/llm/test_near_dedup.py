@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from kpiloom.llm import near_dedup
 from kpiloom.llm.components import components
@@ -48,6 +49,25 @@ def test_classes_match_all_pairs(documents):
     assert result(documents(texts)) == brute_force(texts)
 
 
+def template_texts():
+    """Made-up texts from one template, too different to be copies, and a close copy of two of them."""
+    generator = random.Random(50)
+    words = lambda n: [f"w{generator.randrange(10**6)}" for _ in range(n)]
+    common = [words(16) for _ in range(5)]
+    choices = [[words(10), words(10)] for _ in range(4)]
+    texts = [sum((common[k] + choices[k][i >> k & 1] for k in range(4)), []) + common[4] for i in range(16)]
+    texts += [[*text[:2], "changed", *text[3:]] for text in texts[14:]]
+    return [" ".join(text) for text in texts]
+
+
+@pytest.mark.parametrize("few_pairs", [near_dedup.FEW_PAIRS, 0])
+def test_close_pairs_within_a_template_are_found(documents, monkeypatch, few_pairs):
+    monkeypatch.setattr(near_dedup, "FEW_PAIRS", few_pairs)
+    texts = template_texts()
+    assert brute_force(texts) == {*((i, i) for i in range(16)), (16, 14), (17, 15)}
+    assert result(documents(texts)) == brute_force(texts)
+
+
 def test_odd_documents(odd_documents):
     texts = [row.text for row in odd_documents.orderBy("doc_id").collect()]
     assert result(odd_documents) == brute_force(texts)
