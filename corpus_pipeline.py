@@ -1,11 +1,14 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, source_dir) and works on all documents that the stage before it kept.  All but the last
-return the columns of ``documents``.  Null texts count as empty.
+return the columns of ``documents``.  Null texts count as empty.  Stages that drop copies tell rows apart by a key of
+their own, so rows without a doc_id, or with one that others have too, are kept or dropped each by its text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,15 +25,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 def drop_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    kept = exact_dedup.duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    return _kept(docs, exact_dedup.duplicates)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of each class of near duplicates."""
     queries.use_small_batches(spark)
-    kept = near_dedup.classes(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    return _kept(docs, near_dedup.classes)
+
+
+def _kept(docs: DataFrame, groups: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that stand for their group.  Row keys are written once, as they can differ when computed again."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    kept = groups(rows.select(F.col("_row").alias("doc_id"), "text")).where("kept")
+    return rows.join(kept.select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -44,3 +44,14 @@ def test_secrets_are_redacted_only(spark, documents):
 def test_whole_run(spark, folder):
     pieces = corpus_pipeline.run(spark, folder).collect()
     assert {row.doc_id for row in pieces if row.doc_id < 30} == {0, 1, 2, 3, 4, 8}
+
+
+def test_rows_without_an_id_of_their_own_are_judged_by_text(spark, documents):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(None, "clean and unique"), (None, text), (7, text), (7, text), (7, "another text"), (None, None), (8, "")]
+    docs = documents([text for _, text in rows]).drop("doc_id")
+    docs = spark.createDataFrame([(i, *row) for (i, _), row in zip(rows, docs.collect())], documents([]).schema)
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies):
+        kept = stage(spark, docs, "").collect()
+        assert sorted(row.text or "" for row in kept) == ["", "another text", "clean and unique", text]
+        assert {(row.doc_id, row.text) for row in kept} <= {*rows}
