@@ -4,7 +4,8 @@ Seeds are runs of SEED_WORDS words; of every WINDOW neighbouring ones that with
 passages have equal seeds.  Each occurrence of a seed is matched with the first document that has it, which
 keeps the matches as few as the occurrences, however many documents share a passage.  The matches of two documents are
 chained in order of both texts: a Fenwick tree gives the best chain that a match can extend, less a cost for
-the words skipped.  Chains are then widened and aligned word by word, and kept if long and similar enough.
+the words skipped, and chains are cut where no seed matches for long.  Each chain is widened as far as the texts match and
+aligned word by word.  Its longest stretches that are similar enough are passages, each by itself.
 
 Words are compared without case and punctuation.  Null, empty and short texts have no passages; repeats within a text
 don't count.  Rows that share a doc_id count as one text's rows each.
@@ -12,11 +13,12 @@ don't count.  Rows that share a doc_id count as one text's rows each.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from difflib import SequenceMatcher
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructType
 
@@ -29,6 +31,7 @@ SEED_WORDS = 6
 WINDOW = 12
 MATCH_SCORE = 10.0
 SKIP_COST = 0.1  # for each word skipped in either text
+MAX_GAP = 50  # words from one seed of a chain to the next
 
 SEEDS = pa.list_(pa.struct([("seed", pa.int64()), ("at", pa.int32())]))
 
@@ -82,12 +85,16 @@ def chains(matches: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
         chain = [int(np.argmax(score))]
         while before[chain[-1]] >= 0:
             chain.append(before[chain[-1]])
-        (a, b), (a_last, b_last) = matches[chain[-1]], matches[chain[0]]
         if len(chain) == 1:
             break
-        found.append((a, a_last, b, b_last))
-        # Other chains lie outside this one.
-        matches = [(x, y) for x, y in matches if not (a <= x <= a_last or b <= y <= b_last)]
+        places = [matches[i] for i in reversed(chain)]
+        cuts = [i for i in range(1, len(places)) if max(np.subtract(places[i], places[i - 1])) > MAX_GAP]
+        for start, end in zip([0, *cuts], [*cuts, len(places)]):
+            (a, b), (a_last, b_last) = places[start], places[end - 1]
+            if end - start > 1:
+                found.append((a, a_last, b, b_last))
+            # Other chains lie outside this one.
+            matches = [(x, y) for x, y in matches if not (a <= x <= a_last or b <= y <= b_last)]
     return found
 
 
@@ -102,14 +109,34 @@ def chains_column(ones: pa.Array, others: pa.Array) -> pa.Array:
     return pa.array(spans, pa.list_(pa.struct([(name, pa.int32()) for name in SPAN.names])))
 
 
-def align(one: np.ndarray, other: np.ndarray, span: dict) -> tuple[int, int, int, int, float] | None:
-    """The passage around a chain: start and end in both texts, and its similarity."""
-    margin = SEED_WORDS + WINDOW
-    a, b = max(span["a"] - margin, 0), max(span["b"] - margin, 0)
-    x = one[a : span["a_last"] + SEED_WORDS + margin]
-    y = other[b : span["b_last"] + SEED_WORDS + margin]
-    # Long equal parts need no search: from the chain's first seed on, and back from its last one.
-    head, tail = span["a"] - a, span["b"] - b
+def align(one: np.ndarray, other: np.ndarray, span: dict, min_words: int, similarity: float) -> list[tuple]:
+    """The passages around a chain: start and end in both texts, and their similarity."""
+    before = after = min_words
+    while True:
+        a, b = max(span["a"] - before, 0), max(span["b"] - before, 0)
+        x = one[a : span["a_last"] + SEED_WORDS + after]
+        y = other[b : span["b_last"] + SEED_WORDS + after]
+        parts = equal_parts(x, y, span["a"] - a, span["b"] - b)
+        # Widen a side while its outer half still matches and both texts go on.
+        (first, _, _), (last, _, size) = parts[0], parts[-1]
+        wider = min(a, b) > 0 and first < before // 2
+        longer = a + len(x) < len(one) and b + len(y) < len(other) and last + size > len(x) - after // 2
+        if not wider and not longer:
+            break
+        before, after = before * (1 + wider), after * (1 + longer)
+    found = [(a + i, a + j, b + k, b + m, share) for i, j, k, m, share in similar_parts(parts, min_words, similarity)]
+    return [row for row in found if row[0] < span["a_last"] + SEED_WORDS and row[1] > span["a"]]
+
+
+def equal_parts(x: np.ndarray, y: np.ndarray, head: int, tail: int) -> list[tuple[int, int, int]]:
+    """Runs of equal words in order: where they start in both texts, and their length.
+
+    One run covers ``head`` and ``tail``.  Long equal parts need no search.
+    """
+    back = min(head, tail)
+    differ = np.flatnonzero(x[head - back : head] != y[tail - back : tail])
+    back -= int(differ[-1]) + 1 if len(differ) else 0
+    head, tail = head - back, tail - back
     size = min(len(x) - head, len(y) - tail)
     differ = np.flatnonzero(x[head : head + size] != y[tail : tail + size])
     same = int(differ[0]) if len(differ) else size
@@ -117,10 +144,44 @@ def align(one: np.ndarray, other: np.ndarray, span: dict) -> tuple[int, int, int
     for x_from, x_to, y_from, y_to in ((0, head, 0, tail), (head + same, len(x), tail + same, len(y))):
         matcher = SequenceMatcher(None, x[x_from:x_to].tolist(), y[y_from:y_to].tolist(), autojunk=False)
         parts += [(x_from + i, y_from + j, n) for i, j, n in matcher.get_matching_blocks() if n > 2]
-    start, end = min(parts), max(parts)
-    length = max(end[0] + end[2] - start[0], end[1] + end[2] - start[1])
-    similarity = sum(n for _, _, n in parts) / length
-    return a + start[0], a + end[0] + end[2], b + start[1], b + end[1] + end[2], similarity
+    return sorted(parts)
+
+
+def similar_parts(parts: list[tuple[int, int, int]], min_words: int, similarity: float) -> list[tuple]:
+    """The longest stretches of equal runs that are long and similar enough, none within another."""
+    if not parts:
+        return []
+    at, to, size = np.array([p[0] for p in parts]), np.array([p[1] for p in parts]), np.array([p[2] for p in parts])
+    equal = np.concatenate([[0], np.cumsum(size)])
+
+    def measured(i: int, j: int | np.ndarray) -> tuple:
+        """Words in the first text, and the share of equal ones, from run i to run j."""
+        words = at[j] + size[j] - at[i]
+        return words, (equal[j + 1] - equal[i]) / np.maximum(words, to[j] + size[j] - to[i])
+
+    best = (0, 0, 0)
+    for i in range(len(parts)):
+        if at[-1] + size[-1] - at[i] <= best[0]:
+            break
+        words, share = measured(i, np.arange(i, len(parts)))
+        fits = np.flatnonzero((words >= min_words) & (share >= similarity))
+        if len(fits):
+            best = max(best, (int(words[fits[-1]]), i, i + int(fits[-1])))
+    words, i, j = best
+    if not words:
+        return []
+    # An outer run belongs to the passage only if it is similar together with the gap before it.
+    while i < j and measured(i, j - 1)[0] >= min_words and size[j] < similarity * (
+        max(at[j] - at[j - 1] - size[j - 1], to[j] - to[j - 1] - size[j - 1]) + size[j]
+    ):
+        j -= 1
+    while i < j and measured(i + 1, j)[0] >= min_words and size[i] < similarity * (
+        max(at[i + 1] - at[i], to[i + 1] - to[i])
+    ):
+        i += 1
+    row = (int(at[i]), int(at[j] + size[j]), int(to[i]), int(to[j] + size[j]), float(measured(i, j)[1]))
+    rest = [similar_parts(x, min_words, similarity) for x in (parts[:i], parts[j + 1 :])]
+    return [*rest[0], row, *rest[1]]
 
 
 ALIGNED = StructType()
@@ -129,12 +190,18 @@ for name in ("start", "end", "other_start", "other_end"):
 ALIGNED = ALIGNED.add("similarity", DoubleType())
 
 
-@F.arrow_udf(ALIGNED)
-def align_column(ones: pa.Array, others: pa.Array, spans: pa.Array) -> pa.Array:
-    of = lambda text: word_hashes().of(plain_words(text.as_py()))
-    rows = [align(of(one), of(other), span.as_py()) for one, other, span in zip(ones, others, spans)]
-    kinds = [(name, pa.int32()) for name in ALIGNED.names[:-1]]
-    return pa.array(rows, pa.struct([*kinds, ("similarity", pa.float64())]))
+def align_column(min_words: int, similarity: float) -> Callable[..., Column]:
+    @F.arrow_udf(ArrayType(ALIGNED))
+    def aligned(ones: pa.Array, others: pa.Array, spans: pa.Array) -> pa.Array:
+        of = lambda text: word_hashes().of(plain_words(text.as_py()))
+        rows = [
+            align(of(one), of(other), span.as_py(), min_words, similarity)
+            for one, other, span in zip(ones, others, spans)
+        ]
+        kinds = [(name, pa.int32()) for name in ALIGNED.names[:-1]]
+        return pa.array(rows, pa.list_(pa.struct([*kinds, ("similarity", pa.float64())])))
+
+    return aligned
 
 
 def repeated(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY) -> DataFrame:
@@ -157,13 +224,12 @@ def repeated(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SI
         .agg(F.collect_list("at").alias("at"), F.collect_list("other_at").alias("other_at"))
         .where(F.size("at") > 1)
     )
-    least = min_words - 2 * WINDOW  # between the first and the last seed of a passage of that length
     spans = pairs.select("doc_id", "other_id", F.explode_outer(chains_column("at", "other_at")).alias("span"))
+    least = min_words - 2 * WINDOW  # between the first and the last seed of a passage of that length
     spans = stored(spans.where(f"span.a_last - span.a + {SEED_WORDS} >= {least}"), "chains")
     texts = docs.select("doc_id", "text")
     others = texts.withColumnsRenamed({"doc_id": "other_id", "text": "other"})
     both = spans.join(texts, "doc_id").join(others, "other_id")
-    aligned = both.select("doc_id", "other_id", align_column("text", "other", "span").alias("found"))
-    return stored(aligned, "passages").select("doc_id", "other_id", "found.*").where(
-        (F.col("similarity") >= similarity) & (F.col("end") - F.col("start") >= min_words)
-    )
+    aligned = both.select("doc_id", "other_id", align_column(min_words, similarity)("text", "other", "span").alias("found"))
+    found = stored(aligned.where(F.size("found") > 0), "passages")
+    return found.select("doc_id", "other_id", F.inline("found")).distinct()

@@ -49,3 +49,27 @@ def test_chains_go_forward_in_both_texts():
     assert passages.chains(forward + [(12, 400), (13, 3)]) == [(0, 45, 100, 145)]
     apart = [(1000 + i * 5, i * 5) for i in range(10)]
     assert sorted(passages.chains(forward + apart)) == [(0, 45, 100, 145), (1000, 1045, 0, 45)]
+
+
+def found_in(one, other):
+    """Passages of two texts, without tables."""
+    (x, x_at), (y, y_at) = passages.seeds(" ".join(one)), passages.seeds(" ".join(other))
+    first = {seed: int(at) for seed, at in reversed([*zip(y.tolist(), y_at)])}
+    matches = [(int(at), first[seed]) for seed, at in zip(x.tolist(), x_at) if seed in first]
+    hashes = [passages.word_hashes().of([word.encode() for word in text]) for text in (one, other)]
+    rows = set()
+    for chain in passages.chains(matches):
+        span = dict(zip(passages.SPAN.names, chain))
+        rows |= {*passages.align(*hashes, span, passages.MIN_WORDS, passages.SIMILARITY)}
+    return sorted(rows)
+
+
+def test_passages_with_other_words_between_stay_apart():
+    generator = random.Random(10)
+    for gap in (40, 60, 100, 150, 250):
+        shared = [made_up_text(60, generator) for _ in range(2)]
+        one, other = (
+            made_up_text(30, generator) + shared[0] + made_up_text(gap, generator) + shared[1] for _ in range(2)
+        )
+        found = found_in(one, other)
+        assert [row[:2] for row in found] == [(30, 90), (90 + gap, 150 + gap)]
