@@ -225,8 +225,7 @@ def repeated(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SI
         .where(F.size("at") > 1)
     )
     spans = pairs.select("doc_id", "other_id", F.explode_outer(chains_column("at", "other_at")).alias("span"))
-    least = min_words - 2 * WINDOW  # between the first and the last seed of a passage of that length
-    spans = stored(spans.where(f"span.a_last - span.a + {SEED_WORDS} >= {least}"), "chains")
+    spans = stored(spans.where("span is not null"), "chains")
     texts = docs.select("doc_id", "text")
     others = texts.withColumnsRenamed({"doc_id": "other_id", "text": "other"})
     both = spans.join(texts, "doc_id").join(others, "other_id")

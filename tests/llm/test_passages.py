@@ -73,3 +73,17 @@ def test_passages_with_other_words_between_stay_apart():
         )
         found = found_in(one, other)
         assert [row[:2] for row in found] == [(30, 90), (90 + gap, 150 + gap)]
+
+
+def test_short_passages_with_edits_anywhere_are_found():
+    generator = random.Random(11)
+    found = {0: 0, 2: 0}
+    for edits in found:
+        for _ in range(200):
+            passage = made_up_text(54, generator)
+            copy = list(passage)
+            for place in generator.sample(range(3, 51), edits):
+                copy[place] = "changed"
+            one, other = (made_up_text(80, generator) + x + made_up_text(80, generator) for x in (passage, copy))
+            found[edits] += len(found_in(one, other)) == 1
+    assert found[0] == 200 and found[2] >= 190
