@@ -1,8 +1,9 @@
 """Passages that recur across documents, also when edited, by chaining shared seeds.
 
 Seeds are runs of SEED_WORDS words; of every WINDOW neighbouring ones that with the smallest hash is taken, so equal
-passages have equal seeds.  Each occurrence of a seed is matched with the first document that has it, which
-keeps the matches as few as the occurrences, however many documents share a passage.  The matches of two documents are
+passages have equal seeds.  Each occurrence of a seed is matched with the first document that has it, and each run of
+a few seeds with the first that has all the run.  So documents that share a passage meet also where others have its parts,
+and matches stay as few as the occurrences, however many documents share a passage.  The matches of two documents are
 chained in order of both texts: a Fenwick tree gives the best chain that a match can extend, less a cost for
 the words skipped, and chains are cut where no seed matches for long.  Each chain is widened as far as the texts match and
 aligned word by word.  Its longest stretches that are similar enough are passages, each by itself.
@@ -29,12 +30,11 @@ MIN_WORDS = 50
 SIMILARITY = 0.8  # share of a passage's words that stand in the other text in the same order
 SEED_WORDS = 6
 WINDOW = 12
+RUNS = (1, 2, 4)  # neighbouring seeds that are looked up together
 MATCH_SCORE = 10.0
 SKIP_COST = 0.1  # for each word skipped in either text
 MAX_GAP = 50  # words from one seed of a chain to the next
 
-SEEDS = pa.list_(pa.struct([("seed", pa.int64()), ("at", pa.int32())]))
-
 
 def seeds(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the chosen word runs and where they start."""
@@ -47,17 +47,30 @@ def seeds(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return runs[at], at
 
 
-@F.arrow_udf(ArrayType(StructType().add("seed", LongType()).add("at", IntegerType())))
+@F.arrow_udf(ArrayType(StructType().add("seed", LongType()).add("at", IntegerType()).add("last", IntegerType())))
 def seeds_column(texts: pa.Array) -> pa.Array:
-    found = [seeds(text.as_py()) for text in texts]
-    offsets = np.cumsum([0, *(len(at) for _, at in found)])
-    values, at = (np.concatenate([np.zeros(0, kind), *part]) for kind, part in zip((np.uint64, np.int64), zip(*found)))
+    """Hashes of all runs of seeds, with the places of their first and last seed."""
+    found = [seed_runs(*seeds(text.as_py())) for text in texts]
+    offsets = np.cumsum([0, *(len(at) for _, at, _ in found)])
+    kinds = (np.uint64, np.int64, np.int64)
+    values, at, last = (np.concatenate([np.zeros(0, kind), *(row[i] for row in found)]) for i, kind in enumerate(kinds))
     flat = pa.StructArray.from_arrays(
-        [pa.array(values.view(np.int64)), pa.array(at.astype(np.int32))], ["seed", "at"]
+        [pa.array(values.view(np.int64)), pa.array(at.astype(np.int32)), pa.array(last.astype(np.int32))],
+        ["seed", "at", "last"],
     )
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), flat)
 
 
+def seed_runs(values: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    runs = [length for length in RUNS if length <= len(at)]
+    none = np.zeros(0, np.int64)
+    return (
+        np.concatenate([none.view(np.uint64), *(windows(values, length) for length in runs)]),
+        np.concatenate([none, *(at[: len(at) - length + 1] for length in runs)]),
+        np.concatenate([none, *(at[length - 1 :] for length in runs)]),
+    )
+
+
 def chains(matches: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
     """Chains of matches that run forward in both texts: first and last place in one, then in the other."""
     found = []
@@ -104,8 +117,10 @@ for name in ("a", "a_last", "b", "b_last"):
 
 
 @F.arrow_udf(ArrayType(SPAN))
-def chains_column(ones: pa.Array, others: pa.Array) -> pa.Array:
-    spans = [chains([*zip(a, b)]) for a, b in zip(ones.to_pylist(), others.to_pylist())]
+def chains_column(matches: pa.Array) -> pa.Array:
+    """Chains of the matched runs' first and last seeds."""
+    ends = lambda runs: {(x["at"], x["other_at"]) for x in runs} | {(x["last"], x["other_last"]) for x in runs}
+    spans = [chains([*ends(runs)]) for runs in matches.to_pylist()]
     return pa.array(spans, pa.list_(pa.struct([(name, pa.int32()) for name in SPAN.names])))
 
 
@@ -214,17 +229,17 @@ def repeated(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SI
     occurrences = stored(occurrences.where("seed is not null and doc_id is not null"), "seeds")
     first = (
         occurrences.groupBy("seed")
-        .agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
+        .agg(F.min(F.struct("doc_id", "at", "last")).alias("first"), F.max("doc_id").alias("last"))
         .where("first.doc_id < last")
-        .select("seed", F.col("first.doc_id").alias("other_id"), F.col("first.at").alias("other_at"))
+        .selectExpr("seed", "first.doc_id AS other_id", "first.at AS other_at", "first.last AS other_last")
     )
     matches = occurrences.join(first, "seed").where("doc_id <> other_id")
     pairs = (
         matches.groupBy("doc_id", "other_id")
-        .agg(F.collect_list("at").alias("at"), F.collect_list("other_at").alias("other_at"))
-        .where(F.size("at") > 1)
+        .agg(F.collect_list(F.struct("at", "last", "other_at", "other_last")).alias("matches"))
+        .where("size(matches) > 1 OR matches[0].last > matches[0].at")
     )
-    spans = pairs.select("doc_id", "other_id", F.explode_outer(chains_column("at", "other_at")).alias("span"))
+    spans = pairs.select("doc_id", "other_id", F.explode_outer(chains_column("matches")).alias("span"))
     spans = stored(spans.where("span is not null"), "chains")
     texts = docs.select("doc_id", "text")
     others = texts.withColumnsRenamed({"doc_id": "other_id", "text": "other"})

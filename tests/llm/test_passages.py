@@ -87,3 +87,12 @@ def test_short_passages_with_edits_anywhere_are_found():
             one, other = (made_up_text(80, generator) + x + made_up_text(80, generator) for x in (passage, copy))
             found[edits] += len(found_in(one, other)) == 1
     assert found[0] == 200 and found[2] >= 190
+
+
+def test_documents_meet_where_earlier_ones_have_parts_of_their_passage(documents):
+    generator = random.Random(12)
+    passage = made_up_text(60, generator)
+    parts = [passage[:30], passage[30:], passage, passage]
+    texts = [" ".join(made_up_text(80, generator) + part + made_up_text(80, generator)) for part in parts]
+    rows = passages.repeated(documents(texts)).collect()
+    assert [(row.doc_id, row.other_id, row.start, row.end) for row in rows] == [(3, 2, 80, 140)]
