@@ -1,4 +1,4 @@
-"""Each operator run over the whole ``documents`` table, one function of (spark, source_dir) per job."""
+"""Each operator run over a whole table of texts, pages or vectors, one function of (spark, source_dir) per job."""
 
 from __future__ import annotations
 
@@ -8,13 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiloom.llm import (
-    bpe, exact_dedup, fingerprints, language_model, licenses, near_dedup, packing, passages, secrets,
-    toxicity,
+    bpe, exact_dedup, fingerprints, language_model, licenses, near_dedup, packing, passages, secrets, spelling,
+    toxicity, url_filters, whitening,
 )
+from kpiloom.llm.url_filters import Rule
 
 
 HELD_OUT_PART = 2
 TOXIC_SCORE = 0.3
+SITE_RULES = [
+    Rule("com/", "allow", 1),
+    Rule("example.com/en/", "block", 1),
+    Rule("www.example.com/en/", "allow", 1),
+    Rule("net/es/", "block", 1),
+    Rule("net/fr/", "block", 1),
+]
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -150,3 +158,32 @@ def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with an earlier one, edited copies included."""
     return passages.repeated(documents(spark, source_dir))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every usable vector of ``embeddings`` on its 8 leading components, each with variance one."""
+    return whitening.whiten(spark.read.parquet(f"{source_dir}/embeddings.parquet"))
+
+
+def spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each longer word of all documents with the common form that it is a variant of."""
+    return spelling.variants(documents(spark, source_dir))
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page of ``pages`` may be crawled.
+
+    page_id; host; path; rule, the site rule that decides, or null; verdict, allow or block; junk_pattern, the
+    pattern of junk hosts that decides where no site rule does, or null.
+    """
+    rules = SITE_RULES + [Rule(pattern, "block") for pattern in url_filters.JUNK]
+    pages = spark.read.parquet(f"{source_dir}/pages.parquet").select("page_id", "url")
+    by_site = F.col("decision.rank") == 1
+    return url_filters.judge(pages, rules).select(
+        "page_id",
+        "host",
+        "path",
+        F.when(by_site, F.col("decision.rule")).alias("rule"),
+        F.coalesce("decision.verdict", F.lit("allow")).alias("verdict"),
+        F.when(~by_site, F.col("decision.rule")).alias("junk_pattern"),
+    )
