@@ -5,10 +5,13 @@ slots), commits, and logs rows read and written.  A job stopped part-way
 leaves no committed partial output, so rerunning it yields the same table.
 
     python -m kpiloom.cli <job> --source <folder of tables> --out <table folder> [--as-of YYYY-MM-DD]
-        [--first YYYY-MM-DD] [--last YYYY-MM-DD]
+        [--first YYYY-MM-DD] [--last YYYY-MM-DD] [--at YYYY-MM-DDTHH:MM] [--only <report> ...]
 
 ``--first`` and ``--last`` are days in the first and the last period that a report covers; by default it goes
 from the start of fiscal year 2026 to today.
+
+``daily-refresh`` writes all daily reports, or those named with ``--only``, as of ``--at``, by default now.  After a
+stop, start it again with the same ``--at``.
 """
 
 from __future__ import annotations
@@ -21,10 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiloom.functions import calendar as cal
-from kpiloom.plans import activity, productivity, sheets, staging
+from kpiloom.plans import activity, daily, productivity, sheets, staging
 from kpiloom.session import get_session
 from kpiloom.sources import sinks
-from kpiloom.sources.tables import Tables
+from kpiloom.sources.tables import Tables, open_tables
 from kpiloom.streaming import counts
 
 log = logging.getLogger("kpiloom")
@@ -47,7 +50,7 @@ def productivity_report(spark: SparkSession, source: str, out: str, as_of: dt.da
                         first: dt.date = activity.REPORT_FIRST_DAY,
                         last: dt.date = activity.REPORT_LAST_DAY) -> None:
     """Daily: the 42-KPI report, replacing the quarters from that of ``first`` to that of ``last``."""
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     _log_read(tables, ("interviews", "settings", "deals", "staff_master"))
     quarters = cal.quarter_labels(cal.fiscal_quarter_label(first), cal.fiscal_quarter_label(last))
     prod = productivity.Productivity(tables, quarters, as_of=as_of)
@@ -59,7 +62,7 @@ def productivity_report(spark: SparkSession, source: str, out: str, as_of: dt.da
 def activity_report(spark: SparkSession, source: str, out: str, first: dt.date = activity.REPORT_FIRST_DAY,
                     last: dt.date = activity.REPORT_LAST_DAY) -> None:
     """Weekly: the plan-versus-actual report, partitioned by week slot, replacing the span's slots."""
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     _log_read(tables, ("interviews", "matchings", "proposals", "settings", "distributions", "plan_rows",
                        "staff_master"))
     starts = cal.slot_starts(first, last)
@@ -67,6 +70,13 @@ def activity_report(spark: SparkSession, source: str, out: str, first: dt.date =
            [(s.isoformat(),) for s in starts])
 
 
+def daily_refresh(spark: SparkSession, source: str, out: str, at: dt.datetime, only: list[str] | None = None) -> None:
+    """Daily: every daily report, each in its own table under ``out``, and the log of the run."""
+    reports = [report for report in daily.REPORTS + daily.WORKBOOKS if not only or report.name in only]
+    for row in daily.refresh_all(spark, source, out, at, reports).collect():
+        log.info("%s: %d rows, total %s", row.report, row.rows_written, row.control_total)
+
+
 def stage_facts(spark: SparkSession, source: str, out: str, run_id: str | None = None) -> None:
     """Daily: cleaned copies of the six fact tables, with a quarantine side table, in a new run folder."""
     staging.load_fact_snapshot(spark, source, out, run_id)
@@ -119,12 +129,14 @@ JOBS = {
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="kpiloom")
-    parser.add_argument("job", choices=sorted([*JOBS, "productivity-same-day"]))
+    parser.add_argument("job", choices=sorted([*JOBS, "productivity-same-day", "daily-refresh"]))
     parser.add_argument("--source", required=True)
     parser.add_argument("--out", required=True)
     parser.add_argument("--as-of", type=dt.date.fromisoformat)
     parser.add_argument("--first", type=dt.date.fromisoformat, default=activity.REPORT_FIRST_DAY)
     parser.add_argument("--last", type=dt.date.fromisoformat, default=dt.date.today())
+    parser.add_argument("--at", type=dt.datetime.fromisoformat, default=dt.datetime.now())
+    parser.add_argument("--only", nargs="+", choices=[report.name for report in daily.REPORTS + daily.WORKBOOKS])
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = get_session()
@@ -132,6 +144,8 @@ def main(argv=None) -> None:
         if args.as_of is None:
             parser.error("productivity-same-day needs --as-of")
         productivity_report(spark, args.source, args.out, args.as_of, args.first, args.last)
+    elif args.job == "daily-refresh":
+        daily_refresh(spark, args.source, args.out, args.at, args.only)
     elif args.job == "productivity-report":
         productivity_report(spark, args.source, args.out, first=args.first, last=args.last)
     elif args.job == "activity-report":

@@ -23,8 +23,10 @@ from __future__ import annotations
 
 import calendar as _pycal
 import datetime as _dt
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FISCAL_START_MONTH = 10
@@ -44,6 +46,20 @@ def ntz(value: _dt.datetime | _dt.date) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
+Days = tuple[_dt.date, _dt.date]  # a first day and the day after the last
+
+
+def within(df: DataFrame, days: Days | None, *date_cols: str) -> DataFrame:
+    """Rows with any of the dates in ``days``; all rows without them.
+
+    Copies of a row are identical, so this comes before they are dropped and reaches the scan.
+    """
+    if days is None:
+        return df
+    first, end = map(ntz, days)
+    return df.filter(reduce(or_, [(F.col(c) >= first) & (F.col(c) < end) for c in date_cols]))
+
+
 def day_of(col) -> Column:
     """Calendar date of a timestamp or date column."""
     return F.to_date(_c(col))

@@ -107,9 +107,9 @@ def slot_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def route_counts(tables: Tables, name: str) -> DataFrame:
+def route_counts(tables: Tables, name: str, days: cal.Days | None = None) -> DataFrame:
     """Counts of one route KPI per owner and week slot."""
-    counts = slot_counts(route_events(tables, [name]))
+    counts = slot_counts(route_events(tables, [name], days=days))
     return cal.with_slot_columns(counts, end=False).select(
         "staff_id", "fiscal_year", "week_label", "week_start", "actual"
     )

@@ -84,9 +84,11 @@ CUTOFFS = (dt.date(2026, 1, 15), dt.date(2026, 4, 15), dt.date(2026, 7, 15), dt.
 FIRST_QUARTER = "FY2026-Q1"
 
 
-def quarter_snapshots(tables: Tables, cutoffs: Sequence[dt.date] = CUTOFFS,
+def quarter_snapshots(tables: Tables, cutoffs: Sequence[dt.date | dt.datetime] = CUTOFFS,
                       first_quarter: str = FIRST_QUARTER) -> DataFrame:
-    """Own matchings per fiscal quarter as loaded before each cutoff (00:00), zeros included.
+    """Own matchings per fiscal quarter as loaded before each cutoff, zeros included.
+
+    A cutoff is the start of a day or a time; there is one of each day at most.
 
     All cutoffs are computed in one pass: each counted row is exploded into
     the cutoffs it was already loaded by, then grouped once.
@@ -101,10 +103,9 @@ def quarter_snapshots(tables: Tables, cutoffs: Sequence[dt.date] = CUTOFFS,
         F.count(F.lit(1)).alias("own_matchings"))
     grid_rows = []
     for c in cutoffs:
-        last_label = cal.fiscal_quarter_label(c - dt.timedelta(days=1))
-        for q in cal.quarter_labels(first_quarter, last_label):
-            if cal.quarter_bounds(q)[0] < c:
-                grid_rows.append((c, q))
+        last = dt.datetime.fromisoformat(c.isoformat()) - dt.timedelta(microseconds=1)
+        day = c.date() if isinstance(c, dt.datetime) else c
+        grid_rows += [(day, q) for q in cal.quarter_labels(first_quarter, cal.fiscal_quarter_label(last.date()))]
     grid = tables.spark.createDataFrame(grid_rows, "cutoff date, fiscal_quarter string")
     return grid.join(counts, ["cutoff", "fiscal_quarter"], "left").select(
         "cutoff", "fiscal_quarter", F.coalesce("own_matchings", F.lit(0)).cast("long").alias("own_matchings"))

@@ -491,9 +491,8 @@ def format_kpi(spark: SparkSession, source_dir: str) -> DataFrame:
     return format_kpi_of(productivity_report_refresh(spark, source_dir))
 
 
-def deal_points_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+def deal_points_of(prod: Productivity) -> DataFrame:
     """Deals, their points and points per deal, per fiscal quarter and block, zero rows included."""
-    prod = Productivity(Tables(spark, source_dir))
     cols = ["deal_id", "channel", "hands", "employment", "closed_on", "points"]
     deals = prod.dated(counted_deals(prod.reported(prod.tables.deals.select(*cols), "closed_on")), "closed_on")
     sums = by_block(deals, _sql_aggs("count(1) AS deals", "sum(points) AS points"))
@@ -501,3 +500,8 @@ def deal_points_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
     return cells.select(
         *KEYS, "deals", F.coalesce("points", F.lit(0)).cast("decimal(18,2)").alias("points"),
         exact_mean_2dp(F.col("points"), F.col("deals")).alias("unit_price"))
+
+
+def deal_points_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deals, their points and points per deal, per fiscal quarter and block."""
+    return deal_points_of(Productivity(Tables(spark, source_dir)))

@@ -28,25 +28,28 @@ def _dated(df: DataFrame, col: str, kpi: str) -> DataFrame:
     return df.filter(F.col(col).isNotNull()).select(cal.day_of(col).alias("day"), F.lit(kpi).alias("kpi"))
 
 
-def kpi_update_refresh_of(tables: Tables) -> DataFrame:
+def kpi_update_refresh_of(tables: Tables, days: cal.Days | None = None) -> DataFrame:
     """Per day and KPI: interviews arranged and held, matchings, proposals, settings, deals."""
-    iv = unique_interviews(tables.interviews.select("interview_id", "set_at", "held_at", "kind"))
+    iv = unique_interviews(cal.within(tables.interviews.select("interview_id", "set_at", "held_at", "kind"),
+                                      days, "set_at", "held_at"))
     parts = [
         _dated(iv, "set_at", "interviews_set"),
         _dated(iv.filter(interview_held()), "held_at", "interviews_held"),
-        _dated(tables.matchings.select("matching_id", "requested_at").dropDuplicates(["matching_id"]),
-               "requested_at", "matchings"),
+        _dated(cal.within(tables.matchings.select("matching_id", "requested_at"), days, "requested_at")
+               .dropDuplicates(["matching_id"]), "requested_at", "matchings"),
         _dated(current_proposals(tables.proposals, ["client_status", "client_status_at"])
                .filter(filled("client_status")), "client_status_at", "proposals"),
-        _dated(in_scope_settings(tables.settings.select("setting_id", "valid", "employment", "set_at")),
+        _dated(in_scope_settings(cal.within(
+            tables.settings.select("setting_id", "valid", "employment", "set_at"), days, "set_at")),
                "set_at", "settings"),
-        _dated(counted_deals(tables.deals.select("deal_id", "employment", "hands", "closed_on")),
+        _dated(counted_deals(cal.within(
+            tables.deals.select("deal_id", "employment", "hands", "closed_on"), days, "closed_on")),
                "closed_on", "deals"),
     ]
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    return rows.groupBy("day", "kpi").agg(F.count(F.lit(1)).alias("value"))
+    return cal.within(rows, days, "day").groupBy("day", "kpi").agg(F.count(F.lit(1)).alias("value"))
 
 
 def kpi_update_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -54,10 +57,10 @@ def kpi_update_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpi_update_refresh_of(Tables(spark, source_dir))
 
 
-def sales_productivity_refresh_of(tables: Tables) -> DataFrame:
+def sales_productivity_refresh_of(tables: Tables, days: cal.Days | None = None) -> DataFrame:
     """Per fiscal quarter and company-side agent: settings, deals and points of their settings."""
-    st = in_scope_settings(tables.settings.select("setting_id", "valid", "employment", "set_at",
-                                                  "company_agent_id"))
+    st = in_scope_settings(cal.within(
+        tables.settings.select("setting_id", "valid", "employment", "set_at", "company_agent_id"), days, "set_at"))
     st = st.filter(F.col("company_agent_id").isNotNull() & F.col("set_at").isNotNull())
     deals = (counted_deals(tables.deals.select("deal_id", "setting_id", "employment", "hands", "points"))
              .filter(F.col("setting_id").isNotNull())
@@ -79,10 +82,10 @@ def sales_productivity_refresh(spark: SparkSession, source_dir: str) -> DataFram
     return sales_productivity_refresh_of(Tables(spark, source_dir))
 
 
-def deal_unit_price_refresh_of(tables: Tables) -> DataFrame:
+def deal_unit_price_refresh_of(tables: Tables, days: cal.Days | None = None) -> DataFrame:
     """Per fiscal quarter, block and deal type: deals, points and points per deal."""
-    dl = tables.deals.select("deal_id", "closed_on", "channel", "deal_type", "points",
-                             "base_salary").dropDuplicates(["deal_id"])
+    dl = cal.within(tables.deals.select("deal_id", "closed_on", "channel", "deal_type", "points", "base_salary"),
+                    days, "closed_on").dropDuplicates(["deal_id"])
     return (
         dl.select(cal.fiscal_quarter("closed_on").alias("fiscal_quarter"),
                   F.explode(blocks_of("channel")).alias("block"), "deal_type", "points", "base_salary")
@@ -100,23 +103,27 @@ def deal_unit_price_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return deal_unit_price_refresh_of(Tables(spark, source_dir))
 
 
-def job_site_data_refresh_of(tables: Tables, channel: str = JOB_SITE_CHANNEL) -> DataFrame:
+def job_site_data_refresh_of(tables: Tables, days: cal.Days | None = None,
+                             channel: str = JOB_SITE_CHANNEL) -> DataFrame:
     """Weekly interviews, settings and deals of one acquisition channel, per week slot."""
     on_channel = channel_block("channel") == channel
-    iv = unique_interviews(tables.interviews.select("interview_id", "channel", "set_at", "held_at", "kind")) \
-        .filter(on_channel)
+    iv = unique_interviews(cal.within(
+        tables.interviews.select("interview_id", "channel", "set_at", "held_at", "kind"), days, "set_at", "held_at")
+        .filter(on_channel))
     parts = [
         iv.select(F.col("set_at").alias("at"), F.lit("interviews_set").alias("kpi")),
         iv.filter(interview_held()).select(F.col("held_at").alias("at"), F.lit("interviews_held").alias("kpi")),
-        in_scope_settings(tables.settings.select("setting_id", "valid", "employment", "set_at", "channel"))
+        in_scope_settings(cal.within(
+            tables.settings.select("setting_id", "valid", "employment", "set_at", "channel"), days, "set_at"))
         .filter(on_channel).select(F.col("set_at").alias("at"), F.lit("settings").alias("kpi")),
-        counted_deals(tables.deals.select("deal_id", "employment", "hands", "closed_on", "channel"))
+        counted_deals(cal.within(
+            tables.deals.select("deal_id", "employment", "hands", "closed_on", "channel"), days, "closed_on"))
         .filter(on_channel).select(F.col("closed_on").cast("timestamp_ntz").alias("at"), F.lit("deals").alias("kpi")),
     ]
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    counts = (rows.filter(F.col("at").isNotNull())
+    counts = (cal.within(rows.filter(F.col("at").isNotNull()), days, "at")
               .groupBy(cal.slot_start("at").alias("week_start"), "kpi").agg(F.count(F.lit(1)).alias("value")))
     return cal.with_slot_columns(counts).select("fiscal_year", "week_label", "week_start", "week_end", "kpi",
                                                 "value")

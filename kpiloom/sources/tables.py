@@ -9,11 +9,16 @@ Timestamps carry no zone (``TIMESTAMP_NTZ``).
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kpiloom.functions.calendar import ntz
+
 L, I, S = T.LongType(), T.IntegerType(), T.StringType()
 TS, D = T.TimestampNTZType(), T.DateType()
 MONEY = T.DecimalType(18, 2)
@@ -157,6 +162,47 @@ class Tables:
         return self.table("holidays")
 
 
+class TablesBefore(Tables):
+    """The tables as they were at a time: only rows that had arrived before it.
+
+    Tables without an arrival time (the staff master, rules and holidays) are whole.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, at: dt.datetime):
+        super().__init__(spark, base_dir)
+        self.at = at
+
+    def table(self, name: str) -> DataFrame:
+        arrival = "updated_at" if name == "proposals" else "loaded_at"
+        rows = super().table(name)
+        return rows.filter(F.col(arrival) < ntz(self.at)) if arrival in rows.columns else rows
+
+
+QUARANTINE = "_quarantine"  # folder of a staged copy with the rows that its cleaned tables leave out
+
+
+class StagedTables(Tables):
+    """A staged copy as reports need it: its cleaned tables with the quarantined rows put back.
+
+    Reports have their own rules for odd codes and count most of these rows.
+    """
+
+    def table(self, name: str) -> DataFrame:
+        if name not in ID_COLUMNS:
+            return super().table(name)
+        paths = f"{self.base_dir}/{name}.parquet", f"{self.base_dir}/{QUARANTINE}/{name}"
+        return self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
+
+
+def open_tables(spark: SparkSession, base_dir: str) -> Tables:
+    """The tables of a source folder or of a staged copy, for reports that give the same figures on both."""
+    try:
+        spark.read.schema(SCHEMAS["deals"]).parquet(f"{base_dir.rstrip('/')}/{QUARANTINE}/deals")
+    except AnalysisException:
+        return Tables(spark, base_dir)
+    return StagedTables(spark, base_dir.rstrip("/"))
+
+
 class SchemaMismatch(ValueError):
     """A stored table does not match its declared schema."""
 
