@@ -6,9 +6,10 @@ leaves no committed partial output, so rerunning it yields the same table.
 
     python -m kpiloom.cli <job> --source <folder of tables> --out <table folder> [--as-of YYYY-MM-DD]
         [--first YYYY-MM-DD] [--last YYYY-MM-DD] [--at YYYY-MM-DDTHH:MM] [--only <report> ...]
+        [--period NAME:FIRST:LAST ...]
 
 ``--first`` and ``--last`` are days in the first and the last period that a report covers; by default it goes
-from the start of fiscal year 2026 to today.
+from the start of fiscal year 2026 to today.  ``productivity-periods`` takes its periods from ``--period``.
 
 ``daily-refresh`` writes all daily reports, or those named with ``--only``, as of ``--at``, by default now.  After a
 stop, start it again with the same ``--at``.
@@ -59,6 +60,18 @@ def productivity_report(spark: SparkSession, source: str, out: str, as_of: dt.da
            [(q,) for q in prod.quarters])
 
 
+def productivity_periods(spark: SparkSession, source: str, out: str, periods: list[productivity.Period]) -> None:
+    """On demand: the 42-KPI report of any periods, replacing those of the same names."""
+    report = productivity.PeriodProductivity(open_tables(spark, source), periods).report()
+    _write(sinks.PartitionedTable(spark, out, ["period"]), report, [(period.name,) for period in periods])
+
+
+def period(text: str) -> productivity.Period:
+    """A period written as NAME:FIRST:LAST."""
+    name, first, last = text.rsplit(":", 2)
+    return productivity.Period(name, dt.date.fromisoformat(first), dt.date.fromisoformat(last))
+
+
 def activity_report(spark: SparkSession, source: str, out: str, first: dt.date = activity.REPORT_FIRST_DAY,
                     last: dt.date = activity.REPORT_LAST_DAY) -> None:
     """Weekly: the plan-versus-actual report, partitioned by week slot, replacing the span's slots."""
@@ -129,12 +142,13 @@ JOBS = {
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="kpiloom")
-    parser.add_argument("job", choices=sorted([*JOBS, "productivity-same-day", "daily-refresh"]))
+    parser.add_argument("job", choices=sorted([*JOBS, "productivity-same-day", "productivity-periods", "daily-refresh"]))
     parser.add_argument("--source", required=True)
     parser.add_argument("--out", required=True)
     parser.add_argument("--as-of", type=dt.date.fromisoformat)
     parser.add_argument("--first", type=dt.date.fromisoformat, default=activity.REPORT_FIRST_DAY)
     parser.add_argument("--last", type=dt.date.fromisoformat, default=dt.date.today())
+    parser.add_argument("--period", type=period, nargs="+", default=[], metavar="NAME:FIRST:LAST")
     parser.add_argument("--at", type=dt.datetime.fromisoformat, default=dt.datetime.now())
     parser.add_argument("--only", nargs="+", choices=[report.name for report in daily.REPORTS + daily.WORKBOOKS])
     args = parser.parse_args(argv)
@@ -144,6 +158,8 @@ def main(argv=None) -> None:
         if args.as_of is None:
             parser.error("productivity-same-day needs --as-of")
         productivity_report(spark, args.source, args.out, args.as_of, args.first, args.last)
+    elif args.job == "productivity-periods":
+        productivity_periods(spark, args.source, args.out, args.period)
     elif args.job == "daily-refresh":
         daily_refresh(spark, args.source, args.out, args.at, args.only)
     elif args.job == "productivity-report":

@@ -6,9 +6,9 @@ the total only, so channel blocks need not add up to the total.
 
 Evaluation plan
     Each source table is aggregated once per ``(fiscal_quarter, block)``:
-    interviews (arranged and held in one pass), in-scope settings (cases),
-    the first setting per candidate and per company in each quarter (person
-    and company rows), and counted deals.  Blocks come from exploding each
+    interviews (arranged and held in one pass), in-scope settings (as cases,
+    and the first one per candidate and per company in each quarter, from the
+    same pass), and counted deals.  Blocks come from exploding each
     row into ``['total', channel]`` before a partially aggregated group-by,
     so a channel holding a third of all rows is combined map-side.  The
     small aggregates are stacked with a zero row per ``quarter x block`` cell
@@ -26,8 +26,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from functools import cached_property, reduce
-from operator import or_
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,11 +108,6 @@ def _sql_aggs(*exprs: str) -> list[Column]:
     return [F.expr(e) for e in exprs]
 
 
-def _same_quarter() -> Column:
-    """The originating interview lies in the setting's fiscal quarter (false when unknown)."""
-    return F.coalesce(cal.fiscal_quarter("interview_on") == F.col("fiscal_quarter"), F.lit(False))
-
-
 def exact_mean_2dp(total: Column, n: Column) -> Column:
     """``total / n`` rounded half up to 2 decimals, exactly, for totals in cents.
 
@@ -132,8 +127,9 @@ class Productivity:
         self.tables = tables
         self.spark = tables.spark
         self.quarters = list(quarters)
-        self.first = cal.quarter_bounds(self.quarters[0])[0]
-        self.last = cal.quarter_bounds(self.quarters[-1])[1]
+        self.bounds = [cal.quarter_bounds(q) for q in self.quarters]
+        self.first = min(first for first, _ in self.bounds)
+        self.last = max(last for _, last in self.bounds)
         self.as_of = as_of
 
     # ------------------------------------------------------------------ helpers
@@ -147,19 +143,23 @@ class Productivity:
 
         Copies of a row are identical, so this comes before they are dropped and reaches the scan.
         """
-        first, end = cal.ntz(self.first), cal.ntz(self.last + dt.timedelta(days=1))
-        inside = [(F.col(c) >= first) & (F.col(c) < end) for c in date_cols]
-        return df.filter(reduce(or_, inside))
+        return cal.within(df, (self.first, self.last + dt.timedelta(days=1)), *date_cols)
 
     def dated(self, df: DataFrame, date_col: str) -> DataFrame:
         """Rows dated inside the report quarters (and the as-of cut), with their quarter."""
-        col = F.col(date_col)
-        df = df.filter(col.isNotNull() & (col >= cal.ntz(self.first))
-                       & (col < cal.ntz(self.last + dt.timedelta(days=1))))
+        df = self.reported(df.filter(F.col(date_col).isNotNull()), date_col)
         if self.as_of is not None:
             df = cut_at_same_business_day(df, date_col, self.calendar)
+        return self.in_periods(df, date_col)
+
+    def in_periods(self, df: DataFrame, date_col: str) -> DataFrame:
+        """Rows with the quarter of their date."""
         return df.withColumn("fiscal_quarter", cal.fiscal_quarter(date_col))
 
+    def same_period(self, date_col: str) -> Column:
+        """Whether another date of a row lies in the row's quarter (false when unknown)."""
+        return F.coalesce(cal.fiscal_quarter(date_col) == F.col("fiscal_quarter"), F.lit(False))
+
     @cached_property
     def grid(self) -> DataFrame:
         """Every report quarter with every block (a bounded constant table)."""
@@ -173,10 +173,9 @@ class Productivity:
     def headcount_rows(self) -> DataFrame:
         """Distinct agents in the counted roles employed during each quarter (per quarter)."""
         staff = staff_current(self.tables.staff_master).filter(is_in("role", AGENT_ROLES))
-        bounds = [cal.quarter_bounds(q) for q in self.quarters]
         periods = F.array(*[
             F.struct(F.lit(q).alias("fiscal_quarter"), F.lit(a).alias("q_first"), F.lit(b).alias("q_last"))
-            for q, (a, b) in zip(self.quarters, bounds)
+            for q, (a, b) in zip(self.quarters, self.bounds)
         ])
         return (
             staff.select("staff_id", "joined_on", "left_on", F.inline(periods))
@@ -194,11 +193,10 @@ class Productivity:
         """Interviews arranged (by set_at) and held (by held_at), in one pass."""
         iv = unique_interviews(self.reported(self.tables.interviews.select(
             "interview_id", "channel", "set_at", "held_at", "kind"), "set_at", "held_at"))
-        arranged = self.dated(iv.select("channel", "kind", F.col("set_at").alias("at"),
-                                        F.lit(False).alias("held")), "at")
-        held = self.dated(iv.filter(interview_held()).select(
-            "channel", "kind", F.col("held_at").alias("at"), F.lit(True).alias("held")), "at")
-        return by_block(arranged.unionByName(held), _sql_aggs(
+        dates = F.array_compact(F.array(
+            F.struct(F.col("set_at").alias("at"), F.lit(False).alias("held")),
+            F.when(interview_held(), F.struct(F.col("held_at").alias("at"), F.lit(True).alias("held")))))
+        return by_block(self.dated(iv.select("channel", "kind", F.inline(dates)), "at"), _sql_aggs(
             "count_if(NOT held) AS iv_set", "count_if(held) AS iv_held",
             "count_if(held AND kind <=> 1) AS iv_new", "count_if(held AND kind <=> 2) AS iv_repeat"))
 
@@ -209,31 +207,34 @@ class Productivity:
                 "interview_on", "set_at", "valid", "employment"]
         return self.dated(in_scope_settings(self.reported(self.tables.settings.select(*cols), "set_at")), "set_at")
 
-    def base_cases(self) -> DataFrame:
-        return by_block(self.setting_rows.withColumn("_same_q", _same_quarter()), _sql_aggs(
-            "count(1) AS sc_cases", "count_if(kind IN (0, 1)) AS sc_new", "count_if(kind <=> 2) AS sc_repeat",
-            "count_if(hands <=> 1) AS sc_single", "count_if(hands <=> 2) AS sc_dual",
-            "count_if(_same_q) AS sc_fromq"))
-
-    @cached_property
-    def person_rows(self) -> DataFrame:
-        """First in-scope setting per candidate and quarter (earliest, then smallest id)."""
-        return first_by_order(self.setting_rows, ["candidate_id", "fiscal_quarter"],
-                              ["set_at", "setting_id"], ["channel", "kind", "hands", "interview_on"])
-
-    @cached_property
-    def company_rows(self) -> DataFrame:
-        """First in-scope setting per company and quarter (earliest, then smallest id)."""
-        return first_by_order(self.setting_rows, ["company_id", "fiscal_quarter"],
-                              ["set_at", "setting_id"], ["channel"])
+    # What a setting counts as, and the key that counts once per quarter.
+    SETTING_GRAINS = {"cases": "setting_id", "persons": "candidate_id", "companies": "company_id"}
 
-    def base_persons(self) -> DataFrame:
-        return by_block(self.person_rows.withColumn("_same_q", _same_quarter()), _sql_aggs(
-            "count(1) AS sp_persons", "count_if(NOT (kind <=> 2)) AS sp_new", "count_if(kind <=> 2) AS sp_repeat",
-            "count_if(hands <=> 1) AS sp_single", "count_if(_same_q) AS sp_fromq"))
+    def base_settings(self, grains: Sequence[str]) -> DataFrame:
+        """Settings as cases, once per candidate and once per company, from one scan and one reduction.
 
-    def base_companies(self) -> DataFrame:
-        return by_block(self.company_rows, _sql_aggs("count(1) AS co_companies"))
+        Per key and quarter the earliest setting counts (then the smallest id), which drops copies too.
+        """
+        cols = ["setting_id", "candidate_id", "company_id", "channel", "kind", "hands",
+                "interview_on", "set_at", "valid", "employment"]
+        rows = self.dated(self.reported(self.tables.settings.select(*cols), "set_at").filter(setting_in_scope()),
+                          "set_at")
+        keys = F.array(*[F.struct(F.lit(grain).alias("grain"), F.col(self.SETTING_GRAINS[grain]).alias("_key"))
+                         for grain in grains])
+        firsts = first_by_order(
+            rows.withColumn("_same_q", self.same_period("interview_on")).select("*", F.inline(keys)),
+            ["grain", "_key", "fiscal_quarter"], ["set_at", "setting_id"], ["channel", "kind", "hands", "_same_q"])
+        counts = {
+            "cases": {"cases": "true", "new": "kind IN (0, 1)", "repeat": "kind <=> 2", "single": "hands <=> 1",
+                      "dual": "hands <=> 2", "fromq": "_same_q"},
+            "persons": {"persons": "true", "new": "NOT (kind <=> 2)", "repeat": "kind <=> 2",
+                        "single": "hands <=> 1", "fromq": "_same_q"},
+            "companies": {"companies": "true"},
+        }
+        prefix = {"cases": "sc", "persons": "sp", "companies": "co"}
+        return by_block(firsts, _sql_aggs(*[
+            f"count_if(grain = '{grain}' AND {condition}) AS {prefix[grain]}_{name}"
+            for grain in grains for name, condition in counts[grain].items()]))
 
     @cached_property
     def deal_rows(self) -> DataFrame:
@@ -254,7 +255,9 @@ class Productivity:
         The bases and a zero row per grid cell are stacked with ``unionByName``
         and combined by a single group-by - no joins.  Missing counts are 0.
         """
-        frames = [getattr(self, f"base_{b}")() for b in bases]
+        grains = [b for b in bases if b in self.SETTING_GRAINS]
+        frames = [getattr(self, f"base_{b}")() for b in bases if b not in grains]
+        frames += [self.base_settings(grains)] if grains else []
         stacked = self.grid.select(*KEYS, F.lit(True).alias("_grid"))
         for f in frames:
             stacked = stacked.unionByName(f, allowMissingColumns=True)
@@ -370,6 +373,49 @@ class Productivity:
         return self.measures(("deals",)).select(*KEYS, F.col("dl_deals").alias("deals"))
 
 
+@dataclass(frozen=True)
+class Period:
+    """A named reporting period; both days are included."""
+
+    name: str
+    first: dt.date
+    last: dt.date
+
+
+class PeriodProductivity(Productivity):
+    """The productivity KPIs of any periods, which may overlap, in place of fiscal quarters.
+
+    A row counts in every period that contains its date; the one setting
+    counted per candidate or company is chosen within each period.  The list
+    of periods is part of the query, and each source table is still read once.
+    """
+
+    def __init__(self, tables: Tables, periods: Sequence[Period]):
+        names = [p.name for p in periods]
+        if not names or len({*names}) < len(names) or not all(name[:1].isalpha() for name in names):
+            raise ValueError(f"periods need different names that start with a letter: {names}")
+        self.tables, self.spark, self.as_of = tables, tables.spark, None
+        self.periods, self.quarters = list(periods), names
+        self.bounds = [(p.first, p.last) for p in periods]
+        self.first, self.last = min(p.first for p in periods), max(p.last for p in periods)
+
+    def in_periods(self, df: DataFrame, date_col: str) -> DataFrame:
+        day = cal.day_of(date_col)
+        periods = F.array(*[F.struct(F.lit(p.name).alias("fiscal_quarter"), F.lit(p.first).alias("_first"),
+                                     F.lit(p.last).alias("_last")) for p in self.periods])
+        return df.select("*", F.inline(F.filter(periods, lambda p: day.between(p["_first"], p["_last"]))))
+
+    def same_period(self, date_col: str) -> Column:
+        return F.coalesce(F.col(date_col).between(F.col("_first"), F.col("_last")), F.lit(False))
+
+    def report(self) -> DataFrame:
+        """Long form: one row per period, block and KPI."""
+        dates = self.spark.createDataFrame(
+            [(p.name, p.first, p.last) for p in self.periods], "period string, start_date date, end_date date")
+        return super().report().withColumnRenamed("fiscal_quarter", "period").join(dates, "period").select(
+            "period", "start_date", "end_date", "block", "block_no", "kpi", "kpi_no", "value")
+
+
 # --------------------------------------------------------------------------- queries
 
 # What each KPI block reports per fiscal quarter and block.
@@ -426,6 +472,21 @@ def productivity_report_same_day(spark: SparkSession, source_dir: str,
     return Productivity(Tables(spark, source_dir), as_of=as_of).report()
 
 
+REPORT_PERIODS = (
+    Period("FY2026", dt.date(2025, 10, 1), dt.date(2026, 9, 30)),
+    Period("FY2026-H2", dt.date(2026, 4, 1), dt.date(2026, 9, 30)),
+    Period("FY2027-Q1", dt.date(2026, 10, 1), dt.date(2026, 12, 31)),
+    Period("Jul-5W", dt.date(2026, 7, 27), dt.date(2026, 7, 31)),
+    Period("FY2027-Q2", dt.date(2027, 1, 1), dt.date(2027, 3, 31)),
+)
+
+
+def productivity_report_periods(spark: SparkSession, source_dir: str,
+                                periods: Sequence[Period] = REPORT_PERIODS) -> DataFrame:
+    """The productivity report for a list of periods, given by their first and last day."""
+    return PeriodProductivity(Tables(spark, source_dir), periods).report()
+
+
 def report_pivot_of(report: DataFrame, quarters: Sequence[str] = QUARTERS) -> DataFrame:
     """Workbook grid: one row per block and KPI, one column per quarter.
 

@@ -55,7 +55,7 @@ def test_pivot_round_trip(spark, sf001, report):
 
 def test_channel_gaps_come_only_from_unknown_channels(spark, sf001, report):
     gaps = p.reconcile_breakdown_of(report).collect()
-    assert all(g.gap > 0 for g in gaps)
+    assert gaps and all(g.gap > 0 for g in gaps)
 
 
 def test_same_day_cut_never_exceeds_full_counts(spark, sf001, report):
@@ -99,3 +99,58 @@ def test_headcount_counts_first_master_row_only(spark):
     got = {r.fiscal_quarter: r.headcount for r in p.Productivity(T(spark, "unused")).kpi_query(
         "kpi_headcount").collect()}
     assert got["FY2026-Q1"] == 1 and got["FY2026-Q2"] == 2
+
+
+def test_periods_equal_to_quarters_have_their_values(spark, sf001, report):
+    quarters = [p.Period(q, *p.cal.quarter_bounds(q)) for q in p.QUARTERS]
+    periods = p.productivity_report_periods(spark, sf001, [*quarters, p.Period("all", quarters[0].first, quarters[-1].last)])
+    found = periods.filter("period <> 'all'").withColumnRenamed("period", "fiscal_quarter").drop("start_date", "end_date")
+    assert_same_rows(found, report.toPandas(), ["fiscal_quarter", "block", "kpi"])
+
+
+PERIOD_COUNTS = """
+    WITH periods(period, a, b) AS (VALUES
+        ('FY2026', DATE '2025-10-01', DATE '2026-09-30'), ('FY2026-H2', DATE '2026-04-01', DATE '2026-09-30'),
+        ('FY2027-Q1', DATE '2026-10-01', DATE '2026-12-31'), ('Jul-5W', DATE '2026-07-27', DATE '2026-07-31'),
+        ('FY2027-Q2', DATE '2027-01-01', DATE '2027-03-31')),
+    held AS (SELECT period, count(DISTINCT interview_id) AS n FROM interviews, periods
+             WHERE held_at::DATE BETWEEN a AND b AND kind IS DISTINCT FROM 0 GROUP BY period),
+    scope AS (SELECT DISTINCT period, setting_id, candidate_id, company_id, set_at, kind,
+                     coalesce(interview_on BETWEEN a AND b, FALSE) AS near
+              FROM settings, periods
+              WHERE set_at::DATE BETWEEN a AND b AND valid = 1 AND employment IS DISTINCT FROM 'part_time'),
+    cases AS (SELECT period, count(*) AS n, count_if(near) AS near FROM scope GROUP BY period),
+    persons AS (SELECT period, count(*) AS n, count_if(kind = 2) AS again, count_if(near) AS near FROM (
+                    SELECT * FROM scope QUALIFY row_number() OVER (
+                        PARTITION BY period, candidate_id ORDER BY set_at, setting_id) = 1) GROUP BY period),
+    companies AS (SELECT period, count(DISTINCT company_id) AS n FROM scope GROUP BY period)
+    SELECT period, coalesce(held.n, 0), coalesce(cases.n, 0), coalesce(cases.near, 0), coalesce(persons.n, 0),
+           coalesce(persons.again, 0), coalesce(persons.near, 0), coalesce(companies.n, 0)
+    FROM periods LEFT JOIN held USING (period) LEFT JOIN cases USING (period) LEFT JOIN persons USING (period)
+         LEFT JOIN companies USING (period)
+"""
+
+
+def test_overlapping_periods_count_rows_and_firsts_of_their_own(spark, sf001):
+    names = ["kpi_interviews_held.held", "kpi_setting_cases.cases", "kpi_setting_cases.from_quarter_interviews",
+             "kpi_setting_persons.persons", "kpi_setting_persons.repeat", "kpi_setting_persons.from_quarter_interviews",
+             "kpi_setting_companies.companies"]
+    rows = p.productivity_report_periods(spark, sf001).collect()
+    assert len(rows) == 5 * (42 + 6 * 41)
+    values = {(row.period, row.kpi): row.value for row in rows if row.block == "total"}
+    for period, *counts in duck_rows(sf001, PERIOD_COUNTS).itertuples(index=False):
+        assert [values[period, name] for name in names] == counts, period
+
+
+def test_period_job_replaces_only_the_periods_given(spark, sf0001, tmp_path):
+    from kpiloom import cli
+    from kpiloom.sources.sinks import PartitionedTable
+
+    june = cli.period("Jun:2026-06-01:2026-06-30")
+    cli.productivity_periods(spark, sf0001, str(tmp_path), [june, cli.period("H2:2026-04-01:2026-09-30")])
+    cli.productivity_periods(spark, sf0001, str(tmp_path), [cli.period("Jun:2026-06-01:2026-06-07")])
+    table = PartitionedTable(spark, str(tmp_path), ["period"]).read()
+    ends = {(row.period, row.end_date) for row in table.select("period", "end_date").distinct().collect()}
+    assert ends == {("Jun", dt.date(2026, 6, 7)), ("H2", dt.date(2026, 9, 30))}
+    with pytest.raises(ValueError):
+        cli.productivity_periods(spark, sf0001, str(tmp_path), [june, june])
