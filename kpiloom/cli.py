@@ -12,7 +12,7 @@ leaves no committed partial output, so rerunning it yields the same table.
 from the start of fiscal year 2026 to today.  ``productivity-periods`` takes its periods from ``--period``.
 
 ``daily-refresh`` writes all daily reports, or those named with ``--only``, as of ``--at``, by default now.  After a
-stop, start it again with the same ``--at``.
+stop, start it again with the same ``--at``.  ``changed-weeks`` takes ``--at`` too.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiloom.functions import calendar as cal
-from kpiloom.plans import activity, daily, productivity, sheets, staging
+from kpiloom.plans import activity, changed_weeks, daily, productivity, sheets, staging
 from kpiloom.session import get_session
 from kpiloom.sources import sinks
 from kpiloom.sources.tables import Tables, open_tables
@@ -90,6 +90,12 @@ def daily_refresh(spark: SparkSession, source: str, out: str, at: dt.datetime, o
         log.info("%s: %d rows, total %s", row.report, row.rows_written, row.control_total)
 
 
+def refresh_changed_weeks(spark: SparkSession, source: str, out: str, at: dt.datetime) -> None:
+    """Daily: the weekly activity counts, of which only the weeks touched since the last run are recounted."""
+    slots = changed_weeks.ChangedWeeks(spark, out).refresh(source, at)
+    log.info("recounted %d weeks: %s", len(slots), ", ".join(map(str, slots)))
+
+
 def stage_facts(spark: SparkSession, source: str, out: str, run_id: str | None = None) -> None:
     """Daily: cleaned copies of the six fact tables, with a quarantine side table, in a new run folder."""
     staging.load_fact_snapshot(spark, source, out, run_id)
@@ -142,7 +148,8 @@ JOBS = {
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="kpiloom")
-    parser.add_argument("job", choices=sorted([*JOBS, "productivity-same-day", "productivity-periods", "daily-refresh"]))
+    parser.add_argument("job", choices=sorted([*JOBS, "productivity-same-day", "productivity-periods", "daily-refresh",
+                                         "changed-weeks"]))
     parser.add_argument("--source", required=True)
     parser.add_argument("--out", required=True)
     parser.add_argument("--as-of", type=dt.date.fromisoformat)
@@ -160,6 +167,8 @@ def main(argv=None) -> None:
         productivity_report(spark, args.source, args.out, args.as_of, args.first, args.last)
     elif args.job == "productivity-periods":
         productivity_periods(spark, args.source, args.out, args.period)
+    elif args.job == "changed-weeks":
+        refresh_changed_weeks(spark, args.source, args.out, args.at)
     elif args.job == "daily-refresh":
         daily_refresh(spark, args.source, args.out, args.at, args.only)
     elif args.job == "productivity-report":

@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kpiloom.functions.calendar import Days
 from kpiloom.operators.dedup import current_proposals
 from kpiloom.sources.tables import Tables
 
@@ -40,16 +41,17 @@ class CountSpec:
     owner_col: str | None
     condition: str | None = None
 
-    def keep_sql(self, days: tuple[dt.date, dt.date] | None = None) -> str:
+    def keep_sql(self, days: Days | Sequence[Days] | None = None) -> str:
         """The full row filter: condition, a date, and an owner when the KPI has one.
 
-        ``days`` keeps only dates from the first day up to, but not including, the second.
+        ``days`` keeps only dates from a first day up to, but not including, a second; there can be several such spans.
         """
         parts = [f"{self.date_col} IS NOT NULL"]
         if days:
-            first, end = days
-            parts.append(f"{self.date_col} >= TIMESTAMP_NTZ '{first}'")
-            parts.append(f"{self.date_col} < TIMESTAMP_NTZ '{end}'")
+            spans = [days] if isinstance(days[0], dt.date) else days
+            inside = [f"{self.date_col} >= TIMESTAMP_NTZ '{first}' AND {self.date_col} < TIMESTAMP_NTZ '{end}'"
+                      for first, end in spans]
+            parts.append(f"({' OR '.join(inside)})")
         if self.owner_col:
             parts.append(f"{self.owner_col} IS NOT NULL")
         if self.condition:
@@ -70,7 +72,7 @@ def _source(tables: Tables, table: str, cache: dict) -> DataFrame:
 
 
 def counted_events(tables: Tables, specs: Sequence[CountSpec], extra: Sequence[str] = (),
-                   sources: dict | None = None, days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+                   sources: dict | None = None, days: Days | Sequence[Days] | None = None) -> DataFrame:
     """Long events ``(kpi, staff_id, at, id, *extra)``, each id at most once per KPI.
 
     Rows with a null owner or a null date are skipped.  Each source table is
@@ -78,8 +80,8 @@ def counted_events(tables: Tables, specs: Sequence[CountSpec], extra: Sequence[s
     scan's filter is the OR of those KPIs' conditions, so it still reaches
     the Parquet reader.  ``sources`` may map a table name to a DataFrame to
     count instead of the stored table (for example rows loaded before a
-    cutoff).  ``days`` bounds the dates (the second day excluded) before any
-    copies are dropped.
+    cutoff).  ``days`` bounds the dates (last days excluded) before any copies
+    are dropped.
     """
     cache = {name: current_proposals(df) if name in VERSIONED else df
              for name, df in (sources or {}).items()}

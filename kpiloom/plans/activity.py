@@ -93,7 +93,7 @@ def _specs(names: Sequence[str] | None) -> list[CountSpec]:
 
 
 def route_events(tables: Tables, names: Sequence[str] | None = None, extra: Sequence[str] = (),
-                 sources: dict | None = None, days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+                 sources: dict | None = None, days: cal.Days | Sequence[cal.Days] | None = None) -> DataFrame:
     """Counted rows ``(kpi, staff_id, at, id)`` of the named route KPIs."""
     return counted_events(tables, _specs(names), extra, sources, days)
 
