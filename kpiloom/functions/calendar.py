@@ -286,6 +286,19 @@ def month_start(col) -> Column:
     return F.trunc(day_of(col), "month")
 
 
+def months(first: _dt.date, last: _dt.date) -> list[_dt.date]:
+    """First days of the months that meet ``[first, last]``."""
+    out = [first.replace(day=1)]
+    while (following := (out[-1] + _dt.timedelta(days=31)).replace(day=1)) <= last:
+        out.append(following)
+    return out
+
+
+def month_days(starts: list[_dt.date]) -> Days:
+    """The days of consecutive months, given by their first days."""
+    return starts[0], (starts[-1] + _dt.timedelta(days=31)).replace(day=1)
+
+
 def days_between(first: _dt.date, last: _dt.date) -> Column:
     """Array column of every date in ``[first, last]``."""
     return F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 day"))

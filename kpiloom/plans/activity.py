@@ -231,14 +231,6 @@ def month_subtotal(spark: SparkSession, source_dir: str) -> DataFrame:
     return month_subtotal_of(Tables(spark, source_dir))
 
 
-def _months(first: dt.date, last: dt.date) -> list[dt.date]:
-    out, m = [], dt.date(first.year, first.month, 1)
-    while m <= last:
-        out.append(m)
-        m = dt.date(m.year + (m.month == 12), m.month % 12 + 1, 1)
-    return out
-
-
 def active_week_mean_of(tables: Tables, first: dt.date = REPORT_FIRST_DAY,
                         last: dt.date = REPORT_LAST_DAY) -> DataFrame:
     """Mean count per person, month and KPI over only the slots with activity.
@@ -247,14 +239,14 @@ def active_week_mean_of(tables: Tables, first: dt.date = REPORT_FIRST_DAY,
     rows (months and KPIs are fixed lists), then combined with the slot counts
     by a union and one aggregation - no join and no cross product of tables.
     """
-    months = _months(first, last)
+    months = cal.months(first, last)
     persons = tables.staff_master.filter(F.col("staff_id").isNotNull()).select("staff_id").distinct()
     grid = persons.select(
         "staff_id",
         F.explode(F.array(*[F.lit(m) for m in months])).alias("month"),
     ).select("staff_id", "month", F.explode(F.array(*[F.lit(k) for k in ROUTE_NAMES])).alias("kpi"),
              F.lit(None).cast("long").alias("n"), F.lit(True).alias("_grid"))
-    slots = slot_counts(route_events(tables)).select(
+    slots = slot_counts(route_events(tables, days=cal.month_days(months))).select(
         "staff_id", cal.month_start("week_start").alias("month"), "kpi",
         F.col("actual").alias("n"), F.lit(False).alias("_grid"))
     return (
@@ -313,11 +305,10 @@ def activity_report_of(tables: Tables, first: dt.date = REPORT_FIRST_DAY,
     section uses its own plan rows for a slot and KPI when it has any, else
     the sum of its members' plans.
 
-    Plan: two wide aggregations.  Persons x slots carry one actual and one
-    plan column per KPI (the person grid is generated by ``explode`` of the
-    fixed slot list, and combined with counts and plans by union, not by
-    join); one roll-up group-by over the exploded organisation levels then
-    adds the team and section plan rows.  The 17 KPI rows per cell are
+    Plan: persons x slots carry one actual and one plan column per KPI.  The
+    weeks of each owner are gathered in one row, which gives every slot of the
+    fixed slot list by ``explode``; one roll-up group-by over the exploded
+    organisation levels then adds the team and section plan rows.  The 17 KPI rows per cell are
     generated at the end.
     """
     starts = cal.slot_starts(first, last)
@@ -330,26 +321,32 @@ def activity_report_of(tables: Tables, first: dt.date = REPORT_FIRST_DAY,
     plans = person_plans(tables.plan_rows, ROUTE_NAMES).filter(in_span)
     staff = staff_current(tables.staff_master).select("staff_id", "team", "section")
 
-    none_s, none_m = F.lit(None).cast("string"), F.lit(None).cast("long")
-    active = counts.select("staff_id").distinct().select("staff_id", none_s.alias("team"), none_s.alias("section"))
-    grid = staff.unionByName(active).select(
-        "staff_id", "team", "section", F.explode(F.array(*[F.lit(s) for s in starts])).alias("week_start"),
-        none_s.alias("kpi"), none_m.alias("actual"), none_m.alias("plan"), F.lit(True).alias("_grid"))
-    facts = counts.select("staff_id", none_s.alias("team"), none_s.alias("section"), "week_start", "kpi",
-                          "actual", none_m.alias("plan"), F.lit(False).alias("_grid"))
-    planned = plans.select("staff_id", none_s.alias("team"), none_s.alias("section"), "week_start", "kpi",
-                           none_m.alias("actual"), "plan", F.lit(False).alias("_grid"))
-
     # The wide aggregate lists below are written as SQL expressions: one
     # expression per column instead of a tree of column calls keeps the
     # plan identical and its construction cheap.
-    persons = (
-        grid.unionByName(facts).unionByName(planned)
+    wide_cols = [f"{x}_{k}" for x in ("a", "m") for k in ROUTE_NAMES]
+    weeks = (
+        counts.select("staff_id", "week_start", "kpi", "actual")
+        .unionByName(plans, allowMissingColumns=True)
         .groupBy("staff_id", "week_start")
-        .agg(F.max("team").alias("team"), F.max("section").alias("section"), F.max("_grid").alias("_grid"),
+        .agg(F.count("actual").alias("_active"),
              *[F.expr(f"coalesce(sum(CASE WHEN kpi = '{k}' THEN actual END), 0) AS a_{k}") for k in ROUTE_NAMES],
              *[F.expr(f"coalesce(sum(CASE WHEN kpi = '{k}' THEN plan END), 0) AS m_{k}") for k in ROUTE_NAMES])
-        .filter("_grid")
+    )
+    # One row per owner holds the weeks that have rows, at most one per slot; it then gives every slot.
+    owners = (
+        weeks.select("staff_id", F.struct("week_start", *wide_cols).alias("week"), (F.col("_active") > 0).alias("_listed"))
+        .unionByName(staff.withColumn("_listed", F.lit(True)), allowMissingColumns=True)
+        .groupBy("staff_id")
+        .agg(F.max("team").alias("team"), F.max("section").alias("section"), F.max("_listed").alias("_listed"),
+             F.collect_list("week").alias("weeks"))
+        .filter("_listed")
+    )
+    slots = F.array(*[F.lit(s) for s in starts])
+    persons = (
+        owners.select("staff_id", "team", "section", F.explode(slots).alias("week_start"), "weeks")
+        .withColumn("week", F.get(F.filter("weeks", lambda week: week["week_start"] == F.col("week_start")), F.lit(0)))
+        .selectExpr("staff_id", "team", "section", "week_start", *[f"coalesce(week.{c}, 0) AS {c}" for c in wide_cols])
     )
     levels = F.array_compact(F.array(
         F.struct(F.lit("person").alias("level"), F.col("staff_id").cast("string").alias("entity")),
@@ -358,7 +355,6 @@ def activity_report_of(tables: Tables, first: dt.date = REPORT_FIRST_DAY,
                F.struct(F.lit("section").alias("level"), F.col("section").alias("entity"))),
         F.struct(F.lit("company").alias("level"), F.lit("all").alias("entity")),
     ))
-    wide_cols = [f"{x}_{k}" for x in ("a", "m") for k in ROUTE_NAMES]
     rolled = persons.select("week_start", *wide_cols, F.inline(levels)).selectExpr(
         "level", "entity", "week_start", *wide_cols, "CAST(NULL AS STRING) AS kpi", "CAST(NULL AS BIGINT) AS own_plan",
         "true AS _rolled")

@@ -66,7 +66,8 @@ def boundary_leak_audit_of(tables: Tables, first: dt.date = REPORT_FIRST_DAY,
                            last: dt.date = REPORT_LAST_DAY) -> DataFrame:
     """Rows per slot that an inclusive '<= end date' rule loses after midnight of the last day."""
     starts = cal.slot_starts(first, last)
-    events = counted_events(tables, LEAK_SOURCES).select(
+    days = starts[0], cal.slot_end_day(starts[-1]) + dt.timedelta(days=1)
+    events = counted_events(tables, LEAK_SOURCES, days=days).select(
         F.col("kpi").alias("source"), "at", cal.slot_start("at").alias("week_start"))
     events = events.filter(F.col("week_start").between(F.lit(starts[0]), F.lit(starts[-1])))
     end_midnight = cal.slot_end("week_start").cast("timestamp_ntz")

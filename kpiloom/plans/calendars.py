@@ -23,14 +23,6 @@ from kpiloom.sources.tables import Tables
 SPAN_FIRST, SPAN_LAST = dt.date(2025, 10, 1), dt.date(2026, 12, 31)
 
 
-def _months(first: dt.date, last: dt.date) -> list[dt.date]:
-    out, m = [], dt.date(first.year, first.month, 1)
-    while m <= last:
-        out.append(m)
-        m = dt.date(m.year + (m.month == 12), m.month % 12 + 1, 1)
-    return out
-
-
 def business_calendar_of(tables: Tables, first: dt.date = SPAN_FIRST, last: dt.date = SPAN_LAST) -> DataFrame:
     return business_calendar(tables.holidays, first, last).select(
         "day", "is_business_day", "fiscal_quarter", "month_ordinal", "quarter_ordinal",
@@ -61,7 +53,7 @@ def same_business_day(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _month_grid(spark: SparkSession, first: dt.date, last: dt.date) -> DataFrame:
-    return spark.createDataFrame([(m,) for m in _months(first, last)], "month date")
+    return spark.createDataFrame([(m,) for m in cal.months(first, last)], "month date")
 
 
 def business_day_rate_of(tables: Tables, first: dt.date = SPAN_FIRST, last: dt.date = SPAN_LAST) -> DataFrame:
@@ -69,9 +61,10 @@ def business_day_rate_of(tables: Tables, first: dt.date = SPAN_FIRST, last: dt.d
     spark = tables.spark
     bdays = (business_calendar(tables.holidays, first, last)
              .groupBy("month").agg(F.sum(F.col("is_business_day").cast("int")).cast("int").alias("business_days")))
-    st = (in_scope_settings(tables.settings).filter(F.col("set_at").isNotNull())
+    days = cal.month_days(cal.months(first, last))
+    st = (in_scope_settings(cal.within(tables.settings, days, "set_at"))
           .groupBy(cal.month_start("set_at").alias("month")).agg(F.count(F.lit(1)).alias("settings")))
-    dl = (counted_deals(tables.deals)
+    dl = (counted_deals(cal.within(tables.deals, days, "closed_on"))
           .groupBy(cal.month_start("closed_on").alias("month")).agg(F.count(F.lit(1)).alias("deals")))
     return (
         _month_grid(spark, first, last).join(bdays, "month", "left").join(st, "month", "left")
@@ -115,8 +108,10 @@ def closing_week(spark: SparkSession, source_dir: str) -> DataFrame:
 def reconcile_reports_of(tables: Tables, first: dt.date = SPAN_FIRST, last: dt.date = SPAN_LAST) -> DataFrame:
     """Monthly gap between Friday- and Sunday-closing sheets, and day-basis rates."""
     spark = tables.spark
-    st = valid_settings(tables.settings.select("setting_id", "valid", "set_at")).filter(
-        F.col("set_at").isNotNull())
+    start, end = cal.month_days(cal.months(first, last))
+    # A week can close up to six days after its rows, and so in the next month.
+    days = start - dt.timedelta(days=6), end
+    st = valid_settings(cal.within(tables.settings.select("setting_id", "valid", "set_at"), days, "set_at"))
     tagged = st.select(F.inline(F.array(
         F.struct(F.lit("calendar").alias("basis"), cal.month_start("set_at").alias("month")),
         F.struct(F.lit("friday").alias("basis"),

@@ -102,12 +102,16 @@ FUNNEL_STAGES = ("interviews_held", "matchings", "proposals", "settings", "deals
 def funnel_yield_of(tables: Tables) -> DataFrame:
     """Volume of each ordered funnel stage per quarter, and its yield from the stage before."""
     prod = Productivity(tables)
-    iv = unique_interviews(tables.interviews.select("interview_id", "held_at", "kind")).filter(interview_held())
-    mt = tables.matchings.select("matching_id", "requested_at").dropDuplicates(["matching_id"])
+    iv = unique_interviews(prod.reported(
+        tables.interviews.select("interview_id", "held_at", "kind"), "held_at")).filter(interview_held())
+    mt = prod.reported(tables.matchings.select("matching_id", "requested_at"), "requested_at").dropDuplicates(
+        ["matching_id"])
     pr = current_proposals(tables.proposals, ["client_status", "client_status_at"]).filter(
         filled("client_status"))
-    st = in_scope_settings(tables.settings.select("setting_id", "valid", "employment", "set_at"))
-    dl = counted_deals(tables.deals.select("deal_id", "employment", "hands", "closed_on"))
+    st = in_scope_settings(prod.reported(
+        tables.settings.select("setting_id", "valid", "employment", "set_at"), "set_at"))
+    dl = counted_deals(prod.reported(
+        tables.deals.select("deal_id", "employment", "hands", "closed_on"), "closed_on"))
     sources = [(iv, "held_at"), (mt, "requested_at"), (pr, "client_status_at"), (st, "set_at"),
                (dl, "closed_on")]
     stacked = None
@@ -231,17 +235,19 @@ def channel_funnel_yield_of(tables: Tables) -> DataFrame:
     """
     prod = Productivity(tables)
     cand = candidate_channels(tables.interviews)
-    iv = unique_interviews(tables.interviews.select("interview_id", "held_at", "kind", "channel")).filter(
-        interview_held())
-    mt = tables.matchings.select("matching_id", "candidate_id", "requested_at").dropDuplicates(["matching_id"])
-    mt_ch = mt.join(cand, "candidate_id", "left").select("requested_at", F.col("candidate_channel").alias("channel"))
+    iv = unique_interviews(prod.reported(
+        tables.interviews.select("interview_id", "held_at", "kind", "channel"), "held_at")).filter(interview_held())
+    mt = tables.matchings.select("matching_id", "candidate_id", "requested_at")
+    mt_ch = prod.reported(mt, "requested_at").dropDuplicates(["matching_id"]).join(cand, "candidate_id", "left").select("requested_at", F.col("candidate_channel").alias("channel"))
     pr = current_proposals(tables.proposals, ["matching_id", "client_status", "client_status_at"]).filter(
         filled("client_status"))
-    pr_ch = (pr.join(mt.select("matching_id", "candidate_id"), "matching_id", "left")
+    pr_ch = (pr.join(mt.select("matching_id", "candidate_id").dropDuplicates(["matching_id"]), "matching_id", "left")
              .join(cand, "candidate_id", "left")
              .select("client_status_at", F.col("candidate_channel").alias("channel")))
-    st = in_scope_settings(tables.settings.select("setting_id", "valid", "employment", "set_at", "channel"))
-    dl = counted_deals(tables.deals.select("deal_id", "employment", "hands", "closed_on", "channel"))
+    st = in_scope_settings(prod.reported(
+        tables.settings.select("setting_id", "valid", "employment", "set_at", "channel"), "set_at"))
+    dl = counted_deals(prod.reported(
+        tables.deals.select("deal_id", "employment", "hands", "closed_on", "channel"), "closed_on"))
     sources = [(iv, "held_at"), (mt_ch, "requested_at"), (pr_ch, "client_status_at"), (st, "set_at"),
                (dl, "closed_on")]
     stacked = None

@@ -90,8 +90,8 @@ def settings_forecast_of(tables: Tables, as_of: dt.date = FORECAST_AS_OF,
     """
     this_week = as_of - dt.timedelta(days=as_of.weekday())
     basis_start = this_week - dt.timedelta(weeks=trailing_weeks)
-    rows = in_scope_settings(tables.settings.select("setting_id", "valid", "employment", "set_at", "channel"))
-    basis = (rows.filter((F.col("set_at") >= cal.ntz(basis_start)) & (F.col("set_at") < cal.ntz(this_week)))
+    rows = tables.settings.select("setting_id", "valid", "employment", "set_at", "channel")
+    basis = (in_scope_settings(cal.within(rows, (basis_start, this_week), "set_at"))
              .select(F.explode(blocks_of("channel")).alias("block"))
              .groupBy("block").agg((F.count(F.lit(1)) / trailing_weeks).alias("weekly_mean")))
     _, q_last = cal.quarter_bounds(cal.fiscal_quarter_label(as_of))

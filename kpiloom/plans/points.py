@@ -55,8 +55,8 @@ def landing_forecast_of(tables: Tables, as_of: dt.date = LANDING_AS_OF) -> DataF
     week = F.greatest(cal.monday_week_start("_d"), F.lit(q_first))
 
     confirmed = (
-        counted_deals(tables.deals.select("deal_id", "employment", "hands", "closed_on"))
-        .filter(F.col("closed_on").between(F.lit(q_first), F.lit(min(as_of, q_last))))
+        counted_deals(tables.deals.select("deal_id", "employment", "hands", "closed_on")
+                      .filter(F.col("closed_on").between(F.lit(q_first), F.lit(min(as_of, q_last)))))
         .select(F.col("closed_on").alias("_d"))
         .groupBy(week.alias("week_start")).agg(F.count(F.lit(1)).alias("confirmed"))
     )

@@ -41,6 +41,41 @@ def test_plan_has_no_python_and_no_nested_loops(spark, sf0001, name):
     assert not [w for w in FORBIDDEN if w in plan], name
 
 
+FACTS = ("interviews", "matchings", "proposals", "settings", "distributions", "deals")
+
+
+@pytest.mark.parametrize("run", [
+    productivity.productivity_report_refresh, productivity.productivity_report_periods, productivity.report_pivot,
+    productivity.productivity_report_same_day, productivity.format_kpi, productivity.reconcile_breakdown,
+    activity.activity_report_refresh, activity.activity_plan_attainment,
+], ids=lambda run: run.__name__)
+def test_reports_read_each_fact_table_once(spark, sf0001, run):
+    plan = _plan(run(spark, sf0001))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert scans
+    for table in FACTS:
+        assert sum(f"{table}.parquet" in line for line in scans) <= 1, table
+
+
+@pytest.mark.parametrize("run,columns", [
+    (activity.active_week_mean, ["held_at", "requested_at", "set_at", "created_at"]),
+    (calendars.business_day_rate, ["set_at", "closed_on"]),
+    (calendars.reconcile_reports, ["set_at"]),
+    (funnel.funnel_yield, ["held_at", "requested_at", "set_at", "closed_on"]),
+    (funnel.channel_funnel_yield, ["requested_at", "set_at", "closed_on"]),
+    (audits.boundary_leak_audit, ["held_at", "requested_at", "set_at"]),
+    (points.landing_forecast, ["closed_on"]),
+    (models.settings_forecast, ["set_at"]),
+    (productivity.productivity_report_refresh, ["set_at", "closed_on"]),
+    (activity.activity_report_refresh, ["held_at", "requested_at", "set_at", "created_at"]),
+], ids=lambda x: getattr(x, "__name__", ""))
+def test_only_reported_dates_leave_the_scan(spark, sf0001, run, columns):
+    plan = _plan(run(spark, sf0001))
+    pushed = " ".join(part.split("]")[0] for part in plan.split("PushedFilters: [")[1:])
+    for column in columns:
+        assert f"GreaterThanOrEqual({column}," in pushed or f"GreaterThan({column}," in pushed, column
+
+
 @pytest.mark.parametrize("name", activity.ROUTE_NAMES)
 def test_route_filters_reach_the_scan(spark, sf0001, name):
     plan = _plan(getattr(activity, name)(spark, sf0001))
