@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiloom.functions import calendar as cal
-from kpiloom.plans import activity, changed_weeks, daily, productivity, sheets, staging
+from kpiloom.plans import activity, changed_weeks, daily, points, productivity, sheets, staging
 from kpiloom.session import get_session
 from kpiloom.sources import sinks
 from kpiloom.sources.tables import Tables, open_tables
@@ -90,6 +90,23 @@ def daily_refresh(spark: SparkSession, source: str, out: str, at: dt.datetime, o
         log.info("%s: %d rows, total %s", row.report, row.rows_written, row.control_total)
 
 
+def activity_report_by_role(spark: SparkSession, source: str, out: str, first: dt.date = activity.REPORT_FIRST_DAY,
+                            last: dt.date = activity.REPORT_LAST_DAY) -> None:
+    """Weekly: the plan-versus-actual report by staff role, replacing the span's slots."""
+    _write(sinks.PartitionedTable(spark, out, ["week_start"]),
+           activity.activity_report_by_role_of(open_tables(spark, source), first, last),
+           [(s.isoformat(),) for s in cal.slot_starts(first, last)])
+
+
+def forecast_backtest(spark: SparkSession, source: str, out: str) -> None:
+    """On demand: the landing forecast replayed for past weeks, and its errors by weeks ahead, in a new run folder."""
+    run = f"{out}/run={sinks.new_run_id()}"
+    backtest = sinks.stage(points.landing_forecast_backtest_of(open_tables(spark, source)), f"{run}/forecasts")
+    for row in sinks.stage(points.forecast_errors(backtest), f"{run}/errors").orderBy("weeks_ahead").collect():
+        log.info("%d weeks ahead: mean error %.2f, absolute %.2f", row.weeks_ahead, row.mean_error,
+                 row.mean_absolute_error)
+
+
 def refresh_changed_weeks(spark: SparkSession, source: str, out: str, at: dt.datetime) -> None:
     """Daily: the weekly activity counts, of which only the weeks touched since the last run are recounted."""
     slots = changed_weeks.ChangedWeeks(spark, out).refresh(source, at)
@@ -138,7 +155,9 @@ def count_own_matchings(spark: SparkSession, source: str, out: str) -> None:
 JOBS = {
     "productivity-report": productivity_report,
     "activity-report": activity_report,
+    "activity-by-role": activity_report_by_role,
     "stage-facts": stage_facts,
+    "forecast-backtest": forecast_backtest,
     "ingest-matchings": ingest_matchings,
     "merge-proposals": merge_proposals,
     "count-distributions": count_distributions,
@@ -173,8 +192,8 @@ def main(argv=None) -> None:
         daily_refresh(spark, args.source, args.out, args.at, args.only)
     elif args.job == "productivity-report":
         productivity_report(spark, args.source, args.out, first=args.first, last=args.last)
-    elif args.job == "activity-report":
-        activity_report(spark, args.source, args.out, args.first, args.last)
+    elif args.job in ("activity-report", "activity-by-role"):
+        JOBS[args.job](spark, args.source, args.out, args.first, args.last)
     else:
         JOBS[args.job](spark, args.source, args.out)
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiloom.functions import calendar as cal
@@ -294,37 +294,31 @@ def activity_daily_by_role(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- the report
 
-def activity_report_of(tables: Tables, first: dt.date = REPORT_FIRST_DAY,
-                       last: dt.date = REPORT_LAST_DAY) -> DataFrame:
-    """Plan-versus-actual report per level, entity, week slot and KPI.
+# One actual (a_) and one plan (m_, in cents) column per count.
+WIDE_COLUMNS = tuple(f"{side}_{k}" for side in ("a", "m") for k in ROUTE_NAMES)
 
-    Levels: person (every staff id of the master and every owner with
-    activity, each with every slot and KPI), team and section (persons whose
-    first master row names them) and company ('all', every owner).  Counts add
-    up the levels; rates are recomputed from the summed counts.  A team or
-    section uses its own plan rows for a slot and KPI when it has any, else
-    the sum of its members' plans.
 
-    Plan: persons x slots carry one actual and one plan column per KPI.  The
-    weeks of each owner are gathered in one row, which gives every slot of the
-    fixed slot list by ``explode``; one roll-up group-by over the exploded
-    organisation levels then adds the team and section plan rows.  The 17 KPI rows per cell are
-    generated at the end.
-    """
-    starts = cal.slot_starts(first, last)
-    lo, hi = starts[0], starts[-1]
-    in_span = F.col("week_start").between(F.lit(lo), F.lit(hi))
+def _in_span(starts: Sequence[dt.date]) -> Column:
+    return F.col("week_start").between(F.lit(starts[0]), F.lit(starts[-1]))
+
+
+def person_weeks(tables: Tables, starts: Sequence[dt.date]) -> DataFrame:
+    """Every owner with every slot: staff_id, role, team, section, week_start and ``WIDE_COLUMNS``.
 
+    Owners are the staff of the master, described by their first row there,
+    and others with activity in the span, whose role is null.  The weeks of an
+    owner that have rows, at most one per slot, are gathered in one row, which
+    then gives all slots; so no table is read twice.
+    """
     # The bound keeps older and later rows out of the dedup.
-    events = route_events(tables, days=(lo, cal.slot_end_day(hi) + dt.timedelta(days=1)))
-    counts = slot_counts(events).filter(in_span)
-    plans = person_plans(tables.plan_rows, ROUTE_NAMES).filter(in_span)
-    staff = staff_current(tables.staff_master).select("staff_id", "team", "section")
-
-    # The wide aggregate lists below are written as SQL expressions: one
-    # expression per column instead of a tree of column calls keeps the
-    # plan identical and its construction cheap.
-    wide_cols = [f"{x}_{k}" for x in ("a", "m") for k in ROUTE_NAMES]
+    events = route_events(tables, days=(starts[0], cal.slot_end_day(starts[-1]) + dt.timedelta(days=1)))
+    counts = slot_counts(events).filter(_in_span(starts))
+    plans = person_plans(tables.plan_rows, ROUTE_NAMES).filter(_in_span(starts))
+    staff = staff_current(tables.staff_master).select("staff_id", "role", "team", "section")
+
+    # The wide aggregate lists are written as SQL expressions: one expression
+    # per column instead of a tree of column calls keeps the plan identical
+    # and its construction cheap.
     weeks = (
         counts.select("staff_id", "week_start", "kpi", "actual")
         .unionByName(plans, allowMissingColumns=True)
@@ -333,40 +327,36 @@ def activity_report_of(tables: Tables, first: dt.date = REPORT_FIRST_DAY,
              *[F.expr(f"coalesce(sum(CASE WHEN kpi = '{k}' THEN actual END), 0) AS a_{k}") for k in ROUTE_NAMES],
              *[F.expr(f"coalesce(sum(CASE WHEN kpi = '{k}' THEN plan END), 0) AS m_{k}") for k in ROUTE_NAMES])
     )
-    # One row per owner holds the weeks that have rows, at most one per slot; it then gives every slot.
     owners = (
-        weeks.select("staff_id", F.struct("week_start", *wide_cols).alias("week"), (F.col("_active") > 0).alias("_listed"))
+        weeks.select("staff_id", F.struct("week_start", *WIDE_COLUMNS).alias("week"),
+                     (F.col("_active") > 0).alias("_listed"))
         .unionByName(staff.withColumn("_listed", F.lit(True)), allowMissingColumns=True)
         .groupBy("staff_id")
-        .agg(F.max("team").alias("team"), F.max("section").alias("section"), F.max("_listed").alias("_listed"),
-             F.collect_list("week").alias("weeks"))
+        .agg(*[F.max(c).alias(c) for c in ("role", "team", "section", "_listed")], F.collect_list("week").alias("weeks"))
         .filter("_listed")
     )
     slots = F.array(*[F.lit(s) for s in starts])
-    persons = (
-        owners.select("staff_id", "team", "section", F.explode(slots).alias("week_start"), "weeks")
-        .withColumn("week", F.get(F.filter("weeks", lambda week: week["week_start"] == F.col("week_start")), F.lit(0)))
-        .selectExpr("staff_id", "team", "section", "week_start", *[f"coalesce(week.{c}, 0) AS {c}" for c in wide_cols])
+    own_week = F.get(F.filter("weeks", lambda week: week["week_start"] == F.col("week_start")), F.lit(0))
+    return (
+        owners.select("staff_id", "role", "team", "section", "weeks", F.explode(slots).alias("week_start"))
+        .withColumn("week", own_week)
+        .selectExpr("staff_id", "role", "team", "section", "week_start",
+                    *[f"coalesce(week.{c}, 0) AS {c}" for c in WIDE_COLUMNS])
     )
-    levels = F.array_compact(F.array(
-        F.struct(F.lit("person").alias("level"), F.col("staff_id").cast("string").alias("entity")),
-        F.when(F.col("team").isNotNull(), F.struct(F.lit("team").alias("level"), F.col("team").alias("entity"))),
-        F.when(F.col("section").isNotNull(),
-               F.struct(F.lit("section").alias("level"), F.col("section").alias("entity"))),
-        F.struct(F.lit("company").alias("level"), F.lit("all").alias("entity")),
-    ))
-    rolled = persons.select("week_start", *wide_cols, F.inline(levels)).selectExpr(
-        "level", "entity", "week_start", *wide_cols, "CAST(NULL AS STRING) AS kpi", "CAST(NULL AS BIGINT) AS own_plan",
-        "true AS _rolled")
-    own = group_plans(tables.plan_rows, ROUTE_NAMES).filter(in_span).selectExpr(
-        "level", "entity", "week_start", *[f"CAST(NULL AS BIGINT) AS {c}" for c in wide_cols], "kpi",
-        "own_plan", "false AS _rolled")
-    keys = ["level", "entity", "week_start"]
+
+
+def plan_versus_actual(members: DataFrame, own_plans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Report rows per ``keys`` (with week_start) and KPI: the sums of ``members``, rates recomputed from them.
+
+    ``own_plans`` (keys, kpi, own_plan in cents) replace the members' plans
+    where a cell has any.
+    """
+    rolled = members.select(*keys, *WIDE_COLUMNS, F.lit(True).alias("_rolled"))
     cells = (
-        rolled.unionByName(own)
+        rolled.unionByName(own_plans.select(*keys, "kpi", "own_plan"), allowMissingColumns=True)
         .groupBy(*keys)
         .agg(F.max("_rolled").alias("_rolled"),
-             *[F.expr(f"sum({c}) AS {c}") for c in wide_cols],
+             *[F.expr(f"sum({c}) AS {c}") for c in WIDE_COLUMNS],
              *[F.expr(f"sum(CASE WHEN kpi = '{k}' THEN own_plan END) AS o_{k}") for k in ROUTE_NAMES],
              *[F.expr(f"coalesce(max(kpi = '{k}'), false) AS h_{k}") for k in ROUTE_NAMES])
         .filter("_rolled")
@@ -383,10 +373,70 @@ def activity_report_of(tables: Tables, first: dt.date = REPORT_FIRST_DAY,
     rows += [f"named_struct('kpi', '{name}', 'actual', {ratio_sql(f'a_{num}', f'a_{den}')}, "
              f"'plan', {ratio_sql(plan(num), plan(den))})" for name, (num, den) in OWN_RATES.items()]
     out = cal.with_slot_columns(cells.selectExpr(*keys, f"inline(array({', '.join(rows)}))"))
-    return out.select("level", "entity", "fiscal_year", "week_label", "week_start", "week_end",
+    return out.select(*[k for k in keys if k != "week_start"], "fiscal_year", "week_label", "week_start", "week_end",
                       "kpi", "actual", "plan")
 
 
+def _level(name: str, entity: str | Column) -> Column:
+    """An organisation level that a person belongs to; null without an entity."""
+    entity = F.col(entity) if isinstance(entity, str) else entity
+    return F.when(entity.isNotNull(), F.struct(F.lit(name).alias("level"), entity.alias("entity")))
+
+
+def activity_report_of(tables: Tables, first: dt.date = REPORT_FIRST_DAY,
+                       last: dt.date = REPORT_LAST_DAY) -> DataFrame:
+    """Plan-versus-actual report per level, entity, week slot and KPI.
+
+    Levels: person (every staff id of the master and every owner with
+    activity, each with every slot and KPI), team and section (persons whose
+    first master row names them) and company ('all', every owner).  Counts add
+    up the levels; rates are recomputed from the summed counts.  A team or
+    section uses its own plan rows for a slot and KPI when it has any, else
+    the sum of its members' plans.
+    """
+    starts = cal.slot_starts(first, last)
+    levels = F.array_compact(F.array(
+        _level("person", F.col("staff_id").cast("string")), _level("team", "team"), _level("section", "section"),
+        _level("company", F.lit("all"))))
+    members = person_weeks(tables, starts).select("week_start", *WIDE_COLUMNS, F.inline(levels))
+    own = group_plans(tables.plan_rows, ROUTE_NAMES).filter(_in_span(starts))
+    return plan_versus_actual(members, own, ["level", "entity", "week_start"])
+
+
+def role_plans(role_plan_rows: DataFrame) -> DataFrame:
+    """Company-wide plans (in cents) per ``(role, kpi, week_start)``; repeated rows add."""
+    return (
+        role_plan_rows.filter(F.col("kpi").isin(list(ROUTE_NAMES)))
+        .withColumn("week_start", cal.slot_start_from_label("fiscal_year", "period_label"))
+        .filter(F.col("week_start").isNotNull() & (cal.fiscal_year("week_start") == F.col("fiscal_year")))
+        .groupBy("role", "kpi", "week_start").agg(F.sum(_cents("planned")).alias("own_plan"))
+    )
+
+
+def activity_report_by_role_of(tables: Tables, first: dt.date = REPORT_FIRST_DAY,
+                               last: dt.date = REPORT_LAST_DAY) -> DataFrame:
+    """The report by staff role: company-wide and within each section and team that has the role.
+
+    A person's role, section and team are those of the first master row;
+    owners absent there have no role and count nowhere.  Company rows use the
+    role's own plan rows for a slot and KPI when it has any; all others add
+    their persons' plans.
+    """
+    starts = cal.slot_starts(first, last)
+    levels = F.array_compact(F.array(
+        _level("company", F.lit("all")), _level("section", "section"), _level("team", "team")))
+    members = person_weeks(tables, starts).filter(F.col("role").isNotNull()).select(
+        "role", "week_start", *WIDE_COLUMNS, F.inline(levels))
+    own = role_plans(tables.table("role_plan_rows")).filter(_in_span(starts)).select(
+        F.lit("company").alias("level"), F.lit("all").alias("entity"), "role", "week_start", "kpi", "own_plan")
+    return plan_versus_actual(members, own, ["level", "entity", "role", "week_start"])
+
+
+def activity_report_by_role(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly plan-versus-actual activity report by staff role, company-wide and per section and team."""
+    return activity_report_by_role_of(Tables(spark, source_dir))
+
+
 def activity_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly plan-versus-actual activity report at four organisation levels."""
     return activity_report_of(Tables(spark, source_dir))

@@ -8,6 +8,7 @@ that close on Friday or on Sunday, and quarter against the two before it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -163,3 +164,32 @@ def quarter_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Interviews arranged, setting cases and deals beside the two prior quarters."""
     return quarter_comparison_of(Tables(spark, source_dir))
 
+
+# What can change a quarter's deals, in funnel order.
+CAUSES = {
+    "volume_effect": "(i1 - i0) * d0 / i0",
+    "setting_effect": "(s1 - i1 * s0 / i0) * d0 / s0",
+    "closing_effect": "d1 - s1 * d0 / s0",
+}
+
+
+def deal_change_attribution_of(tables: Tables, quarters: Sequence[str] = QUARTERS) -> DataFrame:
+    """The change in deals against the quarter before, split into interview volume, setting yield and closing yield.
+
+    Each cause is measured with the ones before it already applied, so the
+    three add up to the change.  They are null where the quarter before has no
+    interviews or no settings, as it then has no yields.
+    """
+    counts = Productivity(tables, quarters).measures(("interviews", "cases", "deals"))
+    before = Window.partitionBy("block").orderBy("fiscal_quarter")
+    pairs = counts.select(*KEYS, *[
+        column for name, source in (("i", "iv_set"), ("s", "sc_cases"), ("d", "dl_deals"))
+        for column in (F.col(source).alias(f"{name}1"), F.lag(source).over(before).alias(f"{name}0"))])
+    effects = [f"CASE WHEN i0 > 0 AND s0 > 0 THEN round(CAST({cause} AS DOUBLE), 6) END AS {name}"
+               for name, cause in CAUSES.items()]
+    return pairs.filter(F.col("d0").isNotNull()).selectExpr(*KEYS, "d1 AS deals", "d1 - d0 AS change", *effects)
+
+
+def deal_change_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why each quarter's deals changed: interview volume, setting yield or closing yield, per channel block."""
+    return deal_change_attribution_of(Tables(spark, source_dir))

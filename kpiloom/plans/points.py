@@ -11,8 +11,9 @@ range filter that matches at most one rule - never a nested-loop join.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,6 +95,70 @@ def landing_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing_forecast_of(Tables(spark, source_dir))
 
 
+BACKTEST_DATES = tuple(dt.date(2025, 10, 5) + dt.timedelta(weeks=n) for n in range(65))  # to 27 December 2026
+
+
+def landing_forecast_backtest_of(tables: Tables, dates: Sequence[dt.date] = BACKTEST_DATES) -> DataFrame:
+    """The landing forecast of each date's quarter, from the rows known by then, and how far off it was.
+
+    A deal or setting is part of the forecast on a run of dates that its own
+    days bound.  Each row is given those dates, at most the weeks of a quarter,
+    so all forecasts come from one pass over the tables.
+    """
+    def on_dates(first: Column, last: Column) -> Column:
+        return F.explode(F.filter(F.array(*[F.lit(day) for day in dates]), lambda day: day.between(first, last)))
+
+    deals = tables.deals.select("deal_id", "setting_id", "employment", "hands", "closed_on",
+                                F.greatest("closed_on", cal.day_of("loaded_at")).alias("known_on"))
+    closed = counted_deals(deals)
+    confirmed = closed.select(on_dates(F.col("known_on"), cal.quarter_end("closed_on")).alias("as_of")).groupBy(
+        "as_of").agg(F.count(F.lit(1)).alias("confirmed"))
+    actual = closed.groupBy(cal.fiscal_quarter("closed_on").alias("quarter")).agg(F.count(F.lit(1)).alias("actual"))
+
+    # Settings and the deals that close them meet by setting; this drops copies too.
+    planned = tables.settings.filter(setting_in_scope() & filled("grade") & filled("negotiation_on")).select(
+        "setting_id", F.struct("grade", "negotiation_on", cal.day_of("loaded_at").alias("known_on")).alias("setting"))
+    closing = deals.filter(filled("setting_id")).select("setting_id", "known_on")
+    open_until = F.date_sub(F.least("setting.negotiation_on", "known_on"), 1)
+    pipeline = (
+        planned.unionByName(closing, allowMissingColumns=True)
+        .groupBy("setting_id").agg(F.max("setting").alias("setting"), F.min("known_on").alias("known_on"))
+        .filter(filled("setting"))
+        .select("setting.grade", on_dates(
+            F.greatest("setting.known_on", cal.quarter_start("setting.negotiation_on")), open_until).alias("as_of"))
+        .groupBy("as_of", "grade").agg(F.count(F.lit(1)).alias("settings"))
+    )
+    rates = rule_intervals(tables.rate_rules, "grade_close_rate").withColumnRenamed("code", "grade")
+    expected = (pipeline.join(rates, "grade").filter(_in_force("as_of"))
+                .groupBy("as_of").agg(F.sum(F.col("settings") * F.col("value")).alias("expected")))
+
+    ends = {day: cal.quarter_bounds(cal.fiscal_quarter_label(day))[1] for day in dates}
+    grid = tables.spark.createDataFrame(
+        [(day, (ends[day] - day).days // 7, cal.fiscal_quarter_label(day)) for day in dates],
+        "as_of date, weeks_ahead int, quarter string")
+    amount = "decimal(18,4)"
+    return (
+        grid.join(confirmed, "as_of", "left").join(expected, "as_of", "left").join(actual, "quarter", "left")
+        .withColumns({name: F.coalesce(name, F.lit(0)).cast(kind)
+                      for name, kind in (("confirmed", "long"), ("expected", amount), ("actual", "long"))})
+        .withColumn("forecast", (F.col("confirmed") + F.col("expected")).cast(amount))
+        .select("as_of", "weeks_ahead", "confirmed", "expected", "forecast", "actual",
+                (F.col("forecast") - F.col("actual")).cast(amount).alias("error"))
+    )
+
+
+def forecast_errors(backtest: DataFrame) -> DataFrame:
+    """Mean and mean absolute error of the forecasts by the weeks that were left."""
+    return backtest.groupBy("weeks_ahead").agg(
+        F.avg("error").alias("mean_error"), F.avg(F.abs("error")).alias("mean_absolute_error"),
+        F.count(F.lit(1)).alias("forecasts"))
+
+
+def landing_forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the quarter landing forecast said each Sunday from October 2025 to December 2026, against the outcome."""
+    return landing_forecast_backtest_of(Tables(spark, source_dir))
+
+
 # --------------------------------------------------------------------------- partner repeat credit
 
 def repeat_point_share_of(tables: Tables) -> DataFrame:

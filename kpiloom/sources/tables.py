@@ -69,6 +69,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("fiscal_year", I), ("period_label", S), ("kpi", S), ("planned", MONEY),
         ("loaded_at", TS),
     ),
+    "role_plan_rows": _schema(
+        ("role_plan_id", L), ("role", S), ("fiscal_year", I), ("period_label", S), ("kpi", S), ("planned", MONEY),
+        ("loaded_at", TS),
+    ),
     "sheet_cells": _schema(
         ("sheet", S), ("row_no", L), ("cells", T.ArrayType(S)), ("raw_cells", T.ArrayType(S)),
         ("formulas", T.ArrayType(S)),

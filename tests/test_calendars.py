@@ -1,10 +1,12 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from kpiloom.functions import calendar as cal
 from kpiloom.operators.business_days import business_calendar
-from kpiloom.plans import calendars
+from kpiloom.plans import calendars, productivity
+from tests.given import Given
 
 
 def _brute_force(first, last, holidays):
@@ -74,3 +76,34 @@ def test_channel_funnel_total_block_equals_the_funnel(spark, sf001):
              .filter(F.col("block") == "total").collect()}
     plain = {(r.fiscal_quarter, r.stage_no): r.volume for r in funnel.funnel_yield(spark, sf001).collect()}
     assert total == plain
+
+
+def test_causes_add_up_to_the_change_in_deals(spark, sf001):
+    counts = {}
+    for name, query, column in (("i", productivity.kpi_interviews_set, "interviews_set"),
+                                ("s", productivity.kpi_setting_cases, "cases"), ("d", productivity.kpi_deals, "deals")):
+        for row in query(spark, sf001).collect():
+            counts[name, row.fiscal_quarter, row.block] = row[column]
+    rows = calendars.deal_change_attribution(spark, sf001).collect()
+    assert len(rows) == 4 * 7
+    before = dict(zip(productivity.QUARTERS[1:], productivity.QUARTERS))
+    for row in rows:
+        i1, s1, d1 = (counts[name, row.fiscal_quarter, row.block] for name in "isd")
+        i0, s0, d0 = (counts[name, before[row.fiscal_quarter], row.block] for name in "isd")
+        assert (row.deals, row.change) == (d1, d1 - d0)
+        if i0 and s0:
+            # Deals that the new volume, and then the new setting yield, would give at the old yields.
+            steps = [d0, d0 * i1 / i0, d0 * s1 / s0, d1]
+            effects = [after - start for start, after in zip(steps, steps[1:])]
+            assert [row.volume_effect, row.setting_effect, row.closing_effect] == pytest.approx(effects, abs=2e-6)
+        else:
+            assert row.volume_effect is row.setting_effect is row.closing_effect is None
+
+
+def test_no_causes_without_a_funnel_before(spark):
+    def deal(i, day):
+        return dict(deal_id=i, closed_on=day, hands=1)
+
+    tables = Given(spark, deals=[deal(1, dt.date(2026, 1, 5)), deal(2, dt.date(2026, 1, 6))])
+    rows = calendars.deal_change_attribution_of(tables, ["FY2026-Q1", "FY2026-Q2"]).filter("block = 'total'").collect()
+    assert [tuple(row)[2:] for row in rows] == [(2, 2, None, None, None)]

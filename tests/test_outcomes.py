@@ -3,19 +3,7 @@ import datetime as dt
 import pytest
 
 from kpiloom.plans import outcomes
-from kpiloom.sources.tables import SCHEMAS, Tables
-
-
-class Given(Tables):
-    """Tables from rows that a test lists."""
-
-    def __init__(self, spark, **rows):
-        super().__init__(spark, "")
-        self.rows = rows
-
-    def table(self, name):
-        columns = SCHEMAS[name].names
-        return self.spark.createDataFrame([tuple(map(row.get, columns)) for row in self.rows.get(name, [])], SCHEMAS[name])
+from tests.given import Given
 
 
 def at(day, hour=0):
