@@ -34,7 +34,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WORD_START = re.compile(r" (?<!\s )")
 
 MAX_TRANSITIONS = 350_000  # built transitions that a worker keeps
-MAX_WORDS = 200_000  # encoded words that a worker keeps
+MAX_WORDS = 100_000  # encoded words that a worker keeps, and as many that were in use before them
 MAX_WORD_CHARS = 40  # longer words are encoded anew each time
 STEP_BYTES = 1 << 10  # bytes read before settled tokens are written
 DECODE_STEP = 1 << 16  # ids decoded at a time
@@ -174,7 +174,8 @@ class Encoder:
 
     def pieces(self, text: str) -> bytes:
         """Packed ids of a short text, such as a word with the marks around it."""
-        matches = self.split(text)
+        # A word of letters only, with or without a space before it, is one match.
+        matches = [text] if text.lstrip(" ").isalpha() and text[:2] != "  " else self.split(text)
         if len(matches) == 1:
             ids = self.piece(text.encode())
             return pack(f"<{len(ids)}I", *ids)
@@ -189,21 +190,28 @@ class Encoder:
 
 
 class Memo(dict):
-    """Packed ids of texts that were encoded before, without the space they start with."""
+    """Packed ids of texts that were encoded before, without the space they start with.
+
+    When it is full, it starts anew and takes back what is still in use, so common words are encoded once.
+    """
 
     def __init__(self, encoder: Encoder, space: str) -> None:
         self.encoder, self.space = encoder, space
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, text: str) -> bytes:
-        ids = self.encoder.pieces(self.space + text)
+        ids = self.older.get(text)
+        if ids is None:
+            ids = self.encoder.pieces(self.space + text)
         if len(text) <= MAX_WORD_CHARS:
             if len(self) >= MAX_WORDS:
+                self.older = dict(self)
                 self.clear()
             self[text] = ids
         return ids
 
 
-def decode_stream(tokens: dict[int, bytes], chunks: Iterator[np.ndarray]) -> Iterator[str]:
+def decode_stream(tokens: dict[int, bytes] | list[bytes], chunks: Iterator[np.ndarray]) -> Iterator[str]:
     """Text of arriving ids, each character given out as soon as its last byte is there.
 
     Bytes that are no UTF-8 become U+FFFD, as happens when a text is cut inside a character.
@@ -222,8 +230,13 @@ def _encoder(rank_file: bytes) -> Encoder:
 
 
 @lru_cache(1)
-def _tokens(rank_file: bytes) -> dict[int, bytes]:
-    return {rank: token for token, rank in parse_ranks(rank_file).items()}
+def _tokens(rank_file: bytes) -> list[bytes]:
+    """The bytes of each id, at its place."""
+    ranks = parse_ranks(rank_file)
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
 
 
 def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
@@ -263,7 +276,7 @@ def decode_column(spark: SparkSession, ids: Column, rank_file: str) -> Column:
     return decode(ids)
 
 
-def _decode(tokens: dict[int, bytes], packed: bytes) -> str:
+def _decode(tokens: list[bytes], packed: bytes) -> str:
     ids = np.frombuffer(packed, "<u4")
     steps = (ids[i : i + DECODE_STEP] for i in range(0, len(ids), DECODE_STEP))
     return "".join(decode_stream(tokens, steps))
