@@ -12,7 +12,8 @@ leaves no committed partial output, so rerunning it yields the same table.
 from the start of fiscal year 2026 to today.  ``productivity-periods`` takes its periods from ``--period``.
 
 ``daily-refresh`` writes all daily reports, or those named with ``--only``, as of ``--at``, by default now.  After a
-stop, start it again with the same ``--at``.  ``changed-weeks`` takes ``--at`` too.
+stop, start it again with the same ``--at``.  ``changed-weeks`` takes ``--at`` too, and so does
+``report-diff``, which compares its report with that of the run at ``--previous``.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiloom.functions import calendar as cal
-from kpiloom.plans import activity, changed_weeks, daily, points, productivity, sheets, staging
+from kpiloom.plans import activity, changed_weeks, daily, points, productivity, report_runs, sheets, staging
 from kpiloom.session import get_session
 from kpiloom.sources import sinks
 from kpiloom.sources.tables import Tables, open_tables
@@ -107,6 +108,13 @@ def forecast_backtest(spark: SparkSession, source: str, out: str) -> None:
                  row.mean_absolute_error)
 
 
+def report_diff(spark: SparkSession, source: str, out: str, at: dt.datetime, previous: dt.datetime | None = None) -> None:
+    """Quarterly: the productivity report as of ``at``, and what has changed since the run at ``previous``."""
+    runs = report_runs.ReportRuns(spark, out)
+    runs.run(source, at, previous)
+    log.info("wrote the report of %s%s", at, f" and its changes since {previous}" if previous else "")
+
+
 def refresh_changed_weeks(spark: SparkSession, source: str, out: str, at: dt.datetime) -> None:
     """Daily: the weekly activity counts, of which only the weeks touched since the last run are recounted."""
     slots = changed_weeks.ChangedWeeks(spark, out).refresh(source, at)
@@ -168,7 +176,7 @@ JOBS = {
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="kpiloom")
     parser.add_argument("job", choices=sorted([*JOBS, "productivity-same-day", "productivity-periods", "daily-refresh",
-                                         "changed-weeks"]))
+                                         "changed-weeks", "report-diff"]))
     parser.add_argument("--source", required=True)
     parser.add_argument("--out", required=True)
     parser.add_argument("--as-of", type=dt.date.fromisoformat)
@@ -176,6 +184,7 @@ def main(argv=None) -> None:
     parser.add_argument("--last", type=dt.date.fromisoformat, default=dt.date.today())
     parser.add_argument("--period", type=period, nargs="+", default=[], metavar="NAME:FIRST:LAST")
     parser.add_argument("--at", type=dt.datetime.fromisoformat, default=dt.datetime.now())
+    parser.add_argument("--previous", type=dt.datetime.fromisoformat)
     parser.add_argument("--only", nargs="+", choices=[report.name for report in daily.REPORTS + daily.WORKBOOKS])
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
@@ -186,6 +195,8 @@ def main(argv=None) -> None:
         productivity_report(spark, args.source, args.out, args.as_of, args.first, args.last)
     elif args.job == "productivity-periods":
         productivity_periods(spark, args.source, args.out, args.period)
+    elif args.job == "report-diff":
+        report_diff(spark, args.source, args.out, args.at, args.previous)
     elif args.job == "changed-weeks":
         refresh_changed_weeks(spark, args.source, args.out, args.at)
     elif args.job == "daily-refresh":

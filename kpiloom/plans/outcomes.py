@@ -6,6 +6,8 @@ record instead, so they show true conversion.
 * ``matching_outcomes``: which matchings led to a proposal and to a setting,
   per matcher and quarter; many matchings without outcome were made for the
   count.
+* ``response_route_yield``: which job distributions drew a response, and what
+  it led to, per sender and quarter.
 * ``interview_cohort_outcomes``: how far the candidates interviewed in a
   quarter came, by acquisition channel.
 * ``recontact_candidates``: interviewed candidates whom nobody has contacted
@@ -89,6 +91,44 @@ def matching_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     return matching_outcomes_of(Tables(spark, source_dir))
 
 
+# --------------------------------------------------------------------------- distributions
+
+def response_route_yield_of(tables: Tables) -> DataFrame:
+    """Per sender and fiscal quarter: distributions, and those that led to a response, a proposal and a setting.
+
+    A proposal led to a setting if the last in-scope setting of its candidate
+    and company is not before the day it went to the client.
+    """
+    pair = ["candidate_id", "company_id"]
+    last_set = tables.settings.filter(setting_in_scope()).groupBy(*pair).agg(
+        F.max(cal.day_of("set_at")).alias("last_set_on"))
+    pairs = tables.matchings.select("matching_id", *pair).dropDuplicates(["matching_id"])
+    proposals = current_proposals(
+        tables.proposals, ["matching_id", "response_id", "decision", "client_status", "client_status_at"])
+    traced = (
+        proposals.filter(filled("response_id")).join(pairs, "matching_id", "left").join(last_set, pair, "left")
+        .select(F.col("response_id").alias("distribution_id"), filled("decision").alias("responded"),
+                filled("client_status").alias("proposed"),
+                (filled("client_status") & (F.col("last_set_on") >= cal.day_of("client_status_at"))).alias("set"))
+    )
+    sent = tables.distributions.select("distribution_id", F.struct("sender_id", "created_at").alias("sent"))
+    each = sent.unionByName(traced, allowMissingColumns=True).groupBy("distribution_id").agg(
+        *[F.max(c).alias(c) for c in ("sent", "responded", "proposed", "set")]).filter(filled("sent"))
+    return (
+        each.groupBy("sent.sender_id", cal.fiscal_quarter("sent.created_at").alias("fiscal_quarter"))
+        .agg(F.count(F.lit(1)).alias("distributions"), F.count_if("responded").alias("responded"),
+             F.count_if("proposed").alias("proposed"), F.count_if("set").alias("with_setting"))
+        .withColumn("response_rate", ratio("responded", "distributions"))
+        .withColumn("proposal_rate", ratio("proposed", "responded"))
+        .withColumn("setting_rate", ratio("with_setting", "proposed"))
+    )
+
+
+def response_route_yield(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each sender's job distributions of a quarter led to, with the conversion rates of the response route."""
+    return response_route_yield_of(Tables(spark, source_dir))
+
+
 # --------------------------------------------------------------------------- candidates
 
 def candidate_histories(tables: Tables) -> DataFrame:

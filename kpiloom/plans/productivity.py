@@ -189,16 +189,33 @@ class Productivity:
         return self.headcount_rows().select(
             "fiscal_quarter", F.explode(F.array(*[F.lit(b) for b in BLOCKS])).alias("block"), "hc")
 
-    def base_interviews(self) -> DataFrame:
-        """Interviews arranged (by set_at) and held (by held_at), in one pass."""
+    # Each count of the report: the rows of its source that it counts.
+    COUNTS = {
+        "interviews": {"iv_set": "NOT held", "iv_held": "held", "iv_new": "held AND kind <=> 1",
+                       "iv_repeat": "held AND kind <=> 2"},
+        "cases": {"sc_cases": "true", "sc_new": "kind IN (0, 1)", "sc_repeat": "kind <=> 2",
+                  "sc_single": "hands <=> 1", "sc_dual": "hands <=> 2", "sc_fromq": "_same_q"},
+        "persons": {"sp_persons": "true", "sp_new": "NOT (kind <=> 2)", "sp_repeat": "kind <=> 2",
+                    "sp_single": "hands <=> 1", "sp_fromq": "_same_q"},
+        "companies": {"co_companies": "true"},
+        "deals": {"dl_deals": "true", "dl_new": "NOT (kind <=> 2)", "dl_repeat": "kind <=> 2",
+                  "dl_single": "hands <=> 1", "dl_dual": "hands <=> 2"},
+    }
+
+    def interview_rows(self) -> DataFrame:
+        """Interviews as arranged (by set_at) and as held (by held_at), in one pass."""
         iv = unique_interviews(self.reported(self.tables.interviews.select(
             "interview_id", "channel", "set_at", "held_at", "kind"), "set_at", "held_at"))
         dates = F.array_compact(F.array(
             F.struct(F.col("set_at").alias("at"), F.lit(False).alias("held")),
             F.when(interview_held(), F.struct(F.col("held_at").alias("at"), F.lit(True).alias("held")))))
-        return by_block(self.dated(iv.select("channel", "kind", F.inline(dates)), "at"), _sql_aggs(
-            "count_if(NOT held) AS iv_set", "count_if(held) AS iv_held",
-            "count_if(held AND kind <=> 1) AS iv_new", "count_if(held AND kind <=> 2) AS iv_repeat"))
+        return self.dated(iv.select("interview_id", "channel", "kind", F.inline(dates)), "at")
+
+    def base_interviews(self) -> DataFrame:
+        return by_block(self.interview_rows(), self._counts("interviews"))
+
+    def _counts(self, source: str, *more: str) -> list[Column]:
+        return _sql_aggs(*[f"count_if({rows}) AS {name}" for name, rows in self.COUNTS[source].items()], *more)
 
     @cached_property
     def setting_rows(self) -> DataFrame:
@@ -210,7 +227,7 @@ class Productivity:
     # What a setting counts as, and the key that counts once per quarter.
     SETTING_GRAINS = {"cases": "setting_id", "persons": "candidate_id", "companies": "company_id"}
 
-    def base_settings(self, grains: Sequence[str]) -> DataFrame:
+    def setting_firsts(self, grains: Sequence[str]) -> DataFrame:
         """Settings as cases, once per candidate and once per company, from one scan and one reduction.
 
         Per key and quarter the earliest setting counts (then the smallest id), which drops copies too.
@@ -221,20 +238,15 @@ class Productivity:
                           "set_at")
         keys = F.array(*[F.struct(F.lit(grain).alias("grain"), F.col(self.SETTING_GRAINS[grain]).alias("_key"))
                          for grain in grains])
-        firsts = first_by_order(
+        return first_by_order(
             rows.withColumn("_same_q", self.same_period("interview_on")).select("*", F.inline(keys)),
-            ["grain", "_key", "fiscal_quarter"], ["set_at", "setting_id"], ["channel", "kind", "hands", "_same_q"])
-        counts = {
-            "cases": {"cases": "true", "new": "kind IN (0, 1)", "repeat": "kind <=> 2", "single": "hands <=> 1",
-                      "dual": "hands <=> 2", "fromq": "_same_q"},
-            "persons": {"persons": "true", "new": "NOT (kind <=> 2)", "repeat": "kind <=> 2",
-                        "single": "hands <=> 1", "fromq": "_same_q"},
-            "companies": {"companies": "true"},
-        }
-        prefix = {"cases": "sc", "persons": "sp", "companies": "co"}
-        return by_block(firsts, _sql_aggs(*[
-            f"count_if(grain = '{grain}' AND {condition}) AS {prefix[grain]}_{name}"
-            for grain in grains for name, condition in counts[grain].items()]))
+            ["grain", "_key", "fiscal_quarter"], ["set_at", "setting_id"],
+            ["setting_id", "channel", "kind", "hands", "_same_q"])
+
+    def base_settings(self, grains: Sequence[str]) -> DataFrame:
+        return by_block(self.setting_firsts(grains), _sql_aggs(*[
+            f"count_if(grain = '{grain}' AND {rows}) AS {name}"
+            for grain in grains for name, rows in self.COUNTS[grain].items()]))
 
     @cached_property
     def deal_rows(self) -> DataFrame:
@@ -242,10 +254,8 @@ class Productivity:
         return self.dated(counted_deals(self.reported(self.tables.deals.select(*cols), "closed_on")), "closed_on")
 
     def base_deals(self) -> DataFrame:
-        return by_block(self.deal_rows, _sql_aggs(
-            "count(1) AS dl_deals", "count_if(NOT (kind <=> 2)) AS dl_new", "count_if(kind <=> 2) AS dl_repeat",
-            "count_if(hands <=> 1) AS dl_single", "count_if(hands <=> 2) AS dl_dual",
-            "sum(base_salary) AS dl_salary_total", "count(base_salary) AS dl_salary_n"))
+        return by_block(self.deal_rows, self._counts(
+            "deals", "sum(base_salary) AS dl_salary_total", "count(base_salary) AS dl_salary_n"))
 
     BASES = ("headcount", "interviews", "cases", "persons", "companies", "deals")
 
@@ -357,6 +367,25 @@ class Productivity:
                     F.col("kpi_no").cast("int"), "value")
         )
 
+    def counted_rows(self) -> DataFrame:
+        """The rows behind the report's counts: source, id, fiscal_quarter, and the blocks and kpis they count in."""
+        names = {measure: f"{query}.{column}" for (query, column), measure in self.KPI_EXPRESSIONS.items()}
+        settings = self.setting_firsts([*self.SETTING_GRAINS])
+        sources = {"interviews": (self.interview_rows(), "interview_id"), "deals": (self.deal_rows, "deal_id")}
+        sources |= {grain: (settings, "setting_id") for grain in self.SETTING_GRAINS}
+        parts = {}
+        for source, (rows, key) in sources.items():
+            kpis = ", ".join(f"CASE WHEN {'grain = %r AND ' % source if rows is settings else ''}{counted} "
+                             f"THEN '{names[measure]}' END" for measure, counted in self.COUNTS[source].items())
+            parts.setdefault(key, (rows, []))[1].append(kpis)
+        out = None
+        for key, (rows, kpis) in parts.items():
+            part = rows.select(F.lit(key).alias("source"), F.col(key).alias("id"), "fiscal_quarter",
+                               blocks_of("channel").alias("blocks"),
+                               F.expr(f"array_compact(array({', '.join(kpis)}))").alias("kpis"))
+            out = part if out is None else out.unionByName(part)
+        return out
+
     # Convenience views used by other reports.
     @property
     def interview_counts(self) -> DataFrame:
