@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiloom.functions import calendar as cal
-from kpiloom.functions.criteria import eq, ratio
+from kpiloom.functions.criteria import BLOCKS, blocks_of, eq, ratio
 from kpiloom.operators.business_days import business_calendar
 from kpiloom.plans.productivity import (
     KEYS, QUARTERS, SAME_DAY_AS_OF, Productivity, counted_deals, in_scope_settings,
+    unique_interviews,
 )
 from kpiloom.sources.tables import Tables
 
@@ -193,3 +194,80 @@ def deal_change_attribution_of(tables: Tables, quarters: Sequence[str] = QUARTER
 def deal_change_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Why each quarter's deals changed: interview volume, setting yield or closing yield, per channel block."""
     return deal_change_attribution_of(Tables(spark, source_dir))
+
+
+# Month ends on which the change against the previous quarter is looked into.
+TRIAGE_DATES = tuple(month - dt.timedelta(days=1) for month in cal.months(dt.date(2026, 2, 1), dt.date(2027, 1, 1)))
+PUBLISHED_AT = dt.time(8)  # the morning after a day, its figures are published
+
+
+def _published(day: dt.date) -> dt.datetime:
+    return dt.datetime.combine(day + dt.timedelta(days=1), PUBLISHED_AT)
+
+
+def triage_cuts(tables: Tables, dates: Sequence[dt.date]) -> list[dict]:
+    """For each date the spans that it compares, with the times by which their rows had to be known."""
+    before = {day: cal.quarter_bounds(cal.fiscal_quarter_label(
+        cal.quarter_bounds(cal.fiscal_quarter_label(day))[0] - dt.timedelta(days=1))) for day in dates}
+    first = min(start for start, _ in before.values())
+    days = business_calendar(tables.holidays, first, max(dates)).select("day", "quarter_ordinal").collect()
+    ordinals = {row.day: row.quarter_ordinal for row in days}  # one entry per day of the span
+    cuts = []
+    for as_of in dates:
+        start, (p_first, p_last) = cal.quarter_bounds(cal.fiscal_quarter_label(as_of))[0], before[as_of]
+        same_ordinal = [day for day in ordinals if p_first <= day <= p_last and ordinals[day] <= ordinals[as_of]]
+        by_business_day = max(same_ordinal, default=p_first - dt.timedelta(days=1))
+        cuts.append({
+            "as_of": as_of, "known": _published(as_of), "q_first": start, "p_first": p_first,
+            "by_calendar": min(p_first + (as_of - start), p_last), "by_business_day": by_business_day,
+            "then": _published(by_business_day)})
+    return cuts
+
+
+def kpi_change_triage_of(tables: Tables, dates: Sequence[dt.date] = TRIAGE_DATES) -> DataFrame:
+    """The change of each KPI against the previous quarter, split into business days, late rows and what is real.
+
+    The spans of all dates are part of the query, and each row is counted for
+    the dates whose spans hold it, so one pass serves all of them.
+    """
+    cuts = triage_cuts(tables, dates)
+    span = min(cut["p_first"] for cut in cuts), max(dates) + dt.timedelta(days=1)
+    sources = {
+        "interviews_set": (tables.interviews.select("interview_id", "set_at", "channel", "loaded_at"), "set_at",
+                           unique_interviews),
+        "settings": (tables.settings.select("setting_id", "set_at", "valid", "employment", "channel", "loaded_at"),
+                     "set_at", in_scope_settings),
+        "deals": (tables.deals.select("deal_id", "closed_on", "employment", "hands", "channel", "loaded_at"),
+                  "closed_on", counted_deals),
+    }
+    rows = None
+    for kpi, (table, date, counted) in sources.items():
+        part = counted(cal.within(table, span, date)).select(
+            F.lit(kpi).alias("kpi"), cal.day_of(date).alias("day"), "channel", "loaded_at")
+        rows = part if rows is None else rows.unionByName(part)
+    spans = F.array(*[F.struct(*[
+        (cal.ntz(value) if isinstance(value, dt.datetime) else F.lit(value)).alias(name)
+        for name, value in cut.items()]) for cut in cuts])
+    day, loaded = F.col("day"), F.col("loaded_at")
+    held = F.filter(spans, lambda cut: (loaded < cut["known"]) & day.between(cut["p_first"], cut["as_of"]))
+    counts = (
+        rows.select("kpi", "day", "loaded_at", F.explode(blocks_of("channel")).alias("block"), held.alias("held"))
+        .select("kpi", "day", "loaded_at", "block", F.inline("held"))
+        .groupBy("as_of", "kpi", "block")
+        .agg(F.count_if(day >= F.col("q_first")).alias("current"),
+             F.count_if(day <= F.col("by_calendar")).alias("by_calendar"),
+             F.count_if(day <= F.col("by_business_day")).alias("by_business_day"),
+             F.count_if((day <= F.col("by_business_day")) & (loaded < F.col("then"))).alias("known_then"))
+    )
+    grid = tables.spark.createDataFrame(
+        [(as_of, kpi, block) for as_of in dates for kpi in sources for block in BLOCKS],
+        "as_of date, kpi string, block string")
+    return grid.join(counts, ["as_of", "kpi", "block"], "left").fillna(0).selectExpr(
+        "as_of", "kpi", "block", "current", "by_calendar", "current - by_calendar AS change",
+        "by_business_day - by_calendar AS calendar_effect", "known_then - by_business_day AS late_row_effect",
+        "current - known_then AS real_change")
+
+
+def kpi_change_triage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month by month in 2026, how much of the change against the previous quarter is real."""
+    return kpi_change_triage_of(Tables(spark, source_dir))
