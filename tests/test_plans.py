@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kpiloom.plans import (
-    activity, audits, calendars, funnel, models, outcomes, points, productivity, refresh, sheets, staging,
+    activity, audits, calendars, funnel, models, outcomes, points, pool, productivity, refresh, sheets, staging,
 )
 from kpiloom.sources.tables import Tables
 
@@ -16,7 +16,7 @@ FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "
 
 def _reports():
     out = {}
-    for module in (activity, audits, calendars, funnel, models, outcomes, points, productivity, refresh, sheets,
+    for module in (activity, audits, calendars, funnel, models, outcomes, points, pool, productivity, refresh, sheets,
                    staging):
         for name, fn in vars(module).items():
             if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", None) != module.__name__:
