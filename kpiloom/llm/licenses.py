@@ -16,6 +16,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -110,12 +112,15 @@ def scan(docs: DataFrame) -> DataFrame:
     rows = templates()
     between = WORD.replace("[^", "[") + "+"
     rare = "|".join(between.join(map(re.escape, pair)) for pair in rare_pairs(rows))
-    candidate = F.col("text").rlike(f"(?<!{WORD})(?i:{rare})(?!{WORD})")
+    # Few texts have the longest word of any key phrase, which is quick to see; only these are searched for the pairs.
+    longest = sorted({max(row["key"], key=len) for row in rows})
+    some = reduce(or_, (F.col("lower").contains(word) for word in longest))
+    candidate = F.when(some, F.col("text").rlike(f"(?<!{WORD})(?i:{rare})(?!{WORD})"))
     vocabulary = sorted({word for row in rows for word in row["words"]})
     words = F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(f"{WORD}+"), F.lit(0))
     placed = F.transform(words, lambda word, i: F.struct(i.alias("place"), word.alias("word")))
     hits = F.when(candidate, F.filter(placed, lambda hit: hit["word"].isin(vocabulary)))
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("lower", F.lower("text"))
     # Words are counted before the rows multiply.
     counted = texts.select("doc_id", F.regexp_count("text", F.lit(f"{WORD}+")).alias("n_words"), hits.alias("hits"))
     found = counted.select("doc_id", "n_words", F.explode_outer("hits").alias("hit"))
