@@ -80,3 +80,26 @@ def test_a_small_filter_keeps_the_most_frequent(spark):
     rows = [(2 * i, 1000 if i < 50 else 2) for i in range(5000)]
     bloom = language_model._fill(spark.createDataFrame(rows, "key long, count long"), 2, 512)
     assert bloom.lowest > 1 and (bloom.counts(np.arange(0, 100, 2).astype(np.uint64)) > 500).all()
+
+
+def test_bigrams_that_do_not_fit_the_filter_count_too(documents):
+    random.seed(5)
+    follows = {i: random.sample(range(400), 3) for i in range(400)}
+
+    def made_up_text():
+        words = [random.randrange(400)]
+        while len(words) < 60:
+            words.append(random.choice(follows[words[-1]]))
+        return " ".join(map(str, words))
+
+    learnt, texts = ([made_up_text() for _ in range(n)] for n in (150, 20))
+    large = language_model.train(documents(learnt))
+    small = language_model.train(documents(learnt), segments=1, segment_bytes=64)
+    assert small.lacks_bigrams and not large.lacks_bigrams
+    whole, joined = (language_model.score(documents(texts), model).collect() for model in (large, small))
+    expected = {row.doc_id: row for row in whole}
+    for row in joined:
+        assert row.n_known == expected[row.doc_id].n_known
+        assert row.base_score == pytest.approx(expected[row.doc_id].base_score)
+        assert row.score > row.base_score + 10
+        assert row.score == pytest.approx(expected[row.doc_id].score, abs=0.1 * row.n_tokens)
