@@ -1,7 +1,9 @@
 import hashlib
 import random
+import re
 
 from kpiloom.llm import fingerprints
+from kpiloom.llm.stored import stored
 
 
 def edited(texts, i):
@@ -46,3 +48,15 @@ def test_lexicon_is_a_frequency_band(documents):
     texts = [f"all half{i % 2} tenth{i % 10} only{i}" for i in range(100)]
     band = fingerprints.lexicon(documents(texts), 0.05, 0.2)
     assert band == [f"tenth{i}" for i in range(10)]
+
+
+def test_texts_are_exchanged_once(spark, documents):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = fingerprints.compare_edits(stored(documents(["one two", "three four", "five"]), "documents"))
+        rows.collect()
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(re.findall(r"ReusedExchange \[doc_id#\d+L, text#\d+\]", plan)) == 1
