@@ -1,4 +1,9 @@
 import random
+import time
+from difflib import SequenceMatcher
+
+import numpy as np
+import pytest
 
 from kpiloom.llm import passages
 
@@ -96,3 +101,37 @@ def test_documents_meet_where_earlier_ones_have_parts_of_their_passage(documents
     texts = [" ".join(made_up_text(80, generator) + part + made_up_text(80, generator)) for part in parts]
     rows = passages.repeated(documents(texts)).collect()
     assert [(row.doc_id, row.other_id, row.start, row.end) for row in rows] == [(3, 2, 80, 140)]
+
+
+@pytest.mark.parametrize("max_matches", [passages.MAX_MATCHES, 1, 0])
+def test_equal_runs_are_those_of_a_plain_search(monkeypatch, max_matches):
+    monkeypatch.setattr(passages, "MAX_MATCHES", max_matches)
+    generator = random.Random(13)
+    for words in (1, 2, 3, 10, 100, 1000) * 20:
+        one = [generator.randrange(words) for _ in range(generator.randrange(150))]
+        other = list(one)
+        for _ in range(generator.randrange(10)):
+            place = generator.randrange(len(other) + 1)
+            other[place : place + generator.randrange(5)] = [generator.randrange(words)] * generator.randrange(5)
+        plain = SequenceMatcher(None, one, other, autojunk=False).get_matching_blocks()
+        found = passages.equal_runs(np.array(one, np.uint64), np.array(other, np.uint64))
+        assert sorted(found) == [tuple(run) for run in plain if run.size >= passages.MIN_RUN]
+
+
+def test_long_texts_with_many_edits_are_aligned_in_short_time(documents):
+    generator = random.Random(14)
+    one = [f"w{generator.randrange(100)}" for _ in range(20_000)]
+    other = ["changed" if i % 37 == 36 else word for i, word in enumerate(one)]
+    began = time.monotonic()
+    (row,) = passages.repeated(documents([" ".join(one), " ".join(other)])).collect()
+    assert (row.start, row.end, row.other_start) == (0, 20_000, 0) and row.similarity > 0.97
+    assert time.monotonic() - began < 30
+
+
+def test_chains_of_one_passage_give_one_row():
+    generator = random.Random(15)
+    one = np.array([generator.randrange(5000) for _ in range(600)], np.uint64)
+    other = one.copy()
+    other[[150, 300, 450]] = 9999
+    spans = [dict(zip(passages.SPAN.names, (i, i + 90, i, i + 90))) for i in (10, 160, 310, 460)]
+    assert [row[:4] for row in passages.align_all(one, other, spans, 50, 0.8)] == [(0, 600, 0, 600)]
