@@ -68,6 +68,21 @@ def test_close_pairs_within_a_template_are_found(documents, monkeypatch, few_pai
     assert result(documents(texts)) == brute_force(texts)
 
 
+def test_many_edits_of_one_text_do_not_cost_all_pairs(documents, monkeypatch):
+    generator = random.Random(7)
+    origin = [f"w{i}" for i in range(150)]  # made up, as are its edits
+    texts = [" ".join(origin)]
+    for i in range(200):
+        copy = list(origin)
+        for at in generator.sample(range(150), 2 + i % 7):
+            copy[at] = generator.choice(["", f"x{generator.randrange(10**6)}"])
+        texts.append(" ".join(copy))
+    links, compared = near_dedup._links, []
+    monkeypatch.setattr(near_dedup, "_links", lambda pairs, *rest: compared.append(pairs.count()) or links(pairs, *rest))
+    assert result(documents(texts)) == brute_force(texts)
+    assert sum(compared) < 10 * len(texts)
+
+
 def test_odd_documents(odd_documents):
     texts = [row.text for row in odd_documents.orderBy("doc_id").collect()]
     assert result(odd_documents) == brute_force(texts)
