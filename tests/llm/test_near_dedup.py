@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql.types import LongType, StructField, StructType
 
 from kpiloom.llm import near_dedup
 from kpiloom.llm.components import components
@@ -83,6 +84,45 @@ def test_many_edits_of_one_text_do_not_cost_all_pairs(documents, monkeypatch):
     assert sum(compared) < 10 * len(texts)
 
 
+def test_texts_that_lack_the_same_words_are_not_all_paired(documents, monkeypatch):
+    generator = random.Random(8)
+    origin = [f"w{i}" for i in range(150)]  # made up, as are its edits
+    texts = [" ".join(origin)]
+    for i in range(300):
+        copy = list(origin)
+        for at in generator.sample(range(150), 3 + i % 3):
+            copy[at] = f"x{generator.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    look_up, pairs = near_dedup._differing_alike, []
+    monkeypatch.setattr(near_dedup, "_differing_alike", lambda *args: pairs.append(look_up(*args)) or pairs[-1])
+    assert result(documents(texts)) == brute_force(texts)
+    assert pairs[0].count() < len(texts)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_near_texts_meet_in_their_differences_from_any_pivot(spark, monkeypatch, threshold):
+    monkeypatch.setattr(near_dedup, "SAMPLE", 20)
+    keys = [StructField(name, LongType()) for name in ("pivot", "node", "root")]
+    schema = StructType(keys + near_dedup.DIFFERENCES.fields)
+    generator = np.random.default_rng(9)
+    for _ in range(6):
+        pivot, others = np.arange(40, dtype=np.uint64), np.arange(100, 112, dtype=np.uint64)
+        keep, add = generator.uniform(0.5, 1, (40, 1)), generator.uniform(0, 0.6, (40, 1))
+        sets = [
+            np.concatenate([pivot[np.sort(generator.random(40)) < k], others[generator.random(12) < a]])
+            for k, a in zip(keep, add)
+        ]
+        rows = [near_dedup.differences(x, pivot, threshold) for x in sets]
+        rows = [
+            row | {"pivot": -1, "node": i, "root": i, "own": row["own"].tolist(), "lost": row["lost"].tolist()}
+            for i, row in enumerate(rows)
+        ]
+        table = spark.createDataFrame(rows, schema)
+        found = {tuple(row) for row in near_dedup._differing_alike(table).collect()}
+        near = {(i, j) for i in range(40) for j in range(i) if near_dedup.similarity(sets[i], sets[j]) >= threshold}
+        assert {(i, j) for i, j in near if not (rows[i]["alike"] and rows[j]["alike"])} <= found
+
+
 def test_odd_documents(odd_documents):
     texts = [row.text for row in odd_documents.orderBy("doc_id").collect()]
     assert result(odd_documents) == brute_force(texts)
